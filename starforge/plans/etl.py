@@ -5,8 +5,8 @@
   report next to them.
 * ``run_etl`` chains staging, reading with the declared schema, the build and
   the insert-only load in one application; any error stops the run.
-* ``load_landing_batches`` replays landed records date by date, one build and
-  one load per landing date.
+* ``load_landing_batches`` loads landed records date by date, in date order;
+  ``replay_landing_batches`` is the literal one-load-per-date loop.
 """
 
 from __future__ import annotations
@@ -18,11 +18,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starforge.functions import calendar_parts
+from starforge.operators import anti_join_new_rows
 from starforge.plans.jobs import quality_report
 from starforge.plans.star import calendar_dim, comment_dim, engagement_fact, post_dim, user_dim
-from starforge.plans.warehouse import load_star_schema
-from starforge.schema import STAR_TABLES
-from starforge.session import use_utc
+from starforge.plans.warehouse import for_storage, load_star_schema
+from starforge.schema import LOAD_ORDER, STAR_TABLES
+from starforge.session import shared_dir, use_utc
 from starforge.sources.files import scan_nested_json, stage_raw_json, write_parquet
 from starforge.sources.targets import Target
 
@@ -157,19 +159,97 @@ def load_batch(
     return load_star_schema(spark, batch_star_tables(batch), targets, **load_args)
 
 
-def load_landing_batches(
+def replay_landing_batches(
     spark: SparkSession, records: DataFrame, targets: Mapping[str, Target]
 ) -> DataFrame:
     """One star-schema build and insert-only load per landing date, in date order.
 
-    Returns (landing_date, table_name, rows_inserted) for every date and
-    target, zeros included.
+    The literal replay: one Spark load per date and table. Its results equal
+    ``load_landing_batches``, which computes all dates in one pass.
     """
     use_utc(spark)
     rows = []
     for day in landing_dates(records):
         result = load_batch(spark, records_landed_on(records, day), targets)
         rows.extend((day, r.table_name, r.rows_inserted) for r in result.collect())
-    return spark.createDataFrame(
-        rows, "landing_date date, table_name string, rows_inserted bigint"
+    return spark.createDataFrame(rows, LANDING_RESULT_SCHEMA)
+
+
+LANDING_RESULT_SCHEMA = "landing_date date, table_name string, rows_inserted bigint"
+
+
+def dated_star_tables(records: DataFrame) -> dict[str, DataFrame]:
+    """Every landing date's five star tables at once, tagged with ``landing_date``.
+
+    Each date's tables equal those built from that date's records alone: the
+    builders carry the date through and deduplicate per date, and the
+    calendar takes each date's own instants.
+    """
+    dated = records.withColumn("landing_date", F.to_date("landed_at"))
+    fact = engagement_fact(dated, batch="landing_date")
+    comments = comment_dim(dated, batch="landing_date")
+    instants = (
+        fact.select("landing_date", F.col("post_timestamp").alias("t"))
+        .unionByName(fact.select("landing_date", F.col("user_created_date").alias("t")))
+        .unionByName(comments.select("landing_date", F.col("comment_timestamp").alias("t")))
+        .where(F.col("t").isNotNull())
+        .distinct()
     )
+    return {
+        "user_dim": user_dim(dated, batch="landing_date"),
+        "post_dim": post_dim(dated, batch="landing_date"),
+        "comment_dim": comments,
+        "engagement_fact": fact,
+        "calendar_dim": instants.select("landing_date", *calendar_parts("t")),
+    }
+
+
+def load_landing_batches(
+    spark: SparkSession, records: DataFrame, targets: Mapping[str, Target]
+) -> DataFrame:
+    """Insert-only loads of each landing date's star tables, in date order, in one pass.
+
+    Replaying dates in order inserts a row exactly when its date is the first
+    landing date holding its key and the key was not stored before the first
+    date (all rows of that first date are inserted, repeats included). That
+    rule is computed for all dates at once: per table one aggregation finds
+    each key's first date, a semi join keeps the rows of that date, and one
+    null-safe anti join drops keys already stored. Each target then gets one
+    append. Returns (landing_date, table_name, rows_inserted) for every date
+    and target, zeros included.
+    """
+    use_utc(spark)
+    shared_dir(spark)
+    tables = dated_star_tables(records)
+    dates = (
+        records.select(F.to_date("landed_at").alias("landing_date"))
+        .where(F.col("landing_date").isNotNull())
+        .distinct()
+    )
+    counts = []
+    for spec in LOAD_ORDER:
+        rows = for_storage(tables[spec.name])
+        first = rows.groupBy(*[F.col(k) for k in spec.key]).agg(
+            F.min("landing_date").alias("__first")
+        )
+        cond = [rows[k].eqNullSafe(first[k]) for k in spec.key]
+        cond.append(rows["landing_date"] == first["__first"])
+        inserted = rows.join(first, cond, "left_semi")
+        target = targets[spec.target]
+        if target.exists(spark):
+            inserted = anti_join_new_rows(inserted, target.read(spark), spec.key)
+        # Materialized before the append: afterwards the target holds these keys.
+        inserted = inserted.checkpoint(eager=True)
+        target.append(inserted.drop("landing_date").repartition(*[F.col(k) for k in spec.key]))
+        per_date = inserted.groupBy("landing_date").agg(F.count(F.lit(1)).alias("n"))
+        counts.append(
+            dates.join(per_date, "landing_date", "left").select(
+                "landing_date",
+                F.lit(spec.target).alias("table_name"),
+                F.coalesce("n", F.lit(0)).cast("bigint").alias("rows_inserted"),
+            )
+        )
+    result = counts[0]
+    for c in counts[1:]:
+        result = result.unionByName(c)
+    return result.checkpoint(eager=True)

@@ -298,3 +298,38 @@ def interaction_components_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def commenter_influence_rank_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.commenter_influence_rank(_records(spark, data_dir))
+
+
+# Jobs that write tables ----------------------------------------------------------
+
+
+def _output_dir(spark: SparkSession, data_dir: str, name: str) -> str:
+    """The job's own output folder under the shared folder, per input folder."""
+    from starforge.session import job_dir
+
+    label = data_dir.rstrip("/").rsplit("/", 1)[-1] or "data"
+    return job_dir(spark, name, label)
+
+
+def build_star_schema_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build, check and write the five star tables; returns rows written per table."""
+    from starforge.plans.etl import build_star_schema
+
+    records = _records(spark, data_dir)
+    return build_star_schema(spark, records, _output_dir(spark, data_dir, "star_schema"))
+
+
+def write_fact_partitioned_by_month_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the engagement fact partitioned by post month and read it back."""
+    from starforge.plans.warehouse import write_fact_partitioned_by_month
+
+    records = _records(spark, data_dir)
+    path = _output_dir(spark, data_dir, "engagement_fact_by_month")
+    return write_fact_partitioned_by_month(spark, records, path)
+
+
+def scd2_user_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dated history of each user's attribute versions."""
+    from starforge.plans.warehouse import scd2_user_history
+
+    return scd2_user_history(_records(spark, data_dir))

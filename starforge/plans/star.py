@@ -51,14 +51,21 @@ def flatten_posts(records: DataFrame) -> DataFrame:
     )
 
 
-def user_dim(records: DataFrame) -> DataFrame:
+def _batch(batch: str | None) -> list[str]:
+    return [batch] if batch else []
+
+
+def user_dim(records: DataFrame, batch: str | None = None) -> DataFrame:
     """Distinct user attribute rows over all records, users without posts included.
 
     Text is unchanged (case and white space matter, nulls compare equal); age
-    is parsed to int. One user id with two emails gives two rows.
+    is parsed to int. One user id with two emails gives two rows. With
+    ``batch``, that record column is kept in front and rows are distinct per
+    batch (as if each batch were built alone).
     """
     return records.select(
-        "user_id", "username", "name", "gender", "email", parse_age("age").alias("age")
+        *_batch(batch),
+        "user_id", "username", "name", "gender", "email", parse_age("age").alias("age"),
     ).distinct()
 
 
@@ -67,23 +74,27 @@ def post_elements(records: DataFrame, *extra: str) -> DataFrame:
     return records.select(*extra, F.explode("posts").alias("post"))
 
 
-def post_dim(records: DataFrame) -> DataFrame:
+def post_dim(records: DataFrame, batch: str | None = None) -> DataFrame:
     """Attributes of every post element, all-null rows dropped, not deduplicated."""
-    posts = post_elements(records).select(
+    posts = post_elements(records, *_batch(batch)).select(
+        *_batch(batch),
         F.col("post.post_id").alias("post_id"),
         F.col("post.post_text").alias("post_text"),
         F.col("post.location").alias("post_location"),
         F.col("post.tags").alias("post_tags"),
     )
-    return posts.dropna(how="all")
+    return posts.dropna(how="all", subset=["post_id", "post_text", "post_location", "post_tags"])
 
 
-def comment_elements(records: DataFrame) -> DataFrame:
+def comment_elements(records: DataFrame, batch: str | None = None) -> DataFrame:
     """One row per comment element: post_id, comment_text, user_id, time text."""
-    per_post = post_elements(records).select(
-        F.col("post.post_id").alias("post_id"), F.explode("post.comments").alias("c")
+    per_post = post_elements(records, *_batch(batch)).select(
+        *_batch(batch),
+        F.col("post.post_id").alias("post_id"),
+        F.explode("post.comments").alias("c"),
     )
     return per_post.select(
+        *_batch(batch),
         "post_id",
         F.col("c.comment").alias("comment_text"),
         F.col("c.user_id").alias("user_id"),
@@ -93,7 +104,9 @@ def comment_elements(records: DataFrame) -> DataFrame:
 
 def comments_with_key(comments: DataFrame) -> DataFrame:
     """Parse the comment time and add the comment surrogate key."""
+    extra = [c for c in comments.columns if c not in ("post_id", "comment_text", "user_id", "time_text")]
     parsed = comments.select(
+        *extra,
         "post_id",
         "comment_text",
         "user_id",
@@ -104,16 +117,16 @@ def comments_with_key(comments: DataFrame) -> DataFrame:
     )
 
 
-def comment_dim(records: DataFrame) -> DataFrame:
+def comment_dim(records: DataFrame, batch: str | None = None) -> DataFrame:
     """One row per nested comment, repeats kept, with its hash key."""
-    return comments_with_key(comment_elements(records))
+    return comments_with_key(comment_elements(records, batch))
 
 
 def _count(c):
     return F.when(c.isNull(), F.lit(0)).otherwise(F.size(c))
 
 
-def engagement_fact(records: DataFrame) -> DataFrame:
+def engagement_fact(records: DataFrame, batch: str | None = None) -> DataFrame:
     """Per post copy: shares, six reaction counts, comment and tag counts.
 
     Post elements need a post id and an author id. Null measures become 0,
@@ -121,11 +134,12 @@ def engagement_fact(records: DataFrame) -> DataFrame:
     collapse; copies that differ in any column stay separate and are never
     summed.
     """
-    posts = post_elements(records, "user_id", "date_created").where(
+    posts = post_elements(records, *_batch(batch), "user_id", "date_created").where(
         F.col("user_id").isNotNull() & F.col("post.post_id").isNotNull()
     )
     reactions = F.col("post.reactions")
     fact = posts.select(
+        *_batch(batch),
         F.col("post.post_id").alias("post_id"),
         "user_id",
         parse_iso_time(F.col("post.timestamp")).alias("post_timestamp"),

@@ -35,7 +35,7 @@ def parquet_warehouse(root: str) -> dict[str, Target]:
     return {t.target: ParquetTarget(t.target, f"{root}/{t.target}") for t in LOAD_ORDER}
 
 
-def _for_storage(df: DataFrame) -> DataFrame:
+def for_storage(df: DataFrame) -> DataFrame:
     """List columns become JSON array text, the warehouse's storage form."""
     return df.select(
         *[
@@ -65,7 +65,7 @@ def load_incremental(
     Up to ``attempts`` tries, ``wait_seconds`` apart; each try recomputes the
     missing rows, and the last failure is raised. Returns rows inserted.
     """
-    rows = _for_storage(df)
+    rows = for_storage(df)
     for attempt in range(1, attempts + 1):
         try:
             new = anti_join_new_rows(rows, target.read(spark), keys) if target.exists(spark) else rows

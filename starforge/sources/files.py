@@ -8,6 +8,9 @@ from pyspark.sql import types as T
 
 from starforge.schema import USER_RECORD_SCHEMA
 
+# Timestamps in staged JSON carry microseconds, so JSON round trips keep them.
+JSON_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read the Parquet table ``name`` stored as ``<data_dir>/<name>.parquet``."""
@@ -55,15 +58,20 @@ def stage_raw_json(
     once with the declared schema and written back one record per line; every
     later read is parallel. Text is kept as UTF-8, untouched.
     """
-    raw = spark.read.schema(schema).option("multiLine", multi_line).json(source)
-    raw.write.mode("overwrite").option("encoding", "UTF-8").json(staging_uri)
+    raw = (
+        spark.read.schema(schema)
+        .option("multiLine", multi_line)
+        .option("timestampFormat", JSON_TIME_FORMAT)
+        .json(source)
+    )
+    write_json_lines(raw, staging_uri)
 
 
 def scan_nested_json(
     spark: SparkSession, uri: str, schema: T.StructType | None = USER_RECORD_SCHEMA
 ) -> DataFrame:
     """Read staged JSON records with a declared schema (inferred only when None)."""
-    reader = spark.read
+    reader = spark.read.option("timestampFormat", JSON_TIME_FORMAT)
     if schema is not None:
         reader = reader.schema(schema)
     return reader.json(uri)
@@ -71,7 +79,12 @@ def scan_nested_json(
 
 def write_json_lines(df: DataFrame, path: str) -> None:
     """Write a DataFrame as JSON Lines, replacing earlier output."""
-    df.write.mode("overwrite").option("encoding", "UTF-8").json(path)
+    (
+        df.write.mode("overwrite")
+        .option("encoding", "UTF-8")
+        .option("timestampFormat", JSON_TIME_FORMAT)
+        .json(path)
+    )
 
 
 def tags_as_json(df: DataFrame, columns: tuple[str, ...] = ("post_tags",)) -> DataFrame:
