@@ -513,11 +513,13 @@ USER_DIM_FROM_TEXT = f"""
 SELECT DISTINCT user_id, username, name, gender, email, {_age('age')} AS age FROM staged_posts
 """
 
-COUNT_LIST_ITEMS = rf"""
+_TAG_BODY = r"regexp_replace(post_tags, '[\[\]]', '', 'g')"
+
+COUNT_LIST_ITEMS = f"""
 SELECT post_id, post_tags,
   CAST(CASE WHEN post_tags IS NULL THEN 0
-       WHEN {_trim("regexp_replace(post_tags, '[\[\]]', '', 'g')")} = '' THEN 0
-       ELSE len(regexp_split_to_array(regexp_replace(post_tags, '[\[\]]', '', 'g'), '\s*,\s*'))
+       WHEN {_trim(_TAG_BODY)} = '' THEN 0
+       ELSE len(regexp_split_to_array({_TAG_BODY}, '\\s*,\\s*'))
   END AS INTEGER) AS tags_count
 FROM staged_posts
 """
