@@ -29,13 +29,14 @@ def repair_comment_lists(c: Column | str) -> Column:
     fields after it null. Nothing is trimmed.
     """
     text = _col(c)
+    # Dropping the first piece's '{' and the last piece's '}' is the same as
+    # dropping them from the whole body, so each piece is cleaned on its own
+    # and the split array is evaluated once.
     body = F.regexp_replace(F.regexp_replace(text, r"^\[", ""), r"\]$", "")
+    body = F.regexp_replace(F.regexp_replace(body, r"^\{", ""), r"\}$", "")
     pieces = F.split(body, r"\}, \{(?=comment=)", -1)
-    last = F.size(pieces) - 1
 
     def clean(piece: Column, i: Column) -> Column:
-        piece = F.when(i == 0, F.regexp_replace(piece, r"^\{", "")).otherwise(piece)
-        piece = F.when(i == last, F.regexp_replace(piece, r"\}$", "")).otherwise(piece)
         after = F.regexp_replace(piece, r"^comment=", "")
         has_user = after.contains(", user_id=")
         comment_text = F.when(
@@ -82,13 +83,15 @@ def repair_reaction_maps(c: Column | str) -> Column:
             parse_age(F.regexp_extract(x, r"(?s)^[^=:]*[=:](.*)$", 1)).alias("reaction_count"),
         ),
     )
-    # Keep an entry only when no later entry has the same name: the last wins.
-    last_wins = F.filter(
-        pairs,
-        lambda p, i: ~F.exists(
-            F.slice(pairs, i + 2, F.greatest(F.size(pairs), F.lit(1))),
-            lambda q: q["reaction"] == p["reaction"],
-        ),
-    )
+    # Walk the entries from the end and keep the first of each name: the last wins.
     empty = F.array().cast("array<struct<reaction:string,reaction_count:int>>")
+    last_wins = F.reverse(
+        F.aggregate(
+            F.reverse(pairs),
+            empty,
+            lambda acc, p: F.when(
+                F.exists(acc, lambda q: q["reaction"] == p["reaction"]), acc
+            ).otherwise(F.concat(acc, F.array(p))),
+        )
+    )
     return F.when(text.isNull() | (text == "NULL"), empty).otherwise(last_wins)
