@@ -296,7 +296,7 @@ def first_comment_delay(records: DataFrame) -> DataFrame:
 
 def inactive_users(records: DataFrame) -> DataFrame:
     """Users none of whose records holds a post element."""
-    has_posts = F.coalesce(F.size("posts"), F.lit(0)) > 0
+    has_posts = F.coalesce(F.size("posts.post_id"), F.lit(0)) > 0
     per_user = records.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(
         F.count(F.lit(1)).alias("records"),
         F.min("landed_at").alias("first_landed_at"),

@@ -24,7 +24,7 @@ def _size(c: Column) -> Column:
 
 def location_variants(records: DataFrame) -> DataFrame:
     """Per raw post location: its normalized form and the post elements using it."""
-    posts = post_elements(records).where(F.col("post.location").isNotNull())
+    posts = post_elements(records, fields=("location",)).where(F.col("post.location").isNotNull())
     return (
         posts.groupBy(F.col("post.location").alias("location_raw"))
         .agg(F.count(F.lit(1)).alias("posts"))
@@ -34,19 +34,18 @@ def location_variants(records: DataFrame) -> DataFrame:
 
 def landing_file_quality(records: DataFrame) -> DataFrame:
     """Per landing file: records, landing times, and missing or bad values."""
+    # posts.timestamp is the array of post times; Spark reads only that field.
+    times = F.col("posts.timestamp")
     bad_times = F.size(
-        F.filter(
-            F.coalesce(F.col("posts"), F.array()),
-            lambda p: p["timestamp"].isNotNull() & parse_iso_time(p["timestamp"]).isNull(),
-        )
+        F.filter(F.coalesce(times, F.array()), lambda t: t.isNotNull() & parse_iso_time(t).isNull())
     )
     return records.groupBy("source_file").agg(
         F.count(F.lit(1)).alias("records"),
         F.min("landed_at").alias("landed_min"),
         F.max("landed_at").alias("landed_max"),
         F.count_if(F.col("user_id").isNull()).alias("null_user_ids"),
-        F.count_if(_size(F.col("posts")) == 0).alias("empty_posts"),
-        F.sum(_size(F.col("posts"))).cast("bigint").alias("posts"),
+        F.count_if(_size(times) == 0).alias("empty_posts"),
+        F.sum(_size(times)).cast("bigint").alias("posts"),
         F.sum(bad_times).cast("bigint").alias("bad_post_times"),
     )
 
@@ -87,7 +86,9 @@ def comment_id_collisions(records: DataFrame) -> DataFrame:
 
 def unknown_reaction_keys(records: DataFrame) -> DataFrame:
     """Reaction names outside the six known ones: post elements holding them, sum."""
-    entries = post_elements(records).select(F.explode("post.reactions").alias("reaction", "n"))
+    entries = post_elements(records, fields=("reactions",)).select(
+        F.explode("post.reactions").alias("reaction", "n")
+    )
     return (
         entries.where(~F.col("reaction").isin(*REACTIONS))
         .groupBy("reaction")
@@ -101,17 +102,18 @@ def unparseable_values_report(records: DataFrame) -> DataFrame:
     Post and comment times are counted inside each record with higher-order
     functions, so the whole report is one aggregation without explode.
     """
-    posts = F.coalesce(F.col("posts"), F.array())
+    times = F.coalesce(F.col("posts.timestamp"), F.array())
+    comments = F.coalesce(F.col("posts.comments"), F.array())
 
     def over_posts(pred) -> Column:
-        return F.size(F.filter(posts, lambda p: pred(p["timestamp"])))
+        return F.size(F.filter(times, pred))
 
     def over_comments(pred) -> Column:
         return F.aggregate(
-            posts,
+            comments,
             F.lit(0),
-            lambda acc, p: acc
-            + F.size(F.filter(F.coalesce(p["comments"], F.array()), lambda c: pred(c["timestamp"]))),
+            lambda acc, cs: acc
+            + F.size(F.filter(F.coalesce(cs, F.array()), lambda c: pred(c["timestamp"]))),
         )
 
     def is_bad_time(v: Column) -> Column:
@@ -120,14 +122,14 @@ def unparseable_values_report(records: DataFrame) -> DataFrame:
     def is_null(v: Column) -> Column:
         return v.isNull()
 
-    comments_total = F.aggregate(posts, F.lit(0), lambda acc, p: acc + _size(p["comments"]))
+    comments_total = F.aggregate(comments, F.lit(0), lambda acc, cs: acc + _size(cs))
     sums = records.agg(
         F.count(F.lit(1)).alias("rec"),
         F.count_if(F.col("date_created").isNull()).alias("dc_null"),
         F.count_if(is_bad_time(F.col("date_created"))).alias("dc_bad"),
         F.count_if(F.col("age").isNull()).alias("age_null"),
         F.count_if(F.col("age").isNotNull() & parse_age("age").isNull()).alias("age_bad"),
-        F.sum(F.size(posts)).alias("pt_total"),
+        F.sum(F.size(times)).alias("pt_total"),
         F.sum(over_posts(is_null)).alias("pt_null"),
         F.sum(over_posts(is_bad_time)).alias("pt_bad"),
         F.sum(comments_total).alias("ct_total"),
@@ -193,7 +195,7 @@ def orphan_commenters(records: DataFrame) -> DataFrame:
 def late_landing_report(records: DataFrame, lag_days: float = 7) -> DataFrame:
     """Records that landed more than ``lag_days`` after their latest parseable post."""
     last = F.array_max(
-        F.transform(F.coalesce(F.col("posts"), F.array()), lambda p: parse_iso_time(p["timestamp"]))
+        F.transform(F.coalesce(F.col("posts.timestamp"), F.array()), parse_iso_time)
     )
     with_last = records.select("user_id", "source_file", "landed_at", last.alias("last_post_at"))
     lag_micros = F.unix_micros("landed_at") - F.unix_micros("last_post_at")

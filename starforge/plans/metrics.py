@@ -35,7 +35,10 @@ def post_summary(records: DataFrame) -> DataFrame:
     (maximum over elements with an author, null if none), reactions (six
     counts summed) and engagement (reactions + shares + comments).
     """
-    posts = post_elements(records, "user_id").where(F.col("post.post_id").isNotNull())
+    fields = ("post_id", "location", "timestamp", "shares", "tags", "reactions", "comments")
+    posts = post_elements(records, "user_id", fields=fields).where(
+        F.col("post.post_id").isNotNull()
+    )
     p = F.col("post")
     authored = F.col("user_id").isNotNull()
     reactions = p["reactions"]
@@ -81,7 +84,7 @@ def unique_comments(records: DataFrame) -> DataFrame:
 
 def post_authors(records: DataFrame) -> DataFrame:
     """post_id -> author: the smallest non-null record user id holding the post."""
-    posts = post_elements(records, "user_id").where(
+    posts = post_elements(records, "user_id", fields=("post_id",)).where(
         F.col("post.post_id").isNotNull() & F.col("user_id").isNotNull()
     )
     return posts.groupBy(F.col("post.post_id").alias("post_id")).agg(
@@ -91,7 +94,9 @@ def post_authors(records: DataFrame) -> DataFrame:
 
 def post_tag_pairs(records: DataFrame) -> DataFrame:
     """Distinct (post_id, tag) with tags trimmed and lower-cased, blanks dropped."""
-    posts = post_elements(records).where(F.col("post.post_id").isNotNull())
+    posts = post_elements(records, fields=("post_id", "tags")).where(
+        F.col("post.post_id").isNotNull()
+    )
     tags = posts.select(
         F.col("post.post_id").alias("post_id"), F.explode("post.tags").alias("raw")
     )
@@ -104,7 +109,9 @@ def post_tag_pairs(records: DataFrame) -> DataFrame:
 
 def post_tag_authors(records: DataFrame) -> DataFrame:
     """Distinct (post_id, tag, user_id) over post elements, user id possibly null."""
-    posts = post_elements(records, "user_id").where(F.col("post.post_id").isNotNull())
+    posts = post_elements(records, "user_id", fields=("post_id", "tags")).where(
+        F.col("post.post_id").isNotNull()
+    )
     tags = posts.select(
         F.col("post.post_id").alias("post_id"),
         "user_id",

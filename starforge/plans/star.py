@@ -69,14 +69,31 @@ def user_dim(records: DataFrame, batch: str | None = None) -> DataFrame:
     ).distinct()
 
 
-def post_elements(records: DataFrame, *extra: str) -> DataFrame:
-    """One row per post element (``post`` struct), with chosen record columns."""
-    return records.select(*extra, F.explode("posts").alias("post"))
+ALL_POST_FIELDS = (
+    "post_id", "post_text", "location", "timestamp", "shares", "tags", "reactions", "comments",
+)
+
+
+def post_elements(
+    records: DataFrame, *extra: str, fields: tuple[str, ...] = ALL_POST_FIELDS
+) -> DataFrame:
+    """One row per post element (``post`` struct), with chosen record columns.
+
+    With a subset of ``fields``, the post struct is rebuilt from the per-field
+    arrays ``posts.<field>`` before exploding. Spark prunes such array
+    accesses down to the Parquet scan, so a job reads only the nested fields
+    it uses (comment text, the bulk of the data, is read only when needed).
+    """
+    if tuple(fields) == ALL_POST_FIELDS:
+        return records.select(*extra, F.explode("posts").alias("post"))
+    zipped = F.arrays_zip(*[F.col(f"posts.{f}").alias(f) for f in fields])
+    return records.select(*extra, F.explode(zipped).alias("post"))
 
 
 def post_dim(records: DataFrame, batch: str | None = None) -> DataFrame:
     """Attributes of every post element, all-null rows dropped, not deduplicated."""
-    posts = post_elements(records, *_batch(batch)).select(
+    fields = ("post_id", "post_text", "location", "tags")
+    posts = post_elements(records, *_batch(batch), fields=fields).select(
         *_batch(batch),
         F.col("post.post_id").alias("post_id"),
         F.col("post.post_text").alias("post_text"),
@@ -88,7 +105,7 @@ def post_dim(records: DataFrame, batch: str | None = None) -> DataFrame:
 
 def comment_elements(records: DataFrame, batch: str | None = None) -> DataFrame:
     """One row per comment element: post_id, comment_text, user_id, time text."""
-    per_post = post_elements(records, *_batch(batch)).select(
+    per_post = post_elements(records, *_batch(batch), fields=("post_id", "comments")).select(
         *_batch(batch),
         F.col("post.post_id").alias("post_id"),
         F.explode("post.comments").alias("c"),
@@ -134,7 +151,8 @@ def engagement_fact(records: DataFrame, batch: str | None = None) -> DataFrame:
     collapse; copies that differ in any column stay separate and are never
     summed.
     """
-    posts = post_elements(records, *_batch(batch), "user_id", "date_created").where(
+    fields = ("post_id", "timestamp", "shares", "tags", "reactions", "comments")
+    posts = post_elements(records, *_batch(batch), "user_id", "date_created", fields=fields).where(
         F.col("user_id").isNotNull() & F.col("post.post_id").isNotNull()
     )
     reactions = F.col("post.reactions")

@@ -238,7 +238,9 @@ def pivot_discovered_reactions(records: DataFrame) -> DataFrame:
     copies of a post do not double its counts. The names are discovered with
     one small distinct query before the pivot.
     """
-    entries = post_elements(records).where(F.col("post.post_id").isNotNull()).select(
+    entries = post_elements(records, fields=("post_id", "reactions")).where(
+        F.col("post.post_id").isNotNull()
+    ).select(
         F.col("post.post_id").alias("post_id"),
         F.explode("post.reactions").alias("reaction", "n"),
     )
