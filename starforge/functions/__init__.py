@@ -7,6 +7,7 @@ from starforge.functions.scalars import (
     normalize_text,
     parse_age,
     parse_iso_time,
+    split_fields,
     trim_space,
 )
 from starforge.functions.repair import repair_comment_lists, repair_reaction_maps
@@ -20,5 +21,6 @@ __all__ = [
     "parse_iso_time",
     "repair_comment_lists",
     "repair_reaction_maps",
+    "split_fields",
     "trim_space",
 ]

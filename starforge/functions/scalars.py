@@ -124,3 +124,13 @@ def normalize_text(c: Column | str) -> Column:
     """Trimmed, lower-cased text; null when empty after trimming."""
     t = F.lower(trim_space(c))
     return F.when(t != "", t)
+
+
+def split_fields(c: Column | str, n: int = 3, sep: str = ",") -> list[Column]:
+    """The first ``n`` items of text split on ``sep``, as columns (null when absent).
+
+    ``get`` is used instead of ``[]`` so a short list gives nulls rather than
+    an index error.
+    """
+    parts = F.split(_col(c), sep, -1)
+    return [F.get(parts, i).alias(f"field_{i}") for i in range(n)]

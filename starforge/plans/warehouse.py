@@ -10,6 +10,7 @@ from __future__ import annotations
 import logging
 import time
 from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
@@ -90,19 +91,31 @@ def load_star_schema(
     attempts: int = 3,
     wait_seconds: float = 3.0,
     sleep: Callable[[float], None] = time.sleep,
+    concurrent_dimensions: bool = False,
 ) -> DataFrame:
     """Insert-only load of the five star tables, dimensions before the fact.
 
     ``tables`` maps star table names (user_dim, ...) to DataFrames, ``targets``
-    maps warehouse names (user_d, ...) to targets. Returns (table_name,
-    rows_inserted) per target.
+    maps warehouse names (user_d, ...) to targets. With
+    ``concurrent_dimensions`` the four dimension loads run as concurrent Spark
+    jobs (they are independent), and the fact is loaded after all of them.
+    Returns (table_name, rows_inserted) per target.
     """
-    results = []
-    for spec in LOAD_ORDER:
+
+    def load(spec) -> tuple[str, int]:
         inserted = load_incremental(
             spark, tables[spec.name], targets[spec.target], spec.key, attempts, wait_seconds, sleep
         )
-        results.append((spec.target, inserted))
+        return spec.target, inserted
+
+    dimensions = [spec for spec in LOAD_ORDER if spec.target != "engagement_fact"]
+    facts = [spec for spec in LOAD_ORDER if spec.target == "engagement_fact"]
+    if concurrent_dimensions:
+        with ThreadPoolExecutor(max_workers=len(dimensions)) as pool:
+            results = list(pool.map(load, dimensions))
+    else:
+        results = [load(spec) for spec in dimensions]
+    results += [load(spec) for spec in facts]
     return spark.createDataFrame(results, LOAD_RESULT_SCHEMA)
 
 

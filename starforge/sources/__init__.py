@@ -10,7 +10,7 @@ from starforge.sources.files import (
     write_json_lines,
     write_parquet,
 )
-from starforge.sources.targets import JdbcTarget, ParquetTarget, Target
+from starforge.sources.targets import JdbcTarget, ParquetTarget, Target, scan_jdbc, write_jdbc
 
 __all__ = [
     "JdbcTarget",
@@ -20,8 +20,10 @@ __all__ = [
     "read_table",
     "read_user_records",
     "scan_nested_json",
+    "scan_jdbc",
     "scan_parquet",
     "stage_raw_json",
+    "write_jdbc",
     "write_json_lines",
     "write_parquet",
 ]

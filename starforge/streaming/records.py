@@ -94,7 +94,12 @@ def stream_insert_only_load(
     records = read_landed_stream(spark, landing_uri, files_per_trigger)
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        load_batch(batch.sparkSession, batch, targets)
+        # The five builders all read the batch; keep it in memory for the trigger.
+        batch.persist()
+        try:
+            load_batch(batch.sparkSession, batch, targets, concurrent_dimensions=True)
+        finally:
+            batch.unpersist()
 
     query = (
         records.writeStream.foreachBatch(load)
