@@ -571,6 +571,207 @@ FROM checks
 """
 )
 
+
+POST_DIM = _with(
+    """
+SELECT p.post_id AS post_id, p.post_text AS post_text, p.location AS post_location,
+  p.tags AS post_tags
+FROM pe
+WHERE NOT (p.post_id IS NULL AND p.post_text IS NULL AND p.location IS NULL AND p.tags IS NULL)
+"""
+)
+
+DUPLICATE_POST_VERSIONS = _with(
+    """
+SELECT p.post_id AS post_id, count(*) AS copies,
+  count(DISTINCT struct_pack(t := p.post_text, l := p.location, ts := p.timestamp,
+    s := p.shares, g := p.tags, r := list_sort(map_entries(p.reactions)), c := p.comments))
+    AS versions,
+  count(DISTINCT user_id) AS authors
+FROM pe WHERE p.post_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1
+"""
+)
+
+_ATTRS_ORDER = (
+    "landed_at {d} NULLS {n}, source_file {d} NULLS {n}, email {d} NULLS {n}, "
+    "username {d} NULLS {n}, name {d} NULLS {n}, gender {d} NULLS {n}, age {d} NULLS {n}"
+)
+
+SCD2_USER_HISTORY = f"""
+WITH ordered AS (
+  SELECT user_id, username, name, gender, email, {_age('age')} AS age_int, landed_at,
+    row_number() OVER (PARTITION BY user_id ORDER BY {_ATTRS_ORDER.format(d='ASC', n='FIRST')}) AS rn
+  FROM user_records WHERE user_id IS NOT NULL
+), flagged AS (
+  SELECT *, CASE WHEN rn = 1 THEN 1
+    WHEN (username, name, gender, email, age_int) IS NOT DISTINCT FROM
+         (lag(username) OVER w, lag(name) OVER w, lag(gender) OVER w, lag(email) OVER w,
+          lag(age_int) OVER w) THEN 0 ELSE 1 END AS starts
+  FROM ordered WINDOW w AS (PARTITION BY user_id ORDER BY rn)
+), versions AS (
+  SELECT *, lead(landed_at) OVER (PARTITION BY user_id ORDER BY rn) AS next_from
+  FROM flagged WHERE starts = 1
+)
+SELECT user_id, username, name, gender, email, age_int AS age,
+  landed_at::TIMESTAMP AS valid_from, next_from::TIMESTAMP AS valid_to,
+  next_from IS NULL AS is_current
+FROM versions
+"""
+
+UPSERT_USER_DIM = f"""
+WITH latest AS (
+  SELECT user_id, username, name, gender, email, {_age('age')} AS age FROM (
+    SELECT *, row_number() OVER (PARTITION BY user_id
+      ORDER BY {_ATTRS_ORDER.format(d='DESC', n='LAST')}) AS rn
+    FROM user_records WHERE user_id IS NOT NULL
+  ) WHERE rn = 1
+)
+SELECT user_id, username, name, gender, email, age FROM warehouse_users
+WHERE user_id IS NULL OR user_id NOT IN (SELECT user_id FROM latest)
+UNION ALL SELECT * FROM latest
+"""
+
+WRITE_FACT_PARTITIONED_BY_MONTH = _with(
+    "SELECT *, CAST(date_trunc('month', post_timestamp) AS DATE) AS post_month FROM fact"
+)
+
+_STAR = """
+, post_dim AS (
+  SELECT p.post_id AS post_id FROM pe
+  WHERE NOT (p.post_id IS NULL AND p.post_text IS NULL AND p.location IS NULL AND p.tags IS NULL)
+), cal AS (
+  SELECT DISTINCT t FROM (SELECT post_timestamp AS t FROM fact UNION ALL
+    SELECT user_created_date FROM fact UNION ALL SELECT comment_timestamp FROM comment_dim)
+  WHERE t IS NOT NULL
+), inserted AS (
+  SELECT 'user_d' AS table_name, 1 AS o, count(*) AS n FROM user_dim d
+    WHERE NOT EXISTS (SELECT 1 FROM warehouse_users w WHERE w.user_id IS NOT DISTINCT FROM d.user_id)
+  UNION ALL SELECT 'post_d', 2, count(*) FROM post_dim d
+    WHERE NOT EXISTS (SELECT 1 FROM warehouse_posts w WHERE w.post_id IS NOT DISTINCT FROM d.post_id)
+  UNION ALL SELECT 'comment_d', 3, count(*) FROM comment_dim
+  UNION ALL SELECT 'calendar_d', 4, count(*) FROM cal
+  UNION ALL SELECT 'engagement_fact', 5, count(*) FROM fact
+), before AS (
+  SELECT 'user_d' AS table_name, count(*) AS n FROM warehouse_users
+  UNION ALL SELECT 'post_d', count(*) FROM warehouse_posts
+  UNION ALL SELECT 'comment_d', 0 UNION ALL SELECT 'calendar_d', 0
+  UNION ALL SELECT 'engagement_fact', 0
+)
+"""
+
+LOAD_STAR_SCHEMA = _with(
+    _STAR + "SELECT table_name, CAST(n AS BIGINT) AS rows_inserted FROM inserted"
+)
+
+RERUN_ETL_ADDS_NOTHING = _with(
+    _STAR
+    + """SELECT i.table_name, CAST(i.n AS BIGINT) AS rows_inserted_first,
+  CAST(0 AS BIGINT) AS rows_inserted_second, CAST(i.n + b.n AS BIGINT) AS rows_after
+FROM inserted i JOIN before b USING (table_name)"""
+)
+
+RESUME_LOAD_AFTER_FAILURE = _with(
+    _STAR
+    + """SELECT i.table_name, CAST(i.n + b.n AS BIGINT) AS rows_after
+FROM inserted i JOIN before b USING (table_name)"""
+)
+
+BUILD_STAR_SCHEMA = _with(
+    """
+, post_dim AS (
+  SELECT p.post_id AS post_id FROM pe
+  WHERE NOT (p.post_id IS NULL AND p.post_text IS NULL AND p.location IS NULL AND p.tags IS NULL)
+), cal AS (
+  SELECT DISTINCT t FROM (SELECT post_timestamp AS t FROM fact UNION ALL
+    SELECT user_created_date FROM fact UNION ALL SELECT comment_timestamp FROM comment_dim)
+  WHERE t IS NOT NULL
+)
+SELECT 'user_dim' AS table_name, count(*) AS row_count FROM user_dim
+UNION ALL SELECT 'post_dim', count(*) FROM post_dim
+UNION ALL SELECT 'comment_dim', count(*) FROM comment_dim
+UNION ALL SELECT 'engagement_fact', count(*) FROM fact
+UNION ALL SELECT 'calendar_dim', count(*) FROM cal
+"""
+)
+
+# Per landing date, each table's rows built from that date's records alone; a
+# row is inserted when its date is the first date of its key and the key was
+# not stored before.
+_DATED = f"""
+WITH r AS (SELECT *, CAST(landed_at AT TIME ZONE 'UTC' AS DATE) AS d FROM user_records),
+pe AS (SELECT d, user_id, date_created, unnest(posts) AS p FROM r),
+ud AS (SELECT DISTINCT d, user_id, username, name, gender, email, {_age('age')} AS age FROM r),
+pd AS (SELECT d, p.post_id AS post_id FROM pe
+  WHERE NOT (p.post_id IS NULL AND p.post_text IS NULL AND p.location IS NULL AND p.tags IS NULL)),
+ce AS (SELECT d, p.post_id AS post_id, unnest(p.comments) AS c FROM pe),
+cd AS (SELECT d, post_id, c.user_id AS user_id, {_iso('c.timestamp')} AS ts FROM ce),
+cdk AS (SELECT d, sha2_id FROM (SELECT d, sha256(concat_ws('||', user_id, post_id,
+  coalesce(CAST(ts AS VARCHAR), 'null'))) AS sha2_id FROM cd)),
+fd AS (SELECT DISTINCT d, p.post_id AS post_id, user_id,
+    {_iso('p.timestamp')} AS post_timestamp, {_iso('date_created')} AS user_created_date,
+    coalesce(p.shares, 0) AS shares,
+    {", ".join(f"coalesce(map_extract_value(p.reactions, '{x}'), 0) AS r_{x}" for x in _REACTIONS)},
+    coalesce(len(p.comments), 0) AS nc, coalesce(len(p.tags), 0) AS nt
+  FROM pe WHERE p.post_id IS NOT NULL AND user_id IS NOT NULL),
+cal AS (SELECT DISTINCT d, t FROM (SELECT d, post_timestamp AS t FROM fd UNION ALL
+  SELECT d, user_created_date FROM fd UNION ALL SELECT d, ts FROM cd) WHERE t IS NOT NULL),
+keyed AS (
+  SELECT 'user_d' AS table_name, d, user_id AS k FROM ud
+  UNION ALL SELECT 'post_d', d, post_id FROM pd
+  UNION ALL SELECT 'comment_d', d, sha2_id FROM cdk
+  UNION ALL SELECT 'calendar_d', d, CAST(t AS VARCHAR) FROM cal
+  UNION ALL SELECT 'engagement_fact', d, post_id FROM fd
+),
+firsts AS (SELECT table_name, k, min(d) AS fd FROM keyed GROUP BY ALL),
+ins AS (
+  SELECT keyed.* FROM keyed JOIN firsts
+    ON keyed.table_name = firsts.table_name AND keyed.k IS NOT DISTINCT FROM firsts.k
+   AND keyed.d = firsts.fd
+  WHERE NOT (keyed.table_name = 'user_d' AND EXISTS (
+      SELECT 1 FROM warehouse_users w WHERE w.user_id IS NOT DISTINCT FROM keyed.k))
+    AND NOT (keyed.table_name = 'post_d' AND EXISTS (
+      SELECT 1 FROM warehouse_posts w WHERE w.post_id IS NOT DISTINCT FROM keyed.k))
+)
+"""
+
+LOAD_LANDING_BATCHES = (
+    _DATED
+    + """
+SELECT dates.d AS landing_date, t.table_name,
+  CAST(count(ins.k) FILTER (WHERE ins.d IS NOT NULL) AS BIGINT) AS rows_inserted
+FROM (SELECT DISTINCT d FROM r WHERE d IS NOT NULL) dates
+CROSS JOIN (VALUES ('user_d'), ('post_d'), ('comment_d'), ('calendar_d'), ('engagement_fact'))
+  t(table_name)
+LEFT JOIN ins ON ins.d = dates.d AND ins.table_name = t.table_name
+GROUP BY 1, 2
+"""
+)
+
+STREAM_INSERT_ONLY_LOAD = (
+    _DATED.replace("ud AS (SELECT DISTINCT d, user_id,", "ud AS (SELECT DISTINCT d, user_id,")
+    + f"""
+, new_users AS (
+  SELECT DISTINCT d, user_id, username, name, gender, email, {_age('age')} AS age FROM r
+)
+SELECT user_id, username, name, gender, email, age FROM warehouse_users
+UNION ALL
+SELECT u.user_id, u.username, u.name, u.gender, u.email, u.age
+FROM new_users u JOIN firsts f
+  ON f.table_name = 'user_d' AND f.k IS NOT DISTINCT FROM u.user_id AND f.fd = u.d
+WHERE NOT EXISTS (SELECT 1 FROM warehouse_users w WHERE w.user_id IS NOT DISTINCT FROM u.user_id)
+"""
+)
+
+STREAM_RECORDS_TO_ENGAGEMENT = ENGAGEMENT_FACT
+
+STREAM_HOURLY_COMMENT_COUNTS = _with(
+    """
+SELECT date_trunc('hour', comment_timestamp) AS hour_start, count(*) AS comments,
+  count(DISTINCT user_id) AS commenters
+FROM uc WHERE comment_timestamp IS NOT NULL GROUP BY 1
+"""
+)
+
 # Query name -> SQL, for the queries stated here.
 BY_QUERY = {
     "user_dim": USER_DIM,
@@ -613,4 +814,19 @@ BY_QUERY = {
     "dedupe_warehouse_posts": DEDUPE_WAREHOUSE_POSTS,
     "user_dim_from_text": USER_DIM_FROM_TEXT,
     "count_list_items": COUNT_LIST_ITEMS,
+    "post_dim": POST_DIM,
+    "duplicate_post_versions": DUPLICATE_POST_VERSIONS,
+    "scd2_user_history": SCD2_USER_HISTORY,
+    "upsert_user_dim": UPSERT_USER_DIM,
+    "write_fact_partitioned_by_month": WRITE_FACT_PARTITIONED_BY_MONTH,
+    "build_star_schema": BUILD_STAR_SCHEMA,
+    "load_star_schema": LOAD_STAR_SCHEMA,
+    "load_star_schema_jdbc": LOAD_STAR_SCHEMA,
+    "run_etl": LOAD_STAR_SCHEMA,
+    "rerun_etl_adds_nothing": RERUN_ETL_ADDS_NOTHING,
+    "resume_load_after_failure": RESUME_LOAD_AFTER_FAILURE,
+    "load_landing_batches": LOAD_LANDING_BATCHES,
+    "stream_insert_only_load": STREAM_INSERT_ONLY_LOAD,
+    "stream_records_to_engagement": STREAM_RECORDS_TO_ENGAGEMENT,
+    "stream_hourly_comment_counts": STREAM_HOURLY_COMMENT_COUNTS,
 }
