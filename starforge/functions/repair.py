@@ -36,18 +36,23 @@ def repair_comment_lists(c: Column | str) -> Column:
     body = F.regexp_replace(F.regexp_replace(body, r"^\{", ""), r"\}$", "")
     pieces = F.split(body, r"\}, \{(?=comment=)", -1)
 
+    user_label, time_label = ", user_id=", ", timestamp="
+
     def clean(piece: Column, i: Column) -> Column:
         after = F.regexp_replace(piece, r"^comment=", "")
-        has_user = after.contains(", user_id=")
+        has_user = F.locate(user_label, after) > 0
+        # substring_index with -1 keeps what follows the last label
+        rest = F.when(has_user, F.substring_index(after, user_label, -1))
         comment_text = F.when(
-            has_user, F.regexp_extract(after, r"(?s)^(.*), user_id=", 1)
+            has_user,
+            after.substr(F.lit(1), F.length(after) - F.length(rest) - F.lit(len(user_label))),
         ).otherwise(after)
-        rest = F.when(has_user, F.regexp_extract(after, r"(?s)^.*, user_id=(.*)$", 1))
-        has_time = rest.contains(", timestamp=")
-        user_id = F.when(
-            has_time, F.regexp_extract(rest, r"(?s)^(.*?), timestamp=", 1)
-        ).otherwise(rest)
-        time_text = F.when(has_time, F.regexp_extract(rest, r"(?s)^.*?, timestamp=(.*)$", 1))
+        has_time = F.locate(time_label, rest) > 0
+        first_part = F.substring_index(rest, time_label, 1)
+        user_id = F.when(has_time, first_part).otherwise(rest)
+        time_text = F.when(
+            has_time, rest.substr(F.length(first_part) + F.lit(len(time_label) + 1), F.lit(2**31 - 1))
+        )
         return F.struct(
             (i + 1).cast("int").alias("position"),
             comment_text.alias("comment_text"),
@@ -62,6 +67,14 @@ def repair_comment_lists(c: Column | str) -> Column:
     return F.when(text.startswith("[{comment="), parsed).otherwise(empty)
 
 
+def count_comment_records(c: Column | str) -> Column:
+    """How many records ``repair_comment_lists`` recovers, without extracting them."""
+    text = _col(c)
+    return F.when(
+        text.startswith("[{comment="), F.size(F.split(text, r"\}, \{(?=comment=)", -1))
+    ).otherwise(F.lit(0))
+
+
 def repair_reaction_maps(c: Column | str) -> Column:
     """Reaction map text to ``array<struct<reaction, reaction_count>>``, names unique.
 

@@ -39,17 +39,18 @@ def parse_iso_time(c: Column | str) -> Column:
 
     Text without an offset is read as UTC and a date alone is midnight UTC, so
     the result does not depend on the session time zone. Impossible dates such
-    as month 13 give null.
+    as month 13 give null. One regular-expression test validates the shape;
+    the rest is plain string arithmetic and Spark's own timestamp cast.
     """
     text = _col(c)
-    day = F.regexp_extract(text, ISO_TIME_PATTERN, 1)
-    clock = F.regexp_extract(text, ISO_TIME_PATTERN, 2)
-    zone = F.regexp_extract(text, ISO_TIME_PATTERN, 3)
+    length = F.length(text)
+    date_only = length == 10
+    has_zone = text.endswith("Z") | (
+        (length > 10) & F.substring(text, -6, 1).isin("+", "-")
+    )
     normalized = F.concat(
-        day,
-        F.lit("T"),
-        F.when(clock == "", F.lit("00:00:00")).otherwise(clock),
-        F.when(zone == "", F.lit("Z")).otherwise(zone),
+        F.when(date_only, F.concat(text, F.lit("T00:00:00"))).otherwise(text),
+        F.when(has_zone, F.lit("")).otherwise(F.lit("Z")),
     )
     return F.when(text.rlike(ISO_TIME_PATTERN), normalized.try_cast("timestamp"))
 

@@ -738,7 +738,7 @@ LOAD_LANDING_BATCHES = (
     _DATED
     + """
 SELECT dates.d AS landing_date, t.table_name,
-  CAST(count(ins.k) FILTER (WHERE ins.d IS NOT NULL) AS BIGINT) AS rows_inserted
+  CAST(count(ins.d) AS BIGINT) AS rows_inserted
 FROM (SELECT DISTINCT d FROM r WHERE d IS NOT NULL) dates
 CROSS JOIN (VALUES ('user_d'), ('post_d'), ('comment_d'), ('calendar_d'), ('engagement_fact'))
   t(table_name)

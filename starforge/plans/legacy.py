@@ -19,6 +19,7 @@ from starforge.functions import (
     repair_comment_lists,
     repair_reaction_maps,
 )
+from starforge.functions.repair import count_comment_records
 from starforge.functions.scalars import parse_long
 from starforge.plans.star import comments_with_key
 from starforge.schema import REACTIONS
@@ -55,7 +56,7 @@ def engagement_fact_from_text(staged: DataFrame) -> DataFrame:
             .alias(f"{r}_reaction_count")
             for r in REACTIONS
         ],
-        F.size(repair_comment_lists("post_comments")).cast("bigint").alias("comments_count"),
+        count_comment_records("post_comments").cast("bigint").alias("comments_count"),
         count_list_items("post_tags").alias("tags_count"),
     )
     return fact.distinct()
