@@ -565,3 +565,37 @@ def approx_top_tags(records: DataFrame, share: float = 0.01) -> DataFrame:
     return counts.join(F.broadcast(total), F.col("posts") >= F.col("__p") * F.lit(share)).select(
         "tag", "posts"
     )
+
+
+def tag_trends(records: DataFrame) -> DataFrame:
+    """Week-over-week use of each tag: posts this week, the previous week, the change.
+
+    A post's week is the Monday-starting UTC week of its earliest parseable
+    time; tags are normalized and counted once per post. One row per (tag,
+    week) with posts; ``previous_posts`` is the tag's count in the calendar
+    week before (0 when it was not used) and ``change`` the difference. The
+    window runs per tag over its weekly counts, at most one row per week.
+    """
+    weeks = (
+        post_summary(records)
+        .where(F.col("first_time").isNotNull())
+        .select("post_id", F.to_date(F.date_trunc("week", "first_time")).alias("week_start"))
+    )
+    counts = (
+        post_tag_pairs(records)
+        .join(weeks, "post_id")
+        .groupBy("tag", "week_start")
+        .agg(F.count(F.lit(1)).alias("posts"))
+    )
+    w = Window.partitionBy("tag").orderBy("week_start")
+    prev_week = F.lag("week_start").over(w)
+    prev_posts = F.when(
+        F.datediff("week_start", prev_week) == 7, F.lag("posts").over(w)
+    ).otherwise(F.lit(0))
+    return counts.select(
+        "tag",
+        "week_start",
+        "posts",
+        prev_posts.cast("bigint").alias("previous_posts"),
+        (F.col("posts") - prev_posts).cast("bigint").alias("change"),
+    )

@@ -772,6 +772,30 @@ FROM uc WHERE comment_timestamp IS NOT NULL GROUP BY 1
 """
 )
 
+TAG_TRENDS = _with(
+    f"""
+, weekly AS (
+  SELECT t.tag, w.week_start, count(DISTINCT t.post_id) AS posts
+  FROM (SELECT DISTINCT post_id, tag FROM tags) t
+  JOIN (
+    SELECT post_id, CAST(date_trunc('week', min(ts)) AS DATE) AS week_start FROM (
+      SELECT p.post_id AS post_id, {_iso('p.timestamp')} AS ts FROM pe WHERE p.post_id IS NOT NULL
+    ) WHERE ts IS NOT NULL GROUP BY post_id
+  ) w USING (post_id)
+  GROUP BY 1, 2
+)
+SELECT a.tag, a.week_start, a.posts, coalesce(b.posts, 0) AS previous_posts,
+  a.posts - coalesce(b.posts, 0) AS change
+FROM weekly a LEFT JOIN weekly b ON a.tag = b.tag AND b.week_start = a.week_start - INTERVAL 7 DAYS
+"""
+)
+
+LOAD_PREVIEW = _with(
+    _STAR
+    + """SELECT i.table_name, CAST(i.n AS BIGINT) AS rows_to_insert, CAST(b.n AS BIGINT) AS rows_stored
+FROM inserted i JOIN before b USING (table_name)"""
+)
+
 # Query name -> SQL, for the queries stated here.
 BY_QUERY = {
     "user_dim": USER_DIM,
@@ -829,4 +853,6 @@ BY_QUERY = {
     "stream_insert_only_load": STREAM_INSERT_ONLY_LOAD,
     "stream_records_to_engagement": STREAM_RECORDS_TO_ENGAGEMENT,
     "stream_hourly_comment_counts": STREAM_HOURLY_COMMENT_COUNTS,
+    "tag_trends": TAG_TRENDS,
+    "load_preview": LOAD_PREVIEW,
 }

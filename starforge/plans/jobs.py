@@ -333,3 +333,19 @@ def scd2_user_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
     from starforge.plans.warehouse import scd2_user_history
 
     return scd2_user_history(_records(spark, data_dir))
+
+
+def tag_trends_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Week-over-week use of each tag."""
+    return analytics.tag_trends(_records(spark, data_dir))
+
+
+def load_preview_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows an insert-only load of the star tables would add to the warehouse."""
+    from starforge.plans.warehouse import preview_load
+
+    stored = {
+        "user_d": read_table(spark, data_dir, "warehouse_users"),
+        "post_d": read_table(spark, data_dir, "warehouse_posts"),
+    }
+    return preview_load(spark, star_tables(_records(spark, data_dir)), stored)

@@ -119,6 +119,39 @@ def load_star_schema(
     return spark.createDataFrame(results, LOAD_RESULT_SCHEMA)
 
 
+def preview_load(
+    spark: SparkSession,
+    tables: Mapping[str, DataFrame],
+    stored: Mapping[str, DataFrame],
+) -> DataFrame:
+    """Rows each target would receive from an insert-only load, without writing.
+
+    ``stored`` maps warehouse names to their current contents; a target not in
+    it counts as absent, so all of its rows would be inserted. Returns
+    (table_name, rows_to_insert, rows_stored) in load order, computed in one
+    job.
+    """
+    parts = []
+    for spec in LOAD_ORDER:
+        rows = tables[spec.name]
+        current = stored.get(spec.target)
+        new = anti_join_new_rows(rows, current, spec.key) if current is not None else rows
+        flags = new.select(F.lit(1).alias("new"), F.lit(0).alias("old"))
+        if current is not None:
+            flags = flags.unionByName(current.select(F.lit(0).alias("new"), F.lit(1).alias("old")))
+        parts.append(
+            flags.agg(
+                F.lit(spec.target).alias("table_name"),
+                F.coalesce(F.sum("new"), F.lit(0)).cast("bigint").alias("rows_to_insert"),
+                F.coalesce(F.sum("old"), F.lit(0)).cast("bigint").alias("rows_stored"),
+            )
+        )
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def _materialize(spark: SparkSession, df: DataFrame) -> DataFrame:
     """Cut lineage to the source files by checkpointing to the shared folder."""
     shared_dir(spark)
