@@ -153,3 +153,14 @@ def test_jdbc_target_round_trip(spark, scratch):
     assert target.exists(spark)
     assert warehouse.load_incremental(spark, batch, target, ("user_id",)) == 0
     assert sorted((r.user_id or "", r.username) for r in target.read(spark).collect()) == [("", "ghost"), ("u1", "Åsa 😀")]
+
+
+def test_folder_with_only_staging_files_counts_as_absent(spark, scratch):
+    import os
+
+    os.makedirs(f"{scratch}/user_d/_temporary/0")
+    target = ParquetTarget("user_d", f"{scratch}/user_d")
+    assert not target.exists(spark)
+    batch = _users(spark, [("u1", "a", None, None, None, 1)])
+    assert warehouse.load_incremental(spark, batch, target, ("user_id",)) == 1
+    assert target.exists(spark)
