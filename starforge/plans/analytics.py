@@ -414,13 +414,14 @@ def posting_sessions(records: DataFrame, gap_minutes: int = 30) -> DataFrame:
 
     A per-author window would put a prolific author into one task. Instead,
     sessions are first found inside (author, time bucket) partitions, buckets
-    being at least one day and at least the gap long. Only the first local
-    session of a bucket can continue a session from an earlier bucket, so the
+    being an hour or the gap, whichever is longer. Only the first local
+    session of a bucket can continue a session from an earlier bucket (it is
+    compared with the last post of the previous non-empty bucket), so the
     cross-bucket chaining runs on one row per (author, bucket), a table
     bounded by the time span rather than the data volume.
     """
     gap = gap_minutes * 60 * 1_000_000
-    bucket_len = max(86_400 * 1_000_000, gap)
+    bucket_len = max(3_600 * 1_000_000, gap)
     m = post_metrics(records).where(F.col("post_timestamp").isNotNull())
     posts = m.select(
         "user_id",

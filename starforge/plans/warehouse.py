@@ -12,7 +12,7 @@ import time
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -223,12 +223,19 @@ def upsert_user_dim(spark: SparkSession, records: DataFrame, target: ParquetTarg
 def scd2_user_history(records: DataFrame) -> DataFrame:
     """Dated versions of each user's attributes as they changed across records.
 
-    A version is a maximal run of consecutive records (by landed_at, then
-    source_file, email, username, name, gender, age text) with equal
-    attributes. Returns valid_from, valid_to (next version's start) and
-    is_current.
+    Records are ordered per user by landed_at, then source_file, email,
+    username, name, gender and age text (nulls first). A version is a maximal
+    run of consecutive records with equal attributes (nulls equal, age
+    parsed). Returns valid_from (the run's first landed_at), valid_to (the
+    next version's valid_from) and is_current.
+
+    A user may own a large share of all records, so no window runs over all
+    of one user's records: runs are found inside (user, landing day)
+    partitions, and only each day's first and last record are compared
+    across days, on one row per (user, day).
     """
     attrs = ["username", "name", "gender", "email", "age"]
+    order = ["landed_at", "source_file", "email", "username", "name", "gender", "age_text"]
     rows = records.where(F.col("user_id").isNotNull()).select(
         "user_id",
         "username",
@@ -239,29 +246,60 @@ def scd2_user_history(records: DataFrame) -> DataFrame:
         parse_age("age").alias("age"),
         "landed_at",
         "source_file",
+        F.to_date("landed_at").alias("day"),
+    )
+
+    def same(left, right) -> Column:
+        out = None
+        for a in attrs:
+            cond = left[a].eqNullSafe(right[a])
+            out = cond if out is None else out & cond
+        return out
+
+    w_day = Window.partitionBy("user_id", "day").orderBy(*[F.col(c).asc_nulls_first() for c in order])
+    prev = F.struct(*[F.lag(a).over(w_day).alias(a) for a in attrs])
+    local = rows.withColumn("first_in_day", F.row_number().over(w_day) == 1).withColumn(
+        "differs_from_prev", ~same(F.struct(*attrs), prev)
+    )
+
+    # One row per (user, day): its first and last record's attributes.
+    key = F.struct(*[F.col(c) for c in order], *[F.col(a).alias(f"v_{a}") for a in attrs])
+    days = rows.groupBy("user_id", "day").agg(F.min(key).alias("first"), F.max(key).alias("last"))
+    w_days = Window.partitionBy("user_id").orderBy("day")
+    first_attrs = F.struct(*[F.col(f"first.v_{a}").alias(a) for a in attrs])
+    prev_last = F.lag(F.struct(*[F.col(f"last.v_{a}").alias(a) for a in attrs])).over(w_days)
+    day_starts = days.select(
+        "user_id",
+        "day",
+        (prev_last.isNull() | ~same(first_attrs, prev_last)).alias("day_starts_version"),
     )
-    order = [
-        F.col(c).asc_nulls_first()
-        for c in ["landed_at", "source_file", "email", "username", "name", "gender", "age_text"]
-    ]
-    w = Window.partitionBy("user_id").orderBy(*order)
-    same = None
-    for a in attrs:
-        cond = F.col(a).eqNullSafe(F.lag(a).over(w))
-        same = cond if same is None else same & cond
-    flagged = rows.withColumn(
-        "new_version", F.when(F.row_number().over(w) == 1, F.lit(True)).otherwise(~same)
+
+    starts = (
+        local.join(day_starts, ["user_id", "day"])
+        .where(
+            (F.col("first_in_day") & F.col("day_starts_version"))
+            | (~F.col("first_in_day") & F.col("differs_from_prev"))
+        )
+        .select("user_id", *attrs, "landed_at", "day", *[c for c in order if c not in attrs + ["landed_at"]])
+    )
+    w_starts = Window.partitionBy("user_id", "day").orderBy(
+        *[F.col(c).asc_nulls_first() for c in order]
+    )
+    with_next = starts.withColumn("next_same_day", F.lead("landed_at").over(w_starts))
+    first_start = with_next.groupBy("user_id", "day").agg(F.min("landed_at").alias("first_start"))
+    next_day = first_start.select(
+        "user_id",
+        "day",
+        F.lead("first_start").over(Window.partitionBy("user_id").orderBy("day")).alias("next_day_start"),
     )
-    starts = flagged.where("new_version")
-    wv = Window.partitionBy("user_id").orderBy(*order)
-    nxt = F.lead("landed_at").over(wv)
-    is_last = F.lead(F.lit(1)).over(wv).isNull()
-    return starts.select(
+    out = with_next.join(next_day, ["user_id", "day"])
+    valid_to = F.coalesce(F.col("next_same_day"), F.col("next_day_start"))
+    return out.select(
         "user_id",
         *attrs,
         F.col("landed_at").alias("valid_from"),
-        F.when(~is_last, nxt).alias("valid_to"),
-        is_last.alias("is_current"),
+        valid_to.alias("valid_to"),
+        valid_to.isNull().alias("is_current"),
     )
 
 
