@@ -135,3 +135,19 @@ def split_fields(c: Column | str, n: int = 3, sep: str = ",") -> list[Column]:
     """
     parts = F.split(_col(c), sep, -1)
     return [F.get(parts, i).alias(f"field_{i}") for i in range(n)]
+
+
+def json_list_text(c: Column | str) -> Column:
+    """A string list as JSON array text in the warehouse's form: ``["a", "b"]``.
+
+    Items are JSON-escaped (non-ASCII kept as is), null items become ``null``,
+    items are separated by a comma and a space, and a null list stays null.
+    """
+    items = F.transform(_col(c), _json_item)
+    return F.when(_col(c).isNotNull(), F.concat(F.lit("["), F.array_join(items, ", "), F.lit("]")))
+
+
+def _json_item(t: Column) -> Column:
+    """One item as JSON: the text of a one-item JSON array without its brackets."""
+    whole = F.to_json(F.array(t))
+    return whole.substr(F.lit(2), F.length(whole) - 2)

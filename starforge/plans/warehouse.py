@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starforge.functions import parse_age
+from starforge.functions.scalars import json_list_text
 from starforge.operators import anti_join_new_rows
 from starforge.plans.star import engagement_fact, post_elements
 from starforge.schema import LOAD_ORDER
@@ -38,14 +39,15 @@ def parquet_warehouse(root: str) -> dict[str, Target]:
 
 def for_storage(df: DataFrame) -> DataFrame:
     """List columns become JSON array text, the warehouse's storage form."""
-    return df.select(
-        *[
-            F.to_json(F.col(f.name)).alias(f.name)
-            if isinstance(f.dataType, (T.ArrayType, T.MapType))
-            else F.col(f.name)
-            for f in df.schema.fields
-        ]
-    )
+    return df.select(*[_stored(f) for f in df.schema.fields])
+
+
+def _stored(f: T.StructField) -> Column:
+    if isinstance(f.dataType, T.ArrayType) and isinstance(f.dataType.elementType, T.StringType):
+        return json_list_text(f.name).alias(f.name)
+    if isinstance(f.dataType, (T.ArrayType, T.MapType, T.StructType)):
+        return F.to_json(F.col(f.name)).alias(f.name)
+    return F.col(f.name)
 
 
 def load_incremental(

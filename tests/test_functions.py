@@ -124,3 +124,14 @@ def test_calendar_parts(spark):
     row = df.select(*calendar_parts("t")).first()
     assert (row.weekday, row.month_name, row.quarter, row.hour, row.minute) == (1, "January", 1, 9, 30)
     assert row.date == dt.date(2024, 1, 7) and (row.year, row.month, row.day) == (2024, 1, 7)
+
+
+def test_json_list_text_matches_python_json(spark):
+    import json
+
+    from starforge.functions.scalars import json_list_text
+
+    values = [["sun", "sea"], [], None, ["a,b", 'q"uote', "tñubebe", None, "back\\slash", "😀"]]
+    df = spark.createDataFrame([(v,) for v in values], "t array<string>")
+    got = [r[0] for r in df.select(json_list_text("t")).collect()]
+    assert got == [None if v is None else json.dumps(v, ensure_ascii=False) for v in values]

@@ -98,7 +98,7 @@ def test_parquet_and_jdbc_sources(spark, scratch):
     props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
     write_jdbc(df, url, "t", props)
     back = scan_jdbc(spark, url, "t", props).first()
-    assert back[0] == "u1" and back[1] == '["x","y"]'
+    assert back[0] == "u1" and back[1] == '["x", "y"]'
 
 
 def test_no_python_evaluation_in_plans(spark, data_root):
