@@ -237,7 +237,8 @@ def load_landing_batches(
         inserted = rows.join(first, cond, "left_semi")
         target = targets[spec.target]
         if target.exists(spark):
-            inserted = anti_join_new_rows(inserted, target.read(spark), spec.key)
+            key_schema = T.StructType([rows.schema[k] for k in spec.key])
+            inserted = anti_join_new_rows(inserted, target.read_keys(spark, key_schema), spec.key)
         # Materialized before the append: afterwards the target holds these keys.
         inserted = inserted.checkpoint(eager=True)
         target.append(inserted.drop("landing_date").repartition(*[F.col(k) for k in spec.key]))

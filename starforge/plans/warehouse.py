@@ -62,20 +62,26 @@ def load_incremental(
     """Append the rows of ``df`` whose key the target does not hold yet.
 
     Everything is appended when the target is absent (it is created). Keys
-    match exactly and null-safely. Rows are not deduplicated within the batch
-    and stored rows are never changed. Rows are hash-partitioned by key before
-    writing, so rows sharing a key are written and committed by one task.
+    match exactly and null-safely; only the target's key columns are read.
+    Rows are not deduplicated within the batch and stored rows are never
+    changed. For targets that commit each partition separately (JDBC), rows
+    are hash-partitioned by key first, so rows sharing a key are written and
+    committed by one task.
     Up to ``attempts`` tries, ``wait_seconds`` apart; each try recomputes the
     missing rows, and the last failure is raised. Returns rows inserted.
     """
     rows = for_storage(df)
+    key_schema = T.StructType([rows.schema[k] for k in keys])
     for attempt in range(1, attempts + 1):
         try:
-            new = anti_join_new_rows(rows, target.read(spark), keys) if target.exists(spark) else rows
+            if target.exists(spark):
+                new = anti_join_new_rows(rows, target.read_keys(spark, key_schema), keys)
+            else:
+                new = rows
+            if target.commits_per_partition:
+                new = new.repartition(*[F.col(k) for k in keys])
             counter = Observation(f"inserted_{target.name}_{attempt}_{time.time_ns()}")
-            new = new.repartition(*[F.col(k) for k in keys]).observe(
-                counter, F.count(F.lit(1)).alias("rows")
-            )
+            new = new.observe(counter, F.count(F.lit(1)).alias("rows"))
             target.append(new)
             return int(counter.get.get("rows", 0))
         except Exception:
