@@ -99,7 +99,7 @@ def load_star_schema(
     attempts: int = 3,
     wait_seconds: float = 3.0,
     sleep: Callable[[float], None] = time.sleep,
-    concurrent_dimensions: bool = False,
+    concurrent_dimensions: bool = True,
 ) -> DataFrame:
     """Insert-only load of the five star tables, dimensions before the fact.
 
