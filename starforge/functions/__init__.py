@@ -8,6 +8,7 @@ from starforge.functions.scalars import (
     parse_age,
     parse_iso_time,
     split_fields,
+    surrogate_key,
     trim_space,
 )
 from starforge.functions.repair import repair_comment_lists, repair_reaction_maps
@@ -22,5 +23,6 @@ __all__ = [
     "repair_comment_lists",
     "repair_reaction_maps",
     "split_fields",
+    "surrogate_key",
     "trim_space",
 ]

@@ -83,8 +83,7 @@ def comment_key(user_id: Column | str, post_id: Column | str, ts: Column | str)
     word 'null' when the time is null) are joined with '||'. The comment text
     is not part of the key.
     """
-    time_text = F.coalesce(utc_time_text(ts), F.lit("null"))
-    return F.sha2(F.concat_ws("||", _col(user_id), _col(post_id), time_text), 256)
+    return surrogate_key(user_id, post_id, times=(ts,))
 
 
 def calendar_parts(ts: Column | str) -> list[Column]:
@@ -151,3 +150,15 @@ def _json_item(t: Column) -> Column:
     """One item as JSON: the text of a one-item JSON array without its brackets."""
     whole = F.to_json(F.array(t))
     return whole.substr(F.lit(2), F.length(whole) - 2)
+
+
+def surrogate_key(*parts: Column | str, times: tuple[Column | str, ...] = ()) -> Column:
+    """SHA-256 hex of text parts joined by '||'.
+
+    Null text parts are skipped. Each of ``times`` is appended as its UTC
+    text (see ``utc_time_text``), or the word 'null' when it is null. The
+    comment key is ``surrogate_key(user_id, post_id, times=(comment_timestamp,))``.
+    """
+    pieces = [_col(p) for p in parts]
+    pieces += [F.coalesce(utc_time_text(t), F.lit("null")) for t in times]
+    return F.sha2(F.concat_ws("||", *pieces), 256)

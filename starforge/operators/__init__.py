@@ -8,12 +8,14 @@ from starforge.operators.quality import (
 )
 from starforge.operators.relational import (
     anti_join_new_rows,
+    cast_columns,
     distinct_rows,
     drop_all_null_rows,
     drop_null_keys,
     fill_null_measures,
     group_count,
     null_safe_condition,
+    parse_timestamps,
     pivot_sum,
     project_rename,
     union_distinct,
@@ -24,6 +26,7 @@ from starforge.operators.relational import (
 
 __all__ = [
     "anti_join_new_rows",
+    "cast_columns",
     "check_duplicates",
     "check_non_negative",
     "check_not_null",
@@ -33,6 +36,7 @@ __all__ = [
     "fill_null_measures",
     "group_count",
     "null_safe_condition",
+    "parse_timestamps",
     "pivot_sum",
     "project_rename",
     "union_distinct",

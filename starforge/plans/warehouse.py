@@ -11,6 +11,7 @@ import logging
 import time
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
@@ -26,6 +27,8 @@ from starforge.sources.targets import ParquetTarget, Target
 
 log = logging.getLogger(__name__)
 
+T_ = TypeVar("T_")
+
 LOAD_RESULT_SCHEMA = T.StructType(
     [T.StructField("table_name", T.StringType()), T.StructField("rows_inserted", T.LongType())]
 )
@@ -72,24 +75,42 @@ def load_incremental(
     """
     rows = for_storage(df)
     key_schema = T.StructType([rows.schema[k] for k in keys])
-    for attempt in range(1, attempts + 1):
+
+    def attempt() -> int:
+        if target.exists(spark):
+            new = anti_join_new_rows(rows, target.read_keys(spark, key_schema), keys)
+        else:
+            new = rows
+        if target.commits_per_partition:
+            new = new.repartition(*[F.col(k) for k in keys])
+        counter = Observation(f"inserted_{target.name}_{time.time_ns()}")
+        target.append(new.observe(counter, F.count(F.lit(1)).alias("rows")))
+        return int(counter.get.get("rows", 0))
+
+    return with_retry(attempt, f"load of {target.name}", attempts, wait_seconds, sleep)
+
+
+def with_retry(
+    action: Callable[[], T_],
+    label: str,
+    attempts: int = 3,
+    wait_seconds: float = 3.0,
+    sleep: Callable[[float], None] = time.sleep,
+) -> T_:
+    """Run ``action`` up to ``attempts`` times, ``wait_seconds`` apart.
+
+    The last failure is raised, never reported as success. ``action`` must
+    recompute its work on each call (loads recompute their missing rows).
+    """
+    for n in range(1, attempts + 1):
         try:
-            if target.exists(spark):
-                new = anti_join_new_rows(rows, target.read_keys(spark, key_schema), keys)
-            else:
-                new = rows
-            if target.commits_per_partition:
-                new = new.repartition(*[F.col(k) for k in keys])
-            counter = Observation(f"inserted_{target.name}_{attempt}_{time.time_ns()}")
-            new = new.observe(counter, F.count(F.lit(1)).alias("rows"))
-            target.append(new)
-            return int(counter.get.get("rows", 0))
+            return action()
         except Exception:
-            if attempt == attempts:
+            if n == attempts:
                 raise
-            log.warning("load of %s failed (attempt %d of %d)", target.name, attempt, attempts)
+            log.warning("%s failed (attempt %d of %d)", label, n, attempts)
             sleep(wait_seconds)
-    raise AssertionError("unreachable")
+    raise ValueError("attempts must be at least 1")
 
 
 def load_star_schema(

@@ -112,3 +112,44 @@ def test_fact_has_one_exchange(spark, data_root):
     df = jobs.engagement_fact_job(spark, f"{data_root}/sf0.001")
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1
+
+
+def test_cast_and_parse_columns(spark):
+    from starforge.operators import cast_columns, parse_timestamps
+
+    df = spark.createDataFrame([("27", "2024-01-07T09:30:00Z"), ("n/a", "junk")], "age string, ts string")
+    rows = parse_timestamps(cast_columns(df, {"age": "int"}), ["ts"]).collect()
+    assert rows[0].age == 27 and rows[0].ts == dt.datetime(2024, 1, 7, 9, 30)
+    assert rows[1].age is None and rows[1].ts is None
+
+
+def test_surrogate_key_matches_comment_key(spark):
+    from starforge.functions import comment_key, surrogate_key
+
+    df = spark.createDataFrame([("u", "p", dt.datetime(2024, 1, 7)), (None, "p", None)], "u string, p string, t timestamp")
+    a = [r[0] for r in df.select(surrogate_key("u", "p", times=("t",))).collect()]
+    b = [r[0] for r in df.select(comment_key("u", "p", "t")).collect()]
+    assert a == b
+
+
+def test_with_retry_raises_after_last_attempt():
+    import pytest
+
+    from starforge.plans.warehouse import with_retry
+
+    calls, waits = [], []
+
+    def flaky():
+        calls.append(1)
+        if len(calls) < 3:
+            raise OSError("temporary")
+        return "done"
+
+    assert with_retry(flaky, "job", sleep=waits.append) == "done"
+    assert waits == [3.0, 3.0]
+
+    def broken():
+        raise OSError("permanent")
+
+    with pytest.raises(OSError):
+        with_retry(broken, "job", attempts=3, sleep=lambda s: None)
