@@ -155,12 +155,18 @@ def unparseable_values_report(records: DataFrame) -> DataFrame:
     return sums.select(F.inline(rows))
 
 
-def _violations(child: DataFrame, ref: str, parent: DataFrame, key: str, name: str) -> DataFrame:
-    refs = child.where(F.col(ref).isNotNull()).select(F.col(ref).alias("__ref"))
+def _checks_against(parent: DataFrame, key: str, children: list[tuple[str, DataFrame, str]]) -> DataFrame:
+    """Reference checks that share one parent: children are tagged and unioned,
+    so one join with the parent's distinct keys serves them all."""
+    refs = None
+    for name, child, ref in children:
+        tagged = child.where(F.col(ref).isNotNull()).select(
+            F.lit(name).alias("check_name"), F.col(ref).alias("__ref")
+        )
+        refs = tagged if refs is None else refs.unionByName(tagged)
     keys = parent.where(F.col(key).isNotNull()).select(F.col(key).alias("__key")).distinct()
     found = refs.join(keys, F.col("__ref") == F.col("__key"), "left")
-    return found.agg(
-        F.lit(name).alias("check_name"),
+    return found.groupBy("check_name").agg(
         F.count_if(F.col("__key").isNull()).alias("violations"),
         F.count(F.lit(1)).alias("checked"),
     )
@@ -169,17 +175,39 @@ def _violations(child: DataFrame, ref: str, parent: DataFrame, key: str, name: s
 def referential_integrity_report(
     user: DataFrame, post: DataFrame, comment: DataFrame, fact: DataFrame, calendar: DataFrame
 ) -> DataFrame:
-    """Per reference: child rows checked and those finding no parent row."""
-    checks = [
-        _violations(fact, "user_id", user, "user_id", "fact_user"),
-        _violations(fact, "post_id", post, "post_id", "fact_post"),
-        _violations(comment, "post_id", post, "post_id", "comment_post"),
-        _violations(comment, "user_id", user, "user_id", "comment_user"),
-        _violations(fact, "post_timestamp", calendar, "datetime", "fact_post_time"),
-        _violations(fact, "user_created_date", calendar, "datetime", "fact_signup_time"),
-        _violations(comment, "comment_timestamp", calendar, "datetime", "comment_time"),
+    """Per reference: child rows checked and those finding no parent row.
+
+    Checks against the same parent table run as one join, three in all.
+    Every check has a row, with zeros when its child has no references.
+    """
+    names = [
+        "fact_user", "fact_post", "comment_post", "comment_user",
+        "fact_post_time", "fact_signup_time", "comment_time",
     ]
-    return reduce(DataFrame.unionByName, checks)
+    found = (
+        _checks_against(user, "user_id", [("fact_user", fact, "user_id"), ("comment_user", comment, "user_id")])
+        .unionByName(
+            _checks_against(post, "post_id", [("fact_post", fact, "post_id"), ("comment_post", comment, "post_id")])
+        )
+        .unionByName(
+            _checks_against(
+                calendar,
+                "datetime",
+                [
+                    ("fact_post_time", fact, "post_timestamp"),
+                    ("fact_signup_time", fact, "user_created_date"),
+                    ("comment_time", comment, "comment_timestamp"),
+                ],
+            )
+        )
+    )
+    spark = user.sparkSession
+    all_checks = spark.createDataFrame([(n,) for n in names], "check_name string")
+    return all_checks.join(found, "check_name", "left").select(
+        "check_name",
+        F.coalesce("violations", F.lit(0)).cast("bigint").alias("violations"),
+        F.coalesce("checked", F.lit(0)).cast("bigint").alias("checked"),
+    )
 
 
 def orphan_commenters(records: DataFrame) -> DataFrame:

@@ -796,6 +796,32 @@ LOAD_PREVIEW = _with(
 FROM inserted i JOIN before b USING (table_name)"""
 )
 
+REFERENTIAL_INTEGRITY_REPORT = _with(
+    """
+, post_dim AS (
+  SELECT p.post_id AS post_id FROM pe
+  WHERE NOT (p.post_id IS NULL AND p.post_text IS NULL AND p.location IS NULL AND p.tags IS NULL)
+), cal AS (
+  SELECT DISTINCT t FROM (SELECT post_timestamp AS t FROM fact UNION ALL
+    SELECT user_created_date FROM fact UNION ALL SELECT comment_timestamp FROM comment_dim)
+  WHERE t IS NOT NULL
+), refs AS (
+  SELECT 'fact_user' AS check_name, user_id AS v, user_id IN (SELECT user_id FROM user_dim WHERE user_id IS NOT NULL) AS ok FROM fact WHERE user_id IS NOT NULL
+  UNION ALL SELECT 'comment_user', user_id, user_id IN (SELECT user_id FROM user_dim WHERE user_id IS NOT NULL) FROM comment_dim WHERE user_id IS NOT NULL
+  UNION ALL SELECT 'fact_post', post_id, post_id IN (SELECT post_id FROM post_dim WHERE post_id IS NOT NULL) FROM fact WHERE post_id IS NOT NULL
+  UNION ALL SELECT 'comment_post', post_id, post_id IN (SELECT post_id FROM post_dim WHERE post_id IS NOT NULL) FROM comment_dim WHERE post_id IS NOT NULL
+  UNION ALL SELECT 'fact_post_time', NULL, post_timestamp IN (SELECT t FROM cal) FROM fact WHERE post_timestamp IS NOT NULL
+  UNION ALL SELECT 'fact_signup_time', NULL, user_created_date IN (SELECT t FROM cal) FROM fact WHERE user_created_date IS NOT NULL
+  UNION ALL SELECT 'comment_time', NULL, comment_timestamp IN (SELECT t FROM cal) FROM comment_dim WHERE comment_timestamp IS NOT NULL
+)
+SELECT c.check_name, CAST(count(r.ok) FILTER (WHERE NOT r.ok) AS BIGINT) AS violations,
+  CAST(count(r.ok) AS BIGINT) AS checked
+FROM (VALUES ('fact_user'), ('fact_post'), ('comment_post'), ('comment_user'), ('fact_post_time'),
+  ('fact_signup_time'), ('comment_time')) c(check_name)
+LEFT JOIN refs r USING (check_name) GROUP BY 1
+"""
+)
+
 # Query name -> SQL, for the queries stated here.
 BY_QUERY = {
     "user_dim": USER_DIM,
@@ -854,5 +880,6 @@ BY_QUERY = {
     "stream_records_to_engagement": STREAM_RECORDS_TO_ENGAGEMENT,
     "stream_hourly_comment_counts": STREAM_HOURLY_COMMENT_COUNTS,
     "tag_trends": TAG_TRENDS,
+    "referential_integrity_report": REFERENTIAL_INTEGRITY_REPORT,
     "load_preview": LOAD_PREVIEW,
 }
