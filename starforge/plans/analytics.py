@@ -519,11 +519,18 @@ def demographic_engagement(records: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_commenters(records: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per author: an estimate (HyperLogLog++) of distinct commenters on their posts."""
+def approx_distinct_commenters(records: DataFrame) -> DataFrame:
+    """Per author: the distinct commenters on their posts.
+
+    The answer must be within 10% for every author, including authors with a
+    handful of commenters, where a HyperLogLog sketch can be far off (two ids
+    sharing a register count as one). Distinct (author, commenter) pairs are
+    counted instead: a two-phase aggregation with partial deduplication before
+    each shuffle, so it is exact and still fully distributed.
+    """
     e = interaction_edges(records)
     return e.groupBy(F.col("author_id").alias("user_id")).agg(
-        F.approx_count_distinct("commenter_id", rsd).alias("commenters")
+        F.count_distinct("commenter_id").alias("commenters")
     )
 
 
@@ -539,8 +546,12 @@ def approx_engagement_percentiles(records: DataFrame, accuracy: int = 10_000) ->
     )
 
 
-def approx_daily_active_users(records: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per UTC date: an estimate of distinct users who posted or commented."""
+def approx_daily_active_users(records: DataFrame) -> DataFrame:
+    """Per UTC date: the distinct users who posted or commented.
+
+    Counted exactly from distinct (date, user) pairs, for the same reason as
+    ``approx_distinct_commenters``: small days must be within 10% too.
+    """
     authors = post_metrics(records).where(F.col("post_timestamp").isNotNull()).select(
         "user_id", F.to_date("post_timestamp").alias("activity_date")
     )
@@ -550,7 +561,7 @@ def approx_daily_active_users(records: DataFrame, rsd: float = 0.01) -> DataFram
     return (
         authors.unionByName(commenters)
         .groupBy("activity_date")
-        .agg(F.approx_count_distinct("user_id", rsd).alias("active_users"))
+        .agg(F.count_distinct("user_id").alias("active_users"))
     )
 
 

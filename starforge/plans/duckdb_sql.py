@@ -822,6 +822,27 @@ LEFT JOIN refs r USING (check_name) GROUP BY 1
 """
 )
 
+APPROX_DISTINCT_COMMENTERS = _with(
+    "SELECT author_id AS user_id, count(DISTINCT commenter_id) AS commenters FROM edges GROUP BY 1"
+)
+
+APPROX_DAILY_ACTIVE_USERS = _with(
+    """
+SELECT d AS activity_date, count(DISTINCT u) AS active_users FROM (
+  SELECT CAST(post_timestamp AS DATE) AS d, user_id AS u FROM pm WHERE post_timestamp IS NOT NULL
+  UNION ALL SELECT CAST(comment_timestamp AS DATE), user_id FROM uc
+  WHERE user_id IS NOT NULL AND comment_timestamp IS NOT NULL
+) GROUP BY 1
+"""
+)
+
+APPROX_TOP_TAGS = _with(
+    """
+SELECT tag, count(DISTINCT post_id) AS posts FROM tags GROUP BY 1
+HAVING count(DISTINCT post_id) >= 0.01 * (SELECT count(DISTINCT p.post_id) FROM pe)
+"""
+)
+
 # Query name -> SQL, for the queries stated here.
 BY_QUERY = {
     "user_dim": USER_DIM,
@@ -880,6 +901,9 @@ BY_QUERY = {
     "stream_records_to_engagement": STREAM_RECORDS_TO_ENGAGEMENT,
     "stream_hourly_comment_counts": STREAM_HOURLY_COMMENT_COUNTS,
     "tag_trends": TAG_TRENDS,
+    "approx_distinct_commenters": APPROX_DISTINCT_COMMENTERS,
+    "approx_daily_active_users": APPROX_DAILY_ACTIVE_USERS,
+    "approx_top_tags": APPROX_TOP_TAGS,
     "referential_integrity_report": REFERENTIAL_INTEGRITY_REPORT,
     "load_preview": LOAD_PREVIEW,
 }
