@@ -275,13 +275,24 @@ def profile_user_columns(records: DataFrame, columns=PROFILED_COLUMNS) -> DataFr
     )
     per_value = stacked.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
     blank = F.col("value").isNotNull() & (trim_space("value") == "")
-    return per_value.groupBy("column_name").agg(
+    profiled = per_value.groupBy("column_name").agg(
         F.sum("n").cast("bigint").alias("total_rows"),
         F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("nulls"),
         F.coalesce(F.sum(F.when(blank, F.col("n"))), F.lit(0)).cast("bigint").alias("blanks"),
         F.count("value").cast("bigint").alias("distinct_values"),
         F.max(F.char_length("value")).cast("int").alias("max_chars"),
     )
+    # Every column gets a row, with zero counts when the table is empty.
+    names = records.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
+    zero = F.lit(0).cast("bigint")
+    return names.join(profiled, "column_name", "left").select(
+        "column_name",
+        F.coalesce("total_rows", zero).alias("total_rows"),
+        F.coalesce("nulls", zero).alias("nulls"),
+        F.coalesce("blanks", zero).alias("blanks"),
+        F.coalesce("distinct_values", zero).alias("distinct_values"),
+        "max_chars",
+    )
 
 
 def stale_warehouse_users(stored: DataFrame, records: DataFrame) -> DataFrame:

@@ -153,3 +153,31 @@ def test_with_retry_raises_after_last_attempt():
 
     with pytest.raises(OSError):
         with_retry(broken, "job", attempts=3, sleep=lambda s: None)
+
+
+def test_pivot_of_discovered_reactions(spark):
+    from records import frame, post, record
+
+    from starforge.plans.warehouse import pivot_discovered_reactions
+
+    rows = [
+        record("u1", [post("p1", reactions={"like": 2, "care": 1})]),
+        record("u1", [post("p1", reactions={"like": 2, "care": 1})], source="f2.json"),
+        record("u2", [post("p2", reactions={"Like": 4, "like": None})]),
+        record("u3", [post(None, reactions={"wow": 9})]),
+    ]
+    out = pivot_discovered_reactions(frame(spark, rows))
+    assert sorted(out.columns) == sorted(["post_id", "Like", "care", "like"])
+    got = {r.post_id: r.asDict() for r in out.collect()}
+    assert got["p1"]["like"] == 2 and got["p1"]["care"] == 1 and got["p1"]["Like"] is None
+    assert got["p2"]["Like"] == 4 and got["p2"]["like"] is None
+
+
+def test_profile_of_empty_records_has_a_row_per_column(spark):
+    from records import frame
+
+    from starforge.plans.audit import PROFILED_COLUMNS, profile_user_columns
+
+    rows = profile_user_columns(frame(spark, [])).collect()
+    assert sorted(r.column_name for r in rows) == sorted(PROFILED_COLUMNS)
+    assert all(r.total_rows == 0 and r.max_chars is None for r in rows)
