@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,8 +41,9 @@ def build_star_schema(
 ) -> DataFrame:
     """Build, write and check the five star tables under ``out_dir``.
 
-    Each table replaces ``<out_dir>/<table_name>``. The calendar is built
-    last, from the written fact and comment tables. The quality report is
+    Each table replaces ``<out_dir>/<table_name>``; the four independent
+    tables are written as concurrent jobs, and the calendar is built last,
+    from the written fact and comment tables. The quality report is
     written to ``<out_dir>/quality_report`` and logged; findings never stop
     the job. Returns (table_name, row_count) for the five tables.
     """
@@ -53,8 +55,14 @@ def build_star_schema(
         "comment_dim": comment_dim,
         "engagement_fact": engagement_fact,
     }
-    for name, build in builders.items():
-        write_parquet(build(records), f"{out_dir}/{name}", partitions)
+    # The four tables are independent: write them as concurrent Spark jobs.
+    with ThreadPoolExecutor(max_workers=len(builders)) as pool:
+        writes = [
+            pool.submit(write_parquet, build(records), f"{out_dir}/{name}", partitions)
+            for name, build in builders.items()
+        ]
+        for w in writes:
+            w.result()
     written = {name: spark.read.parquet(f"{out_dir}/{name}") for name in builders}
     write_parquet(
         calendar_dim(written["engagement_fact"], written["comment_dim"]),
