@@ -234,8 +234,7 @@ def load_landing_batches(
         .where(F.col("landing_date").isNotNull())
         .distinct()
     )
-    counts = []
-    for spec in LOAD_ORDER:
+    def load(spec) -> DataFrame:
         rows = for_storage(tables[spec.name])
         first = rows.groupBy(*[F.col(k) for k in spec.key]).agg(
             F.min("landing_date").alias("__first")
@@ -249,15 +248,22 @@ def load_landing_batches(
             inserted = anti_join_new_rows(inserted, target.read_keys(spark, key_schema), spec.key)
         # Materialized before the append: afterwards the target holds these keys.
         inserted = inserted.checkpoint(eager=True)
-        target.append(inserted.drop("landing_date").repartition(*[F.col(k) for k in spec.key]))
+        out = inserted.drop("landing_date")
+        if target.commits_per_partition:
+            out = out.repartition(*[F.col(k) for k in spec.key])
+        target.append(out)
         per_date = inserted.groupBy("landing_date").agg(F.count(F.lit(1)).alias("n"))
-        counts.append(
-            dates.join(per_date, "landing_date", "left").select(
-                "landing_date",
-                F.lit(spec.target).alias("table_name"),
-                F.coalesce("n", F.lit(0)).cast("bigint").alias("rows_inserted"),
-            )
+        return dates.join(per_date, "landing_date", "left").select(
+            "landing_date",
+            F.lit(spec.target).alias("table_name"),
+            F.coalesce("n", F.lit(0)).cast("bigint").alias("rows_inserted"),
         )
+
+    # The dimension targets are independent: load them concurrently, then the fact.
+    dimensions = [spec for spec in LOAD_ORDER if spec.target != "engagement_fact"]
+    with ThreadPoolExecutor(max_workers=len(dimensions)) as pool:
+        counts = list(pool.map(load, dimensions))
+    counts += [load(spec) for spec in LOAD_ORDER if spec.target == "engagement_fact"]
     result = counts[0]
     for c in counts[1:]:
         result = result.unionByName(c)
