@@ -18,9 +18,6 @@ from starforge.functions import normalize_text, parse_iso_time
 from starforge.plans.star import comment_dim, post_elements
 from starforge.schema import REACTIONS
 
-MEASURES = ("no_post_shares", *(f"{r}_reaction_count" for r in REACTIONS), "comments_count", "tags_count")
-
-
 def _count(c: Column) -> Column:
     return F.when(c.isNull(), F.lit(0)).otherwise(F.size(c))
 

@@ -12,9 +12,6 @@ from pyspark.sql import functions as F
 from starforge.functions import calendar_parts, comment_key, parse_age, parse_iso_time
 from starforge.schema import REACTIONS
 
-POST_FIELDS = ("post_id", "post_text", "location", "tags")
-
-
 def flatten_posts(records: DataFrame) -> DataFrame:
     """One row per (record, post element); records without posts give one row.
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -53,15 +52,3 @@ def job_dir(spark: SparkSession, *parts: str, fresh: bool = False) -> str:
     if fresh:
         path = f"{path}-{uuid.uuid4().hex[:12]}"
     return path
-
-
-def local_path(uri: str) -> str | None:
-    """The local file-system path of a ``file:`` or plain URI, else None."""
-    if uri.startswith("file:"):
-        stripped = uri[len("file:") :]
-        while stripped.startswith("//"):
-            stripped = stripped[1:]
-        return stripped
-    if "://" in uri:
-        return None
-    return os.path.abspath(uri)

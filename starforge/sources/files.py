@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starforge.schema import USER_RECORD_SCHEMA
@@ -85,15 +84,3 @@ def write_json_lines(df: DataFrame, path: str) -> None:
         .option("timestampFormat", JSON_TIME_FORMAT)
         .json(path)
     )
-
-
-def tags_as_json(df: DataFrame, columns: tuple[str, ...] = ("post_tags",)) -> DataFrame:
-    """Store list columns as JSON array text, for sinks without array types."""
-    return df.select(
-        *[
-            F.to_json(F.col(c)).alias(c)
-            if c in columns and isinstance(df.schema[c].dataType, T.ArrayType)
-            else F.col(c)
-            for c in df.columns
-        ]
-    )
