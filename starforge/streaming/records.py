@@ -33,14 +33,16 @@ from starforge.sources.targets import Target
 
 
 def read_landed_stream(
-    spark: SparkSession, landing_uri: str, files_per_trigger: int = 1, fmt: str = "json"
+    spark: SparkSession, landing_uri: str, files_per_trigger: int | None = None, fmt: str = "json"
 ) -> DataFrame:
-    """Landed record files as a stream, oldest file first, with the declared schema."""
-    reader = (
-        spark.readStream.schema(USER_RECORD_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .option("latestFirst", "false")
-    )
+    """Landed record files as a stream, oldest file first, with the declared schema.
+
+    ``files_per_trigger`` caps the files per micro-batch (None: all files
+    present when the trigger starts).
+    """
+    reader = spark.readStream.schema(USER_RECORD_SCHEMA).option("latestFirst", "false")
+    if files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     if fmt == "json":
         reader = reader.option("timestampFormat", JSON_TIME_FORMAT)
     return reader.format(fmt).load(landing_uri)
