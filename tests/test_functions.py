@@ -135,3 +135,17 @@ def test_json_list_text_matches_python_json(spark):
     df = spark.createDataFrame([(v,) for v in values], "t array<string>")
     got = [r[0] for r in df.select(json_list_text("t")).collect()]
     assert got == [None if v is None else json.dumps(v, ensure_ascii=False) for v in values]
+
+
+def test_long_comment_lists_are_repaired_whole(spark):
+    # Made-up comment list for the test, long like a viral post's.
+    n = 3000
+    items = [f"{{comment=c{i}, ok, user_id=u{i}, timestamp=2024-01-07T10:00:{i % 60:02d}}}" for i in range(n)]
+    text = "[" + ", ".join(items) + "]"
+    df = spark.createDataFrame([(text,)], "v string")
+    rows = df.select(F.inline(repair_comment_lists("v"))).collect()
+    assert len(rows) == n
+    last = rows[-1]
+    assert (last.position, last.comment_text, last.user_id, last.time_text) == (
+        n, f"c{n - 1}, ok", f"u{n - 1}", f"2024-01-07T10:00:{(n - 1) % 60:02d}"
+    )
