@@ -149,7 +149,7 @@ def batch_star_tables(batch: DataFrame) -> dict[str, DataFrame]:
         "post_dim": post_dim(batch),
         "comment_dim": comments,
         "engagement_fact": fact,
-        "calendar_dim": calendar_dim(fact, comments),
+        "calendar_dim": calendar_dim(engagement_fact(batch, dedupe=False), comments),
     }
 
 

@@ -36,7 +36,7 @@ def star_tables(records: DataFrame) -> dict[str, DataFrame]:
         "post_dim": star.post_dim(records),
         "comment_dim": comments,
         "engagement_fact": fact,
-        "calendar_dim": star.calendar_dim(fact, comments),
+        "calendar_dim": star.calendar_dim(star.engagement_fact(records, dedupe=False), comments),
     }
 
 
@@ -82,7 +82,8 @@ def engagement_fact_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def calendar_dim_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The calendar dimension."""
     records = _records(spark, data_dir)
-    return star.calendar_dim(star.engagement_fact(records), star.comment_dim(records))
+    fact_rows = star.engagement_fact(records, dedupe=False)
+    return star.calendar_dim(fact_rows, star.comment_dim(records))
 
 
 def quality_report_job(spark: SparkSession, data_dir: str) -> DataFrame:

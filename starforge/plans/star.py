@@ -140,13 +140,16 @@ def _count(c):
     return F.when(c.isNull(), F.lit(0)).otherwise(F.size(c))
 
 
-def engagement_fact(records: DataFrame, batch: str | None = None) -> DataFrame:
+def engagement_fact(
+    records: DataFrame, batch: str | None = None, dedupe: bool = True
+) -> DataFrame:
     """Per post copy: shares, six reaction counts, comment and tag counts.
 
     Post elements need a post id and an author id. Null measures become 0,
     other reaction names are ignored, negative values stay. Identical rows
     collapse; copies that differ in any column stay separate and are never
-    summed.
+    summed. ``dedupe=False`` skips the deduplication (one shuffle) for callers
+    that only need the set of values, such as the calendar.
     """
     fields = ("post_id", "timestamp", "shares", "tags", "reactions", "comments")
     posts = post_elements(records, *_batch(batch), "user_id", "date_created", fields=fields).where(
@@ -169,7 +172,7 @@ def engagement_fact(records: DataFrame, batch: str | None = None) -> DataFrame:
         _count(F.col("post.comments")).cast("bigint").alias("comments_count"),
         _count(F.col("post.tags")).cast("int").alias("tags_count"),
     )
-    return fact.distinct()
+    return fact.distinct() if dedupe else fact
 
 
 def calendar_dim(fact: DataFrame, comments: DataFrame) -> DataFrame:
