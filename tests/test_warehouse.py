@@ -164,3 +164,29 @@ def test_folder_with_only_staging_files_counts_as_absent(spark, scratch):
     batch = _users(spark, [("u1", "a", None, None, None, 1)])
     assert warehouse.load_incremental(spark, batch, target, ("user_id",)) == 1
     assert target.exists(spark)
+
+
+def test_month_partitions_prune_and_hold_their_rows(spark, scratch):
+    from collections import Counter
+
+    from pyspark.sql import functions as F
+
+    t0 = dt.datetime(2024, 1, 31, 23, 0)
+    rows = [
+        record("u1", [post("p1", ts="2024-01-31T23:00:00"), post("p2", ts="2024-02-01T00:30:00+02:00")]),
+        record("u2", [post("p3", ts="junk"), post("p4", ts="2024-02-10")], landed=t0),
+    ]
+    records = frame(spark, rows)
+    written = warehouse.write_fact_partitioned_by_month(spark, records, f"{scratch}/fact")
+    assert written.count() == 4
+    jan = spark.read.parquet(f"{scratch}/fact").where(F.col("post_month") == dt.date(2024, 1, 1))
+    plan = jan._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters" in plan and "post_month" in plan
+    # p2 is 2024-01-31T22:30 UTC, so January holds p1 and p2
+    assert sorted(r.post_id for r in jan.collect()) == ["p1", "p2"]
+    nulls = spark.read.parquet(f"{scratch}/fact").where(F.col("post_month").isNull())
+    assert [r.post_id for r in nulls.collect()] == ["p3"]
+    fact = star_tables(records)["engagement_fact"]
+    assert Counter(tuple(r) for r in written.drop("post_month").select(*fact.columns).collect()) == Counter(
+        tuple(r) for r in fact.collect()
+    )
