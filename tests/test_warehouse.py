@@ -190,3 +190,17 @@ def test_month_partitions_prune_and_hold_their_rows(spark, scratch):
     assert Counter(tuple(r) for r in written.drop("post_month").select(*fact.columns).collect()) == Counter(
         tuple(r) for r in fact.collect()
     )
+
+
+def test_latest_version_ties_and_nulls(spark):
+    t = dt.datetime(2024, 3, 1)
+    rows = [
+        record("u1", email="z@x", source="a.json", landed=t),
+        record("u1", email="a@x", source="b.json", landed=t),
+        record("u2", email=None, source="a.json", landed=t),
+        record("u2", email="m@x", source="a.json", landed=t),
+        record("u3", email="old@x", landed=t),
+        record("u3", email="new@x", landed=t + dt.timedelta(seconds=1)),
+    ]
+    latest = {r.user_id: r.email for r in warehouse.latest_user_versions(frame(spark, rows)).collect()}
+    assert latest == {"u1": "a@x", "u2": "m@x", "u3": "new@x"}
