@@ -134,3 +134,12 @@ def test_calendar_example(spark):
     cal = star_tables(frame(spark, rows))["calendar_dim"].collect()
     assert len(cal) == 1
     assert cal[0].datetime == dt.datetime(2024, 1, 7, 9, 30) and cal[0].weekday == 1
+
+
+def test_demographic_bands_and_gender_letters(spark):
+    from starforge.plans.analytics import demographic_engagement
+
+    people = [("u1", "female", "12"), ("u2", " m ", "13"), ("u3", "X", "65"), ("u4", "", "n/a"), ("u5", None, "24")]
+    rows = [record(u, [post(f"p-{u}", shares=1)], gender=g, age=a) for u, g, a in people]
+    got = {(r.age_band, r.gender): r.authors for r in demographic_engagement(frame(spark, rows)).collect()}
+    assert got == {("unknown", "F"): 1, ("13-17", "M"): 1, ("65+", "X"): 1, ("unknown", "unknown"): 1, ("18-24", "unknown"): 1}
