@@ -56,23 +56,29 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return spokes.unionByName(centre).distinct()
 
 
+def _all_stars(edges: DataFrame) -> bool:
+    """Whether every leaf has exactly one centre and no centre is itself a leaf."""
+    leaves = edges.groupBy(F.col("a").alias("leaf")).count()
+    return (
+        leaves.where("count > 1").isEmpty()
+        and edges.join(leaves, F.col("b") == F.col("leaf"), "left_semi").isEmpty()
+    )
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each node of an undirected graph with the smallest node of its component.
 
     ``edges`` holds (a, b) with a > b. Alternating large-star and small-star
     steps (Kiveris et al., "Connected Components in MapReduce and Beyond",
     2014) turn the graph into stars centred on each component's minimum in
-    O(log^2 n) rounds. The loop stops when no centre is itself a leaf.
+    O(log^2 n) rounds. The loop stops when the graph consists of stars only.
     Returns (node, component).
     """
     spark = edges.sparkSession
     shared_dir(spark)
     current = edges.checkpoint()
-    while True:
+    while not _all_stars(current):
         current = _small_star(_large_star(current)).checkpoint()
-        leaves = current.select(F.col("a").alias("b")).distinct()
-        if current.join(leaves, "b", "left_semi").limit(1).count() == 0:
-            break
     centres = current.select(F.col("b").alias("node")).distinct()
     return current.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
         centres.select("node", F.col("node").alias("component"))
