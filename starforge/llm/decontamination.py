@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starforge.llm.tasks import use_small_batches
+
 WINDOW = 10
 BLOCK_CHARS = 32_000_000
 
@@ -102,6 +104,7 @@ def passages_of(spark: SparkSession, items: list[tuple[str, str]], window: int =
     ``items`` are the ids of the items found, sorted as text. Null text has no
     words and no hits.
     """
+    use_small_batches(spark)
     shared = spark.sparkContext.broadcast(items)
 
     def scan(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:

@@ -17,13 +17,15 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starforge.llm.tasks import use_small_batches
+
 UNDETERMINED = "und"
 LONGEST_GRAM = 5
 ROWS_PER_LANGUAGE = 2000
-VOCABULARY = 200_000
+VOCABULARY = 100_000
 
 _WORD = re.compile(r"[^\W\d_]+")
-_REMEMBERED = 200_000
+_REMEMBERED = 50_000
 
 
 def _grams(word: str, n: int) -> list[str]:
@@ -109,6 +111,7 @@ def fit_language_model(
     size whatever the input. Rows whose text or label is null are ignored.
     Without labelled rows the model knows no language.
     """
+    use_small_batches(labelled.sparkSession)
     labelled = labelled.select("text", "lang").where("text is not null and lang is not null")
     sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
     fractions = {lang: min(1.0, rows_per_language / n) for lang, n in sizes.items()}
@@ -146,6 +149,7 @@ def language_of(spark: SparkSession, model: LanguageModel):
     ``lang`` is one of the learned languages (the first in alphabetical order
     on a tie) and ``score``, from 0 to 1, is its share of the likelihood per word.
     """
+    use_small_batches(spark)
     shared = spark.sparkContext.broadcast(model)
 
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.llm.shingles import mix, shingle_hashes, word_hashes
+from starforge.llm.tasks import use_small_batches
 from starforge.plans.graph import connected_components
 from starforge.session import shared_dir
 
@@ -142,6 +143,7 @@ def near_duplicate_classes(
     """
     spark = documents.sparkSession
     shared_dir(spark)
+    use_small_batches(spark)
     text = F.col(text_column)
     copies = documents.select(
         F.col(id_column).alias("id"),

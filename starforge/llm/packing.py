@@ -21,6 +21,7 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starforge.llm.tasks import use_small_batches
 from starforge.session import shared_dir
 
 SEQUENCE_TOKENS = 2048
@@ -33,7 +34,7 @@ _END_OF_TEXT = {"<|endoftext|>": 50256}
 _SPLIT = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
-_REMEMBERED = 300_000
+_REMEMBERED = 200_000
 _PIECES = "array<struct<piece: int, start: long, length: long, ids_crc32: long>>"
 
 
@@ -284,6 +285,7 @@ def pack_texts(documents: DataFrame, tokenizer_dir: str, size: int = SEQUENCE_TO
     """
     spark = documents.sparkSession
     shared_dir(spark)
+    use_small_batches(spark)
     pieces = documents.select(
         "doc_id", F.explode(pieces_of(spark, tokenizer_dir, size)("text")).alias("p")
     ).select("doc_id", "p.*")

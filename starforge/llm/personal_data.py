@@ -18,6 +18,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starforge.llm.tasks import use_small_batches
+
 KINDS = ("email", "ip", "card", "phone")
 ACCEPTED = 0.5
 
@@ -189,6 +191,7 @@ def fit_span_model(found: DataFrame, rounds: int = 50) -> SpanModel:
     labeler is taken as independent of the others given the truth, and starts
     out as more often right than wrong. Without candidates, votes count equally.
     """
+    use_small_batches(found.sparkSession)
     patterns = (
         found.select(F.explode("spans").alias("span"))
         .groupBy("span.kind", "span.votes")
@@ -241,6 +244,7 @@ def masked_text(text: str | None, model: SpanModel) -> str | None:
 
 
 def _with_model(spark: SparkSession, model: SpanModel, function, returns: str):
+    use_small_batches(spark)
     shared = spark.sparkContext.broadcast(model)
 
     def apply(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
