@@ -104,7 +104,7 @@ def _candidates(buckets: DataFrame, labels: DataFrame, tested: DataFrame | None,
     Pairs that are in one class already, or that were aligned before, are left out.
     """
     key = ["slot", "value"]
-    order = F.xxhash64("id", "slot", F.lit(turn))
+    order = F.xxhash64("id", F.lit(turn))  # one order for all buckets, so that most share a pivot
     pivots = buckets.groupBy(key).agg(F.min_by("id", order).alias("pivot")).checkpoint()
     pairs = (
         buckets.join(pivots, key)

@@ -34,23 +34,13 @@ _END_OF_TEXT = {"<|endoftext|>": 50256}
 _SPLIT = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
-_REMEMBERED = 200_000
 _PIECES = "array<struct<piece: int, start: long, length: long, ids_crc32: long>>"
 
 
-class _SpaceRun(Exception):
-    """White space touches a space, so the text can't be encoded word by word."""
-
-
-class TokenEncoder(dict):
-    """Encodes texts to little-endian 32-bit token ids, remembering frequent words.
-
-    The byte-level vocabulary never joins a space to what stands before it, so
-    words between single spaces are encoded one by one. Other texts are encoded whole.
-    """
+class TokenEncoder:
+    """Encodes texts to little-endian 32-bit token ids of a byte-level BPE vocabulary."""
 
     def __init__(self, ranks: bytes):
-        super().__init__()
         pairs = (line.split() for line in ranks.splitlines())
         self._encoding = tiktoken.Encoding(
             "byte_bpe",
@@ -59,25 +49,8 @@ class TokenEncoder(dict):
             special_tokens=_END_OF_TEXT,
         )
 
-    def _whole(self, text: str) -> bytes:
-        return np.array(self._encoding.encode(text, allowed_special="all"), dtype="<u4").tobytes()
-
-    def __missing__(self, word: str) -> bytes:
-        if not word or word[0].isspace() or word[-1].isspace():
-            raise _SpaceRun
-        ids = self._whole(" " + word)
-        if len(self) < _REMEMBERED and len(word) < 64:
-            self[word] = ids
-        return ids
-
     def encode(self, text: str) -> bytes:
-        first, *words = text.split(" ")
-        if first and (first[0].isspace() or first[-1].isspace()):
-            return self._whole(text)
-        try:
-            return self._whole(first) + b"".join(map(self.__getitem__, words))
-        except _SpaceRun:
-            return self._whole(text)
+        return self._encoding.encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes()
 
 
 def cut(ids: bytes, size: int) -> list[tuple[int, int, int, int]]:
