@@ -11,7 +11,6 @@ linked, and linked documents form a class.
 from __future__ import annotations
 
 from bisect import bisect_left
-from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -25,6 +24,7 @@ from starforge.session import shared_dir
 
 SIMILARITY = 0.8
 SKETCH_VALUES = 12
+PIVOTS = 3
 
 _MULTIPLIERS = mix(np.arange(1, 65, dtype=np.uint64)) | np.uint64(1)
 
@@ -98,26 +98,32 @@ def _alike(left: pd.Series, right: pd.Series) -> pd.Series:
     return pd.Series(found, dtype="float64")
 
 
-def _candidates(buckets: DataFrame, labels: DataFrame, tested: DataFrame | None, turn: int):
-    """Pairs to align: every text of a bucket with the bucket's pivot of this turn.
+def _candidates(buckets: DataFrame, labels: DataFrame | None, turn: int) -> DataFrame:
+    """Pairs to align: every text of a bucket with the bucket's pivots of this turn.
 
-    Pairs that are in one class already, or that were aligned before, are left out.
+    All buckets choose by the same orders, so that a text meets few different
+    pivots. Pairs that are in one class already are left out.
     """
     key = ["slot", "value"]
-    order = F.xxhash64("id", F.lit(turn))  # one order for all buckets, so that most share a pivot
-    pivots = buckets.groupBy(key).agg(F.min_by("id", order).alias("pivot")).checkpoint()
+    orders = [F.xxhash64("id", F.lit(turn * PIVOTS + k)) for k in range(PIVOTS)]
+    pivots = (
+        buckets.groupBy(key)
+        .agg(*(F.min_by("id", order).alias(f"pivot_{k}") for k, order in enumerate(orders)))
+        .select(*key, F.array_distinct(F.array(*(f"pivot_{k}" for k in range(PIVOTS)))).alias("pivots"))
+        .checkpoint()
+    )
     pairs = (
         buckets.join(pivots, key)
+        .select("id", F.explode("pivots").alias("pivot"))
         .where("id != pivot")
         .select(F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b"))
         .distinct()
     )
-    if tested is not None:
-        pairs = pairs.join(tested, ["a", "b"], "left_anti")
+    if labels is not None:
         for side in ("a", "b"):
             label = labels.select(F.col("node").alias(side), F.col("component").alias(f"class_{side}"))
             pairs = pairs.join(label, side, "left")
-        pairs = pairs.where("not (class_a <=> class_b) or class_a is null").select("a", "b")
+        pairs = pairs.where("class_a is null or class_b is null or class_a != class_b").select("a", "b")
     return pairs
 
 
@@ -138,7 +144,7 @@ def near_duplicate_classes(
     class of its own. Ids are integers that occur once and are never null.
 
     Copies are reduced to one text before any comparison. Within a bucket of
-    texts that share a sketch value, each text is aligned with one pivot, never
+    texts that share a sketch value, each text is aligned with a few pivots, never
     with all others; turns with new pivots follow until one finds no new link.
     """
     spark = documents.sparkSession
@@ -169,24 +175,23 @@ def near_duplicate_classes(
         .checkpoint()
     )
 
-    links: list[DataFrame] = []
-    tested: list[DataFrame] = []
-    labels = None
+    labels, turn = None, 0
     while True:
-        before = reduce(DataFrame.unionByName, tested) if tested else None
-        pairs = _candidates(buckets, labels, before, len(tested))
-        aligned = pairs
+        aligned = _candidates(buckets, labels, turn)
         for side in ("a", "b"):
             profile = profiles.select(F.col("id").alias(side), F.col("shingles").alias(f"text_{side}"))
             aligned = aligned.join(profile, side)
         alike = F.pandas_udf(_alike, "double")("text_a", "text_b").alias("alike")
-        aligned = aligned.select("a", "b", alike).checkpoint()
-        tested.append(aligned.select("a", "b"))
-        new = aligned.where(F.col("alike") >= threshold)
-        if new.isEmpty():
+        links = aligned.select("a", "b", alike).where(F.col("alike") >= threshold)
+        links = links.select(F.col("b").alias("a"), F.col("a").alias("b")).checkpoint()
+        if links.isEmpty():
             break
-        links.append(new.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        labels = connected_components(reduce(DataFrame.unionByName, links)).checkpoint()
+        if labels is not None:  # the classes so far, each as a star around its smallest id
+            stars = labels.where("node != component").select(
+                F.col("node").alias("a"), F.col("component").alias("b")
+            )
+            links = stars.unionByName(links)
+        labels, turn = connected_components(links.distinct()).checkpoint(), turn + 1
 
     classes = texts.select("same", F.col("id").alias("node"))
     if labels is None:

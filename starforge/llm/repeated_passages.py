@@ -140,24 +140,37 @@ def repeated_passages(
         ).select("id", "found.*"),
         "windows",
     )
-    windows = (
-        stored.rows.join(texts.select("id"), "id", "left_semi")
-        .select("id", F.inline("windows"))
+    whole = (
+        stored.rows.where(F.col("n_words") >= words)
+        .join(texts.where("id != twin").select("id", "twin"), "id")
+        .select(
+            "id",
+            F.lit(0).alias("first_word"),
+            (F.col("n_words") - 1).alias("last_word"),
+            F.col("twin").alias("other_id"),
+        )
+        .checkpoint()
     )
-    order = F.xxhash64("id", "key")
+    # most keys occur once: they go before anything else is shuffled
+    windows = stored.rows.select("id", F.inline("windows"))
+    repeated = windows.groupBy("key").count().where("count > 1").select("key")
+    shared = StoredTable(
+        windows.join(repeated, "key", "left_semi").join(texts.select("id"), "id", "left_semi"),
+        "shared-windows",
+    )
+    stored.drop()
     pivots = (
-        windows.groupBy("key")
+        shared.rows.groupBy("key")
         .agg(
             F.min("id").alias("lowest"),
             F.max("id").alias("highest"),
-            F.min_by(F.struct("id", "first", "last"), order).alias("pivot"),
+            F.min_by(F.struct("id", "first", "last"), F.xxhash64("id", "key")).alias("pivot"),
         )
         .where("lowest != highest")
         .select("key", "pivot")
-        .checkpoint()
     )
     pairs = (
-        windows.join(pivots, "key")
+        shared.rows.join(pivots, "key")
         .where("id != pivot.id")
         .groupBy("id", F.col("pivot.id").alias("pivot"))
         .agg(
@@ -168,18 +181,7 @@ def repeated_passages(
         )
         .checkpoint()
     )
-    whole = (
-        stored.rows.where(F.col("n_words") >= words)
-        .join(texts.where("id != twin").select("id", "twin"), "id")
-        .select(
-            "id",
-            F.lit(0).alias("first_word"),
-            (F.col("n_words") - 1).alias("last_word"),
-            F.col("twin").alias("other_id"),
-        )
-        .checkpoint()
-    )
-    stored.drop()
+    shared.drop()
     involved = pairs.select("id").union(pairs.select("pivot")).distinct()
     profiles = (
         source.withColumnRenamed("doc_id", "id")
