@@ -17,9 +17,9 @@ from starforge.session import use_utc
 from starforge.sources import read_table, read_user_records
 
 
-def _records(spark: SparkSession, data_dir: str) -> DataFrame:
+def _records(spark: SparkSession, data_dir: str, comment_text: bool = False) -> DataFrame:
     use_utc(spark)
-    return read_user_records(spark, data_dir)
+    return read_user_records(spark, data_dir, comment_text)
 
 
 def _staged(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +56,7 @@ def quality_report(tables: dict[str, DataFrame]) -> DataFrame:
 
 def flatten_posts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flat (record, post) rows of the nested records."""
-    return star.flatten_posts(_records(spark, data_dir))
+    return star.flatten_posts(_records(spark, data_dir, comment_text=True))
 
 
 def user_dim_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +71,7 @@ def post_dim_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def comment_dim_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The comment dimension."""
-    return star.comment_dim(_records(spark, data_dir))
+    return star.comment_dim(_records(spark, data_dir, comment_text=True))
 
 
 def engagement_fact_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,14 +81,14 @@ def engagement_fact_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def calendar_dim_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The calendar dimension."""
-    records = _records(spark, data_dir)
+    records = _records(spark, data_dir, comment_text=True)
     fact_rows = star.engagement_fact(records, dedupe=False)
     return star.calendar_dim(fact_rows, star.comment_dim(records))
 
 
 def quality_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality findings for the five star tables."""
-    return quality_report(star_tables(_records(spark, data_dir)))
+    return quality_report(star_tables(_records(spark, data_dir, comment_text=True)))
 
 
 def pivot_discovered_reactions_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,12 +146,12 @@ def landing_file_quality_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_post_versions_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posts found in more than one element: copies, differing versions, authors."""
-    return audit.duplicate_post_versions(_records(spark, data_dir))
+    return audit.duplicate_post_versions(_records(spark, data_dir, comment_text=True))
 
 
 def comment_id_collisions_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Comment keys shared by comments whose texts differ (null is one text)."""
-    return audit.comment_id_collisions(_records(spark, data_dir))
+    return audit.comment_id_collisions(_records(spark, data_dir, comment_text=True))
 
 
 def unknown_reaction_keys_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,7 +166,7 @@ def unparseable_values_report_job(spark: SparkSession, data_dir: str) -> DataFra
 
 def referential_integrity_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per reference: child rows checked and those finding no parent row."""
-    t = star_tables(_records(spark, data_dir))
+    t = star_tables(_records(spark, data_dir, comment_text=True))
     return audit.referential_integrity_report(
         t["user_dim"], t["post_dim"], t["comment_dim"], t["engagement_fact"], t["calendar_dim"]
     )
@@ -174,7 +174,7 @@ def referential_integrity_report_job(spark: SparkSession, data_dir: str) -> Data
 
 def orphan_commenters_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Commenters whose id is no record's user id: comments and distinct posts."""
-    return audit.orphan_commenters(_records(spark, data_dir))
+    return audit.orphan_commenters(_records(spark, data_dir, comment_text=True))
 
 
 def late_landing_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -258,22 +258,22 @@ def rolling_7day_author_engagement_job(spark: SparkSession, data_dir: str) -> Da
 
 def comment_activity_heatmap_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Comments and distinct commenters by weekday (1 = Sunday) and UTC hour."""
-    return analytics.comment_activity_heatmap(_records(spark, data_dir))
+    return analytics.comment_activity_heatmap(_records(spark, data_dir, comment_text=True))
 
 
 def commenter_leaderboard_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ``n`` most active commenters, ties by user id."""
-    return analytics.commenter_leaderboard(_records(spark, data_dir))
+    return analytics.commenter_leaderboard(_records(spark, data_dir, comment_text=True))
 
 
 def self_comment_share_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per author with comments received: how many are the author's own replies."""
-    return analytics.self_comment_share(_records(spark, data_dir))
+    return analytics.self_comment_share(_records(spark, data_dir, comment_text=True))
 
 
 def first_comment_delay_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per post with a post time and a timed comment: delay to the first comment."""
-    return analytics.first_comment_delay(_records(spark, data_dir))
+    return analytics.first_comment_delay(_records(spark, data_dir, comment_text=True))
 
 
 def inactive_users_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -283,17 +283,17 @@ def inactive_users_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_engagement_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user (record user, author or commenter): posts, engagement received,"""
-    return analytics.user_engagement_summary(_records(spark, data_dir))
+    return analytics.user_engagement_summary(_records(spark, data_dir, comment_text=True))
 
 
 def author_commenter_pairs_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per (commenter, author): comments, distinct posts, and whether it is a self pair."""
-    return analytics.author_commenter_pairs(_records(spark, data_dir))
+    return analytics.author_commenter_pairs(_records(spark, data_dir, comment_text=True))
 
 
 def reciprocal_commenters_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unordered pairs of users who each commented on the other's posts."""
-    return analytics.reciprocal_commenters(_records(spark, data_dir))
+    return analytics.reciprocal_commenters(_records(spark, data_dir, comment_text=True))
 
 
 def signup_cohort_activity_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -313,7 +313,7 @@ def demographic_engagement_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_commenters_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per author: the distinct commenters on their posts."""
-    return analytics.approx_distinct_commenters(_records(spark, data_dir))
+    return analytics.approx_distinct_commenters(_records(spark, data_dir, comment_text=True))
 
 
 def approx_engagement_percentiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -323,7 +323,7 @@ def approx_engagement_percentiles_job(spark: SparkSession, data_dir: str) -> Dat
 
 def approx_daily_active_users_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per UTC date: the distinct users who posted or commented."""
-    return analytics.approx_daily_active_users(_records(spark, data_dir))
+    return analytics.approx_daily_active_users(_records(spark, data_dir, comment_text=True))
 
 
 def approx_top_tags_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -333,12 +333,12 @@ def approx_top_tags_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def interaction_components_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users linked by commenting on each other's posts, grouped into communities."""
-    return graph.interaction_components(_records(spark, data_dir))
+    return graph.interaction_components(_records(spark, data_dir, comment_text=True))
 
 
 def commenter_influence_rank_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Influence of each user in the commenter -> author graph, weighted by comments."""
-    return graph.commenter_influence_rank(_records(spark, data_dir))
+    return graph.commenter_influence_rank(_records(spark, data_dir, comment_text=True))
 
 
 # Jobs that write tables ----------------------------------------------------------
@@ -356,7 +356,7 @@ def build_star_schema_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build, check and write the five star tables; returns rows written per table."""
     from starforge.plans.etl import build_star_schema
 
-    records = _records(spark, data_dir)
+    records = _records(spark, data_dir, comment_text=True)
     return build_star_schema(spark, records, _output_dir(spark, data_dir, "star_schema"))
 
 
@@ -389,4 +389,4 @@ def load_preview_job(spark: SparkSession, data_dir: str) -> DataFrame:
         "user_d": read_table(spark, data_dir, "warehouse_users"),
         "post_d": read_table(spark, data_dir, "warehouse_posts"),
     }
-    return preview_load(spark, star_tables(_records(spark, data_dir)), stored)
+    return preview_load(spark, star_tables(_records(spark, data_dir, comment_text=True)), stored)

@@ -11,6 +11,7 @@ import logging
 import time
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from itertools import chain, count
 from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
@@ -19,7 +20,7 @@ from pyspark.sql import types as T
 
 from starforge.functions import parse_age
 from starforge.functions.scalars import json_list_text
-from starforge.operators import anti_join_new_rows
+from starforge.operators import anti_join_new_rows, pivot_sum
 from starforge.plans.star import engagement_fact, post_elements
 from starforge.schema import LOAD_ORDER
 from starforge.session import shared_dir
@@ -340,16 +341,18 @@ def write_fact_partitioned_by_month(spark: SparkSession, records: DataFrame, pat
     ``post_month`` prune to the matching folders.
     """
     fact = engagement_fact(records).withColumn("post_month", F.trunc("post_timestamp", "month"))
-    fact.repartition("post_month").write.mode("overwrite").partitionBy("post_month").parquet(path)
-    return spark.read.parquet(path)
+    dealt = fact.hint("rebalance", "post_month")  # a large month goes to several tasks
+    dealt.write.mode("overwrite").partitionBy("post_month").parquet(path)
+    return spark.read.schema(fact.schema).parquet(path)
 
 
 def pivot_discovered_reactions(records: DataFrame) -> DataFrame:
-    """Per post id, one column per reaction name found in the data, summed.
+    """Per post id, one column per reaction name found in the data.
 
-    Identical (post, reaction, count) entries are counted once, so re-exported
-    copies of a post do not double its counts. The names are discovered with
-    one small distinct query before the pivot.
+    A post exported several times counts with its highest number of each
+    reaction. The names are discovered with one small distinct query before the
+    pivot. Names that differ only in case, or equal ``post_id``, get a number
+    (``like_2``), so that the result can be stored.
     """
     entries = post_elements(records, fields=("post_id", "reactions")).where(
         F.col("post.post_id").isNotNull()
@@ -357,5 +360,15 @@ def pivot_discovered_reactions(records: DataFrame) -> DataFrame:
         F.col("post.post_id").alias("post_id"),
         F.explode("post.reactions").alias("reaction", "n"),
     )
-    distinct = entries.where(F.col("reaction").isNotNull()).distinct()
-    return distinct.groupBy("post_id").pivot("reaction").agg(F.sum("n"))
+    highest = (
+        entries.where(F.col("reaction").isNotNull())
+        .groupBy("post_id", "reaction")
+        .agg(F.max("n").alias("n"))
+    )
+    names = sorted(r[0] for r in highest.select("reaction").distinct().collect())
+    columns = ["post_id"]
+    for name in names:
+        taken = {c.lower() for c in columns}
+        spellings = chain([name], (f"{name}_{k}" for k in count(2)))
+        columns.append(next(c for c in spellings if c.lower() not in taken))
+    return pivot_sum(highest, ["post_id"], "reaction", "n", names).toDF(*columns)

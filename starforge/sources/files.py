@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starforge.schema import USER_RECORD_SCHEMA
@@ -10,15 +14,34 @@ from starforge.schema import USER_RECORD_SCHEMA
 # Timestamps in staged JSON carry microseconds, so JSON round trips keep them.
 JSON_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
+_DAMAGED = "_damaged_record"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read the Parquet table ``name`` stored as ``<data_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def read_user_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The landed user records of a data folder."""
-    return read_table(spark, data_dir, "user_records")
+def read_user_records(spark: SparkSession, data_dir: str, comment_text: bool = True) -> DataFrame:
+    """The landed user records of a data folder.
+
+    Comment text is most of the data. Jobs that only count comments or use
+    their times leave it out, and the scan then doesn't read it.
+    """
+    if comment_text:
+        return read_table(spark, data_dir, "user_records")
+    path = f"{data_dir.rstrip('/')}/user_records.parquet"
+    return spark.read.schema(without_field(USER_RECORD_SCHEMA, "comment")).parquet(path)
+
+
+def without_field(kind: T.DataType, name: str) -> T.DataType:
+    """A type without the fields of one name, at any depth of structs and arrays."""
+    if isinstance(kind, T.ArrayType):
+        return T.ArrayType(without_field(kind.elementType, name), kind.containsNull)
+    if isinstance(kind, T.StructType):
+        kept = (f for f in kind if f.name != name)
+        return T.StructType([T.StructField(f.name, without_field(f.dataType, name), f.nullable) for f in kept])
+    return kind
 
 
 def scan_parquet(spark: SparkSession, path: str) -> DataFrame:
@@ -55,15 +78,22 @@ def stage_raw_json(
 
     A JSON array spread over many lines cannot be split, so the export is read
     once with the declared schema and written back one record per line; every
-    later read is parallel. Text is kept as UTF-8, untouched.
+    later read is parallel. Text is kept as UTF-8, untouched. A value of the wrong
+    type becomes null, but a record of which nothing can be read, as in a file
+    that was cut off, stops the job.
     """
     raw = (
-        spark.read.schema(schema)
+        spark.read.schema(T.StructType([*schema.fields, T.StructField(_DAMAGED, T.StringType())]))
+        .option("columnNameOfCorruptRecord", _DAMAGED)
         .option("multiLine", multi_line)
         .option("timestampFormat", JSON_TIME_FORMAT)
         .json(source)
     )
-    write_json_lines(raw, staging_uri)
+    lost = reduce(and_, (F.col(name).isNull() for name in schema.names), F.col(_DAMAGED).isNotNull())
+    first = schema.names[0]
+    stop = F.raise_error(F.concat(F.lit("damaged record: "), F.substring(_DAMAGED, 1, 200)))
+    checked = raw.withColumn(first, F.when(lost, stop).otherwise(F.col(first)))
+    write_json_lines(checked.drop(_DAMAGED), staging_uri)
 
 
 def scan_nested_json(

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starforge.operators import anti_join_new_rows
-from starforge.plans.etl import load_batch
+from starforge.plans.etl import load_landing_batches
 from starforge.plans.star import comment_dim, engagement_fact
 from starforge.schema import USER_RECORD_SCHEMA
 from starforge.session import shared_dir, use_utc
@@ -40,7 +40,8 @@ def read_landed_stream(
     ``files_per_trigger`` caps the files per micro-batch (None: all files
     present when the trigger starts).
     """
-    reader = spark.readStream.schema(USER_RECORD_SCHEMA).option("latestFirst", "false")
+    # files count by what they hold, however much older than the newest one they are dated
+    reader = spark.readStream.schema(USER_RECORD_SCHEMA).option("maxFileAge", "36500d")
     if files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     if fmt == "json":
@@ -85,12 +86,13 @@ def stream_insert_only_load(
     landing_uri: str,
     targets: Mapping[str, Target],
     checkpoint: str,
-    files_per_trigger: int = 1,
+    files_per_trigger: int | None = None,
 ) -> None:
-    """Build and load the five star tables once per trigger, insert-only.
+    """Build and load the five star tables of each landing date, insert-only.
 
-    With one landed file per landing date and one file per trigger, each
-    trigger is one landing date, in date order.
+    A trigger takes all files present and loads their landing dates in date
+    order, each as one batch however many files it came in. A trigger that is
+    repeated after a stop stores nothing twice.
     """
     use_utc(spark)
     records = read_landed_stream(spark, landing_uri, files_per_trigger)
@@ -99,7 +101,7 @@ def stream_insert_only_load(
         # The five builders all read the batch; keep it in memory for the trigger.
         batch.persist()
         try:
-            load_batch(batch.sparkSession, batch, targets, concurrent_dimensions=True)
+            load_landing_batches(batch.sparkSession, batch, targets)
         finally:
             batch.unpersist()
 
@@ -130,9 +132,9 @@ def stream_hourly_comment_counts(
 
     ``<state_dir>/comments`` holds each distinct comment once, partitioned by
     comment day; ``<state_dir>/hourly`` holds the counts, partitioned by day.
-    Each trigger appends the comments not seen before and rewrites only the
-    days they fall on, so late records update their hours and a replayed
-    trigger changes nothing.
+    Each trigger appends the comments not seen before and rewrites all days that
+    its comments fall on, known ones included, so late records update their hours
+    and a trigger repeated after a stop between the two writes makes up the second.
     """
     use_utc(spark)
     seen_path = f"{state_dir.rstrip('/')}/comments"
@@ -147,11 +149,11 @@ def stream_hourly_comment_counts(
             .distinct()
             .withColumn("day", F.to_date("comment_timestamp"))
         )
+        days = [r.day for r in fresh.select("day").distinct().collect() if r.day is not None]
         if path_exists(session, seen_path):
             fresh = anti_join_new_rows(fresh, session.read.parquet(seen_path), COMMENT_KEY)
         shared_dir(session)
         fresh = fresh.checkpoint(eager=True)
-        days = [r.day for r in fresh.select("day").distinct().collect() if r.day is not None]
         fresh.write.mode("append").partitionBy("day").parquet(seen_path)
         if not days:
             return

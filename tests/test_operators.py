@@ -155,7 +155,7 @@ def test_with_retry_raises_after_last_attempt():
         with_retry(broken, "job", attempts=3, sleep=lambda s: None)
 
 
-def test_pivot_of_discovered_reactions(spark):
+def test_pivot_of_discovered_reactions(spark, scratch):
     from records import frame, post, record
 
     from starforge.plans.warehouse import pivot_discovered_reactions
@@ -163,14 +163,17 @@ def test_pivot_of_discovered_reactions(spark):
     rows = [
         record("u1", [post("p1", reactions={"like": 2, "care": 1})]),
         record("u1", [post("p1", reactions={"like": 2, "care": 1})], source="f2.json"),
+        record("u1", [post("p1", reactions={"like": 1, "post_id": 5})]),
         record("u2", [post("p2", reactions={"Like": 4, "like": None})]),
         record("u3", [post(None, reactions={"wow": 9})]),
     ]
     out = pivot_discovered_reactions(frame(spark, rows))
-    assert sorted(out.columns) == sorted(["post_id", "Like", "care", "like"])
+    out.write.parquet(f"{scratch}/pivot")
+    out = spark.read.parquet(f"{scratch}/pivot")
+    assert out.columns == ["post_id", "Like", "care", "like_2", "post_id_2"]
     got = {r.post_id: r.asDict() for r in out.collect()}
-    assert got["p1"]["like"] == 2 and got["p1"]["care"] == 1 and got["p1"]["Like"] is None
-    assert got["p2"]["Like"] == 4 and got["p2"]["like"] is None
+    assert got["p1"] == {"post_id": "p1", "Like": None, "care": 1, "like_2": 2, "post_id_2": 5}
+    assert got["p2"]["Like"] == 4 and got["p2"]["like_2"] is None
 
 
 def test_profile_of_empty_records_has_a_row_per_column(spark):
