@@ -77,7 +77,7 @@ def _compare(doc: int, text: str, own: np.ndarray, following: str, other: np.nda
     return (
         doc, len(text), digest, fingerprint(own), fingerprint(changed),
         likeness(own, changed), likeness(own, other),
-    )
+    )
 
 
 def _along_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
