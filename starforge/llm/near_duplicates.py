@@ -11,6 +11,7 @@ linked, and linked documents form a class.
 from __future__ import annotations
 
 from bisect import bisect_left
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -18,14 +19,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.llm.shingles import mix, shingle_hashes, word_hashes
-from starforge.llm.tasks import use_small_batches
+from starforge.llm.tasks import StoredTable, use_small_batches
 from starforge.plans.graph import connected_components
-from starforge.session import shared_dir
 
 SIMILARITY = 0.8
 SKETCH_VALUES = 12
-PIVOTS = 3
+# Texts of each bucket that all others are aligned with: in the first turn, in the second, in later ones
+PIVOTS = (1, 3, 10)
 
+_RANKS_AT_ONCE = 1 << 20
 _MULTIPLIERS = mix(np.arange(1, 65, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -48,15 +50,16 @@ def order_minhash(shingles: np.ndarray, values: int = SKETCH_VALUES) -> list[int
     """Per hash function, one value for its two smallest shingles in text order."""
     if not shingles.size:
         return []
-    sketch = []
-    for multiplier in _MULTIPLIERS[:values]:
-        ranks = shingles * multiplier
-        a = b = int(ranks.argmin())
-        if ranks.size > 1:
-            ranks[a] = np.uint64(2**64 - 1)
-            b = int(ranks.argmin())
-        pair = shingles[[min(a, b), max(a, b)]]
-        sketch.append(int(mix(pair[:1] * np.uint64(31) + pair[1:]).view(np.int64)[0]))
+    sketch: list[int] = []
+    together = max(1, _RANKS_AT_ONCE // shingles.size)  # hash functions; bounds the memory of long texts
+    for k in range(0, values, together):
+        ranks = shingles * _MULTIPLIERS[k : min(k + together, values), None]
+        a = b = ranks.argmin(axis=1)
+        if shingles.size > 1:
+            ranks[np.arange(a.size), a] = np.uint64(2**64 - 1)
+            b = ranks.argmin(axis=1)
+        pair = shingles[np.minimum(a, b)] * np.uint64(31) + shingles[np.maximum(a, b)]
+        sketch += mix(pair).view(np.int64).tolist()
     return sketch
 
 
@@ -83,8 +86,9 @@ def alignment_similarity(a: np.ndarray, b: np.ndarray, threshold: float = SIMILA
     return matched / (a.size + b.size - matched)
 
 
-def _sketch(texts: pd.Series) -> pd.Series:
-    return texts.map(lambda t: order_minhash(labelled_shingles(t)), na_action=None)
+def _sketch(texts: pd.Series) -> pd.DataFrame:
+    shingles = texts.map(labelled_shingles, na_action=None)
+    return pd.DataFrame({"size": shingles.map(len), "sketch": shingles.map(order_minhash)})
 
 
 def _profile(texts: pd.Series) -> pd.Series:
@@ -98,33 +102,79 @@ def _alike(left: pd.Series, right: pd.Series) -> pd.Series:
     return pd.Series(found, dtype="float64")
 
 
-def _candidates(buckets: DataFrame, labels: DataFrame | None, turn: int) -> DataFrame:
-    """Pairs to align: every text of a bucket with the bucket's pivots of this turn.
+def _candidates(buckets: DataFrame, turn: int, threshold: float) -> DataFrame:
+    """Pairs (id, class, pivot, pivot_class) to align: every text of a bucket with the bucket's pivots of this turn.
 
     All buckets choose by the same orders, so that a text meets few different
-    pivots. Pairs that are in one class already are left out.
+    pivots. The first turn has one pivot a bucket, which settles most large groups.
+    Buckets and pairs within one class are left out, and so are pairs whose sizes
+    alone keep them below the threshold.
     """
     key = ["slot", "value"]
-    orders = [F.xxhash64("id", F.lit(turn * PIVOTS + k)) for k in range(PIVOTS)]
-    pivots = (
+    orders = [F.xxhash64("id", F.lit(turn), F.lit(k)) for k in range(PIVOTS[min(turn, 2)])]
+    names = [f"pivot_{k}" for k in range(len(orders))]
+    text = F.struct("id", "size", "class")
+    chosen = (F.min_by(text, order).alias(name) for name, order in zip(names, orders, strict=True))
+    pivots = StoredTable(
         buckets.groupBy(key)
-        .agg(*(F.min_by("id", order).alias(f"pivot_{k}") for k, order in enumerate(orders)))
-        .select(*key, F.array_distinct(F.array(*(f"pivot_{k}" for k in range(PIVOTS)))).alias("pivots"))
-        .checkpoint()
+        .agg(F.min("class").alias("low"), F.max("class").alias("high"), *chosen)
+        .where("low != high")
+        .select(*key, F.array_distinct(F.array(*names)).alias("pivots")),
+        "near_duplicates/pivots",
     )
-    pairs = (
-        buckets.join(pivots, key)
-        .select("id", F.explode("pivots").alias("pivot"))
-        .where("id != pivot")
-        .select(F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b"))
+    fits = F.least("size", "pivot.size") >= threshold * F.greatest("size", "pivot.size")
+    return (
+        buckets.join(pivots.rows, key)
+        .select("id", "size", "class", F.explode("pivots").alias("pivot"))
+        .where((F.col("class") != F.col("pivot.class")) & fits)
+        .select("id", "class", F.col("pivot.id").alias("pivot"), F.col("pivot.class").alias("pivot_class"))
+        .distinct()
+    )
+
+
+def _regrouped(buckets: DataFrame, sketches: DataFrame, values: int) -> DataFrame:
+    """The texts of crowded buckets, grouped by a second sketch value as well.
+
+    Once the second turn is over, a bucket with no more texts than that turn's
+    pivots and one has had all its pairs aligned. In a larger one, such as that of a
+    passage which thousands of documents quote, texts that share another value too
+    meet by themselves.
+    """
+    key = ["slot", "value"]
+    crowded = (
+        buckets.groupBy(key)
+        .agg(F.count("*").alias("n"), F.min("class").alias("low"), F.max("class").alias("high"))
+        .where((F.col("n") > PIVOTS[1] + 1) & (F.col("low") != F.col("high")))
+        .select(key)
+    )
+    both = F.array(*(
+        F.xxhash64("value", F.lit(step), F.get("sketch", (F.col("slot") + step) % values))
+        for step in range(1, values // 2 + 1)  # from either of the two, the other is at most half way round
+    ))
+    return (
+        buckets.join(crowded, key, "left_semi")
+        .join(sketches.select("id", "sketch"), "id")
+        .select("id", "size", "class", "slot", F.explode(both).alias("value"))
+    )
+
+
+def _links(pairs: DataFrame, profiles: DataFrame, threshold: float) -> DataFrame:
+    """The classes that a pair of texts links, as (a, b) with a > b.
+
+    The few texts that serve as pivots are stored by themselves: while they are
+    small, Spark sends them to all tasks instead of shuffling every text.
+    """
+    chosen = pairs.select(F.col("pivot").alias("id")).distinct()
+    pivots = StoredTable(profiles.join(chosen, "id", "left_semi"), "near_duplicates/pivot_texts").rows
+    alike = F.pandas_udf(_alike, "double")("shingles", "pivot_shingles")
+    return (
+        pairs.join(profiles, "id")
+        .join(pivots.select(F.col("id").alias("pivot"), F.col("shingles").alias("pivot_shingles")), "pivot")
+        .select("class", "pivot_class", alike.alias("alike"))
+        .where(F.col("alike") >= threshold)
+        .select(F.greatest("class", "pivot_class").alias("a"), F.least("class", "pivot_class").alias("b"))
         .distinct()
     )
-    if labels is not None:
-        for side in ("a", "b"):
-            label = labels.select(F.col("node").alias(side), F.col("component").alias(f"class_{side}"))
-            pairs = pairs.join(label, side, "left")
-        pairs = pairs.where("class_a is null or class_b is null or class_a != class_b").select("a", "b")
-    return pairs
 
 
 def near_duplicate_classes(
@@ -145,66 +195,58 @@ def near_duplicate_classes(
 
     Copies are reduced to one text before any comparison. Within a bucket of
     texts that share a sketch value, each text is aligned with a few pivots, never
-    with all others; turns with new pivots follow until one finds no new link.
+    with all others. Crowded buckets are then split by a second shared value, with
+    pivots of their own; turns follow until one finds no new link.
     """
-    spark = documents.sparkSession
-    shared_dir(spark)
-    use_small_batches(spark)
+    use_small_batches(documents.sparkSession)
     text = F.col(text_column)
-    copies = documents.select(
-        F.col(id_column).alias("id"),
-        F.when(F.length(text) > 0, F.md5(text))
-        .otherwise(F.concat(F.lit("empty "), F.col(id_column).cast("string")))
-        .alias("same"),
-    ).checkpoint()
-    texts = copies.groupBy("same").agg(F.min("id").alias("id")).checkpoint()
-
-    sketches = documents.select(F.col(id_column).alias("id"), F.pandas_udf(_sketch, "array<long>")(text).alias("sketch"))
-    entries = (
-        sketches.join(texts.select("id"), "id", "left_semi")
-        .select("id", F.posexplode("sketch").alias("slot", "value"))
-        .where(F.col("slot") < values)
-        .checkpoint()
-    )
+    copies = StoredTable(
+        documents.select(
+            F.col(id_column).alias("id"),
+            F.when(F.length(text) > 0, F.md5(text))
+            .otherwise(F.concat(F.lit("empty "), F.col(id_column).cast("string")))
+            .alias("same"),
+        ),
+        "near_duplicates/copies",
+    ).rows
+    texts = StoredTable(copies.groupBy("same").agg(F.min("id").alias("id")), "near_duplicates/texts").rows
+
+    sketched = F.pandas_udf(_sketch, "size long, sketch array<long>")(text)
+    sketches = StoredTable(
+        documents.select(F.col(id_column).alias("id"), sketched.alias("of"))
+        .join(texts.select("id"), "id", "left_semi")
+        .select("id", "of.size", F.slice("of.sketch", 1, values).alias("sketch")),
+        "near_duplicates/sketches",
+    ).rows
+    entries = sketches.select("id", "size", F.posexplode("sketch").alias("slot", "value"))
     shared = entries.groupBy("slot", "value").count().where("count > 1").drop("count")
-    buckets = entries.join(shared, ["slot", "value"]).checkpoint()
-    profiles = (
+    buckets = StoredTable(entries.join(shared, ["slot", "value"]), "near_duplicates/buckets").rows
+    profiles = StoredTable(
         documents.select(F.col(id_column).alias("id"), text.alias("text"))
         .join(buckets.select("id").distinct(), "id", "left_semi")
-        .select("id", F.pandas_udf(_profile, "binary")("text").alias("shingles"))
-        .checkpoint()
-    )
-
-    labels, turn = None, 0
-    while True:
-        aligned = _candidates(buckets, labels, turn)
-        for side in ("a", "b"):
-            profile = profiles.select(F.col("id").alias(side), F.col("shingles").alias(f"text_{side}"))
-            aligned = aligned.join(profile, side)
-        alike = F.pandas_udf(_alike, "double")("text_a", "text_b").alias("alike")
-        links = aligned.select("a", "b", alike).where(F.col("alike") >= threshold)
-        links = links.select(F.col("b").alias("a"), F.col("a").alias("b")).checkpoint()
-        if links.isEmpty():
+        .select("id", F.pandas_udf(_profile, "binary")("text").alias("shingles")),
+        "near_duplicates/profiles",
+    ).rows
+
+    classes = texts.select("id", F.col("id").alias("class"))
+    for turn in count():
+        classed = StoredTable(buckets.join(classes, "id"), "near_duplicates/classed")
+        groups = classed.rows if turn < 2 else _regrouped(classed.rows, sketches, values)
+        pairs = StoredTable(_candidates(groups, turn, threshold), "near_duplicates/pairs")
+        links = StoredTable(_links(pairs.rows, profiles, threshold), "near_duplicates/links").rows
+        classed.drop()
+        pairs.drop()
+        if not links.isEmpty():
+            merged = connected_components(links).toDF("class", "merged")
+            joined = classes.join(merged, "class", "left").select("id", F.coalesce("merged", "class").alias("class"))
+            classes = StoredTable(joined, "near_duplicates/classes").rows
+        elif turn >= 2:
             break
-        if labels is not None:  # the classes so far, each as a star around its smallest id
-            stars = labels.where("node != component").select(
-                F.col("node").alias("a"), F.col("component").alias("b")
-            )
-            links = stars.unionByName(links)
-        labels, turn = connected_components(links.distinct()).checkpoint(), turn + 1
-
-    classes = texts.select("same", F.col("id").alias("node"))
-    if labels is None:
-        classes = classes.withColumn("component", F.lit(None).cast(texts.schema["id"].dataType))
-    else:
-        classes = classes.join(labels, "node", "left")
-    members = copies.join(
-        classes.select("same", F.coalesce("component", "node").alias("class_id")).checkpoint(), "same"
-    ).select("id", "class_id")
-    sizes = members.groupBy("class_id").agg(F.count("*").alias("class_size")).checkpoint()
-    return members.join(sizes, "class_id").select(
-        F.col("id").alias(id_column), "class_id", "class_size"
-    )
+
+    of_copies = texts.join(classes, "id").select("same", F.col("class").alias("class_id"))
+    members = StoredTable(copies.join(of_copies, "same").select("id", "class_id"), "near_duplicates/members").rows
+    sizes = members.groupBy("class_id").agg(F.count("*").alias("class_size"))
+    return members.join(sizes, "class_id").select(F.col("id").alias(id_column), "class_id", "class_size")
 
 
 def document_classes(spark: SparkSession, data_dir: str) -> DataFrame:
