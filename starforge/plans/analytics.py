@@ -16,12 +16,14 @@ from starforge.functions import parse_age, parse_iso_time, trim_space
 from starforge.plans.metrics import (
     interaction_edges,
     post_authors,
+    post_measures,
     post_metrics,
     post_summary,
     post_tag_authors,
     post_tag_pairs,
     unique_comments,
 )
+from starforge.plans.star import post_elements
 from starforge.schema import REACTIONS
 
 
@@ -611,3 +613,31 @@ def tag_trends(records: DataFrame) -> DataFrame:
         prev_posts.cast("bigint").alias("previous_posts"),
         (F.col("posts") - prev_posts).cast("bigint").alias("change"),
     )
+
+
+def post_engagement_growth(records: DataFrame) -> DataFrame:
+    """How much each post's engagement grew between its first and its latest export.
+
+    Exports in between don't matter. Of several copies landed at one instant the
+    most engaged one counts, and posts landed at one instant only are left out.
+    """
+    posts = post_elements(
+        records, "user_id", "landed_at", fields=("post_id", "shares", "reactions", "comments")
+    ).where(F.col("post.post_id").isNotNull() & F.col("user_id").isNotNull())
+    copies = posts.select(
+        F.col("post.post_id").alias("post_id"),
+        "landed_at",
+        sum(post_measures(F.col("post")).values(), F.lit(0).cast("bigint")).alias("engagement"),
+    )
+    ends = copies.groupBy("post_id").agg(
+        F.min(F.struct("landed_at", (-F.col("engagement")).alias("negated"))).alias("first"),
+        F.max(F.struct("landed_at", "engagement")).alias("last"),
+    )
+    return ends.where("first.landed_at < last.landed_at").select(
+        "post_id",
+        F.col("first.landed_at").alias("first_landed_at"),
+        F.col("last.landed_at").alias("last_landed_at"),
+        (-F.col("first.negated")).alias("first_engagement"),
+        F.col("last.engagement").alias("last_engagement"),
+        (F.col("last.engagement") + F.col("first.negated")).alias("growth"),
+    )

@@ -206,6 +206,11 @@ def daily_engagement_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.daily_engagement(_records(spark, data_dir))
 
 
+def post_engagement_growth_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Growth of each post's engagement between its first and its latest export."""
+    return analytics.post_engagement_growth(_records(spark, data_dir))
+
+
 def monthly_engagement_by_location_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per (UTC month, normalized location): posts, engagement and its average."""
     return analytics.monthly_engagement_by_location(_records(spark, data_dir))

@@ -22,6 +22,19 @@ def _count(c: Column) -> Column:
     return F.when(c.isNull(), F.lit(0)).otherwise(F.size(c))
 
 
+def post_measures(p: Column) -> dict[str, Column]:
+    """The engagement measures of a post struct, as the engagement fact counts them."""
+    zero = F.lit(0).cast("bigint")
+    return {
+        "no_post_shares": F.coalesce(p["shares"], zero),
+        **{
+            f"{r}_reaction_count": F.coalesce(F.try_element_at(p["reactions"], F.lit(r)), zero)
+            for r in REACTIONS
+        },
+        "comments_count": _count(p["comments"]).cast("bigint"),
+    }
+
+
 def post_summary(records: DataFrame) -> DataFrame:
     """One row per non-null post id over every post element.
 
@@ -38,18 +51,7 @@ def post_summary(records: DataFrame) -> DataFrame:
     )
     p = F.col("post")
     authored = F.col("user_id").isNotNull()
-    reactions = p["reactions"]
-    values = {
-        "no_post_shares": F.coalesce(p["shares"], F.lit(0).cast("bigint")),
-        **{
-            f"{r}_reaction_count": F.coalesce(
-                F.try_element_at(reactions, F.lit(r)), F.lit(0).cast("bigint")
-            )
-            for r in REACTIONS
-        },
-        "comments_count": _count(p["comments"]).cast("bigint"),
-        "tags_count": _count(p["tags"]).cast("int"),
-    }
+    values = post_measures(p) | {"tags_count": _count(p["tags"]).cast("int")}
     ts = parse_iso_time(p["timestamp"])
     agg = posts.groupBy(p["post_id"].alias("post_id")).agg(
         F.min(F.when(authored, F.col("user_id"))).alias("user_id"),
