@@ -30,6 +30,11 @@ def _both_ways(edges: DataFrame) -> DataFrame:
     )
 
 
+def _one_task_per_core(table: DataFrame) -> DataFrame:
+    """Keep a table of short rows in few pieces: one small task per shuffle partition takes longer than its work."""
+    return table.coalesce(table.sparkSession.sparkContext.defaultParallelism)
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     """Connect every larger neighbour of a node to the smallest of its neighbourhood."""
     nb = _both_ways(edges)
@@ -58,11 +63,11 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 def _all_stars(edges: DataFrame) -> bool:
     """Whether every leaf has exactly one centre and no centre is itself a leaf."""
-    leaves = edges.groupBy(F.col("a").alias("leaf")).count()
-    return (
-        leaves.where("count > 1").isEmpty()
-        and edges.join(leaves, F.col("b") == F.col("leaf"), "left_semi").isEmpty()
+    ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("centres"), F.lit(0).alias("leaves")).unionByName(
+        edges.select(F.col("b").alias("node"), F.lit(0).alias("centres"), F.lit(1).alias("leaves"))
     )
+    nodes = ends.groupBy("node").agg(F.sum("centres").alias("centres"), F.max("leaves").alias("leaves"))
+    return not nodes.agg(F.max(F.expr("centres > 1 OR centres + leaves > 1"))).first()[0]
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -78,7 +83,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     shared_dir(spark)
     current = edges.checkpoint()
     while not _all_stars(current):
-        current = _small_star(_large_star(current)).checkpoint()
+        larger = _one_task_per_core(_large_star(current))
+        current = _one_task_per_core(_small_star(larger)).checkpoint()
     centres = current.select(F.col("b").alias("node")).distinct()
     return current.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
         centres.select("node", F.col("node").alias("component"))
