@@ -1,7 +1,7 @@
 """Near-duplicate documents by Order MinHash and banded alignment.
 
 A document is a sequence of five-word shingles, each labelled with its
-occurrence number. For each of several hash functions its sketch keeps the two
+occurrence number. For each of several hash functions its sketch keeps the three
 smallest shingles in text order, so two documents share a sketch value when
 they share content in the same order. Documents that share a value are aligned
 within a band around the diagonal; those that are at least 0.8 alike are
@@ -15,7 +15,7 @@ from itertools import count
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starforge.llm.shingles import mix, shingle_hashes, word_hashes
@@ -23,9 +23,11 @@ from starforge.llm.tasks import StoredTable, use_small_batches
 from starforge.plans.graph import connected_components
 
 SIMILARITY = 0.8
-SKETCH_VALUES = 12
-# Texts of each bucket that all others are aligned with: in the first turn, in the second, in later ones
-PIVOTS = (1, 3, 10)
+SKETCH_VALUES = 16
+SHINGLES_PER_VALUE = 3
+PIVOTS = 20  # texts of a bucket that its others are aligned with in each turn but the first, which has one
+
+_BUCKET = ["slot", "value"]
 
 _RANKS_AT_ONCE = 1 << 20
 _MULTIPLIERS = mix(np.arange(1, 65, dtype=np.uint64)) | np.uint64(1)
@@ -47,19 +49,22 @@ def labelled_shingles(text: str | None) -> np.ndarray:
 
 
 def order_minhash(shingles: np.ndarray, values: int = SKETCH_VALUES) -> list[int]:
-    """Per hash function, one value for its two smallest shingles in text order."""
+    """Per hash function, one value for its three smallest shingles in text order."""
     if not shingles.size:
         return []
     sketch: list[int] = []
     together = max(1, _RANKS_AT_ONCE // shingles.size)  # hash functions; bounds the memory of long texts
     for k in range(0, values, together):
         ranks = shingles * _MULTIPLIERS[k : min(k + together, values), None]
-        a = b = ranks.argmin(axis=1)
-        if shingles.size > 1:
-            ranks[np.arange(a.size), a] = np.uint64(2**64 - 1)
-            b = ranks.argmin(axis=1)
-        pair = shingles[np.minimum(a, b)] * np.uint64(31) + shingles[np.maximum(a, b)]
-        sketch += mix(pair).view(np.int64).tolist()
+        rows = np.arange(len(ranks))
+        places = []
+        for _ in range(min(SHINGLES_PER_VALUE, shingles.size)):
+            places.append(ranks.argmin(axis=1))
+            ranks[rows, places[-1]] = np.uint64(2**64 - 1)
+        value = np.zeros(len(ranks), dtype=np.uint64)
+        for place in np.sort(places, axis=0):
+            value = mix(value + shingles[place])
+        sketch += value.view(np.int64).tolist()
     return sketch
 
 
@@ -105,57 +110,55 @@ def _alike(left: pd.Series, right: pd.Series) -> pd.Series:
 def _candidates(buckets: DataFrame, turn: int, threshold: float) -> DataFrame:
     """Pairs (id, class, pivot, pivot_class) to align: every text of a bucket with the bucket's pivots of this turn.
 
-    All buckets choose by the same orders, so that a text meets few different
-    pivots. The first turn has one pivot a bucket, which settles most large groups.
-    Buckets and pairs within one class are left out, and so are pairs whose sizes
-    alone keep them below the threshold.
+    Pivots are the first texts of a bucket by an order that all buckets share, so
+    that a text meets few different ones, and are aligned with those after them.
+    The first turn has one pivot a bucket, which settles most large groups. Pairs
+    within one class are left out, and so are pairs whose sizes alone keep them
+    below the threshold.
     """
-    key = ["slot", "value"]
-    orders = [F.xxhash64("id", F.lit(turn), F.lit(k)) for k in range(PIVOTS[min(turn, 2)])]
-    names = [f"pivot_{k}" for k in range(len(orders))]
-    text = F.struct("id", "size", "class")
-    chosen = (F.min_by(text, order).alias(name) for name, order in zip(names, orders, strict=True))
-    pivots = StoredTable(
-        buckets.groupBy(key)
-        .agg(F.min("class").alias("low"), F.max("class").alias("high"), *chosen)
-        .where("low != high")
-        .select(*key, F.array_distinct(F.array(*names)).alias("pivots")),
-        "near_duplicates/pivots",
+    ordered = buckets.select(*_BUCKET, "id", "size", "class", F.xxhash64("id", F.lit(turn)).alias("order"))
+    place = F.row_number().over(Window.partitionBy(*_BUCKET).orderBy("order"))
+    pivots = (
+        ordered.withColumn("place", place)
+        .where(F.col("place") <= (PIVOTS if turn else 1))
+        .select(*_BUCKET, *(F.col(name).alias(f"pivot_{name}") for name in ("id", "size", "class", "order")))
     )
-    fits = F.least("size", "pivot.size") >= threshold * F.greatest("size", "pivot.size")
+    fits = F.least("size", "pivot_size") >= threshold * F.greatest("size", "pivot_size")
     return (
-        buckets.join(pivots.rows, key)
-        .select("id", "size", "class", F.explode("pivots").alias("pivot"))
-        .where((F.col("class") != F.col("pivot.class")) & fits)
-        .select("id", "class", F.col("pivot.id").alias("pivot"), F.col("pivot.class").alias("pivot_class"))
+        ordered.join(pivots, _BUCKET)
+        .where((F.col("order") > F.col("pivot_order")) & (F.col("class") != F.col("pivot_class")) & fits)
+        .select("id", "class", F.col("pivot_id").alias("pivot"), "pivot_class")
         .distinct()
     )
 
 
-def _regrouped(buckets: DataFrame, sketches: DataFrame, values: int) -> DataFrame:
-    """The texts of crowded buckets, grouped by a second sketch value as well.
-
-    Once the second turn is over, a bucket with no more texts than that turn's
-    pivots and one has had all its pairs aligned. In a larger one, such as that of a
-    passage which thousands of documents quote, texts that share another value too
-    meet by themselves.
-    """
-    key = ["slot", "value"]
-    crowded = (
-        buckets.groupBy(key)
+def _crowded(buckets: DataFrame) -> DataFrame:
+    """The buckets of several classes with more texts than one turn aligns with each other."""
+    return (
+        buckets.groupBy(_BUCKET)
         .agg(F.count("*").alias("n"), F.min("class").alias("low"), F.max("class").alias("high"))
-        .where((F.col("n") > PIVOTS[1] + 1) & (F.col("low") != F.col("high")))
-        .select(key)
+        .where((F.col("n") > PIVOTS + 1) & (F.col("low") != F.col("high")))
+        .select(_BUCKET)
     )
+
+
+def _split_by_second_value(buckets: DataFrame, sketches: DataFrame, values: int) -> DataFrame:
+    """Group the texts of each crowded bucket anew, by another sketch value that they share too.
+
+    Thousands of documents may quote one passage and so meet in its buckets. Those
+    that are alike share further values and then meet by themselves.
+    """
+    crowded = _crowded(buckets)
     both = F.array(*(
         F.xxhash64("value", F.lit(step), F.get("sketch", (F.col("slot") + step) % values))
         for step in range(1, values // 2 + 1)  # from either of the two, the other is at most half way round
     ))
-    return (
-        buckets.join(crowded, key, "left_semi")
+    finer = (
+        buckets.join(crowded, _BUCKET, "left_semi")
         .join(sketches.select("id", "sketch"), "id")
         .select("id", "size", "class", "slot", F.explode(both).alias("value"))
     )
+    return buckets.join(crowded, _BUCKET, "left_anti").unionByName(finer)
 
 
 def _links(pairs: DataFrame, profiles: DataFrame, threshold: float) -> DataFrame:
@@ -195,8 +198,9 @@ def near_duplicate_classes(
 
     Copies are reduced to one text before any comparison. Within a bucket of
     texts that share a sketch value, each text is aligned with a few pivots, never
-    with all others. Crowded buckets are then split by a second shared value, with
-    pivots of their own; turns follow until one finds no new link.
+    with all others. After a first turn, crowded buckets are split by a second
+    shared value. The second turn aligns all pairs of the buckets that are small by
+    then; larger ones get new pivots in further turns, until one finds no new link.
     """
     use_small_batches(documents.sparkSession)
     text = F.col(text_column)
@@ -209,18 +213,20 @@ def near_duplicate_classes(
         ),
         "near_duplicates/copies",
     ).rows
-    texts = StoredTable(copies.groupBy("same").agg(F.min("id").alias("id")), "near_duplicates/texts").rows
+    texts = StoredTable(copies.groupBy("same").agg(F.min("id").alias("id")), "near_duplicates/texts", few_files=True).rows
 
     sketched = F.pandas_udf(_sketch, "size long, sketch array<long>")(text)
     sketches = StoredTable(
         documents.select(F.col(id_column).alias("id"), sketched.alias("of"))
         .join(texts.select("id"), "id", "left_semi")
         .select("id", "of.size", F.slice("of.sketch", 1, values).alias("sketch")),
-        "near_duplicates/sketches",
+        "near_duplicates/sketches", few_files=True,
     ).rows
     entries = sketches.select("id", "size", F.posexplode("sketch").alias("slot", "value"))
     shared = entries.groupBy("slot", "value").count().where("count > 1").drop("count")
-    buckets = StoredTable(entries.join(shared, ["slot", "value"]), "near_duplicates/buckets").rows
+    buckets = StoredTable(
+        entries.join(shared, _BUCKET).withColumn("class", F.col("id")), "near_duplicates/buckets", few_files=True
+    ).rows
     profiles = StoredTable(
         documents.select(F.col(id_column).alias("id"), text.alias("text"))
         .join(buckets.select("id").distinct(), "id", "left_semi")
@@ -230,21 +236,26 @@ def near_duplicate_classes(
 
     classes = texts.select("id", F.col("id").alias("class"))
     for turn in count():
-        classed = StoredTable(buckets.join(classes, "id"), "near_duplicates/classed")
-        groups = classed.rows if turn < 2 else _regrouped(classed.rows, sketches, values)
-        pairs = StoredTable(_candidates(groups, turn, threshold), "near_duplicates/pairs")
-        links = StoredTable(_links(pairs.rows, profiles, threshold), "near_duplicates/links").rows
-        classed.drop()
+        if turn == 1:
+            finer = _split_by_second_value(buckets, sketches, values)
+            buckets = StoredTable(finer, "near_duplicates/finer_buckets", few_files=True).rows
+        elif turn == 2:
+            larger = buckets.join(_crowded(buckets), _BUCKET, "left_semi")
+            buckets = StoredTable(larger, "near_duplicates/larger_buckets", few_files=True).rows
+        pairs = StoredTable(_candidates(buckets, turn, threshold), "near_duplicates/pairs", few_files=True)
+        links = StoredTable(_links(pairs.rows, profiles, threshold), "near_duplicates/links", few_files=True).rows
         pairs.drop()
         if not links.isEmpty():
             merged = connected_components(links).toDF("class", "merged")
             joined = classes.join(merged, "class", "left").select("id", F.coalesce("merged", "class").alias("class"))
-            classes = StoredTable(joined, "near_duplicates/classes").rows
+            classes = StoredTable(joined, "near_duplicates/classes", few_files=True).rows
+            classed = buckets.drop("class").join(classes, "id")
+            buckets = StoredTable(classed, "near_duplicates/classed", few_files=True).rows
         elif turn >= 2:
             break
 
     of_copies = texts.join(classes, "id").select("same", F.col("class").alias("class_id"))
-    members = StoredTable(copies.join(of_copies, "same").select("id", "class_id"), "near_duplicates/members").rows
+    members = StoredTable(copies.join(of_copies, "same").select("id", "class_id"), "near_duplicates/members", few_files=True).rows
     sizes = members.groupBy("class_id").agg(F.count("*").alias("class_size"))
     return members.join(sizes, "class_id").select(F.col("id").alias(id_column), "class_id", "class_size")
 

@@ -17,12 +17,16 @@ def use_small_batches(spark: SparkSession) -> None:
 class StoredTable:
     """A DataFrame written as Parquet to the shared folder, to be read several times.
 
-    Takes much less room than a checkpoint when there are many short rows.
+    Takes much less room than a checkpoint when there are many short rows. With
+    ``few_files``, one task per core writes it: right for short rows that need
+    little work after the last shuffle.
     ``drop`` removes the files once nothing reads them any more.
     """
 
-    def __init__(self, table: DataFrame, name: str):
+    def __init__(self, table: DataFrame, name: str, few_files: bool = False):
         self._spark = table.sparkSession
+        if few_files:
+            table = table.coalesce(self._spark.sparkContext.defaultParallelism)
         self._path = job_dir(self._spark, name, fresh=True)
         table.write.parquet(self._path)
         self.rows = self._spark.read.parquet(self._path)
