@@ -64,17 +64,33 @@ def matching_runs(own: np.ndarray, other: np.ndarray, least: int) -> list[tuple[
     """Stretches of at least ``least`` shingles of which enough occur in the other text.
 
     One changed word breaks five shingles in a row; gaps of up to two changes are bridged.
+    Where that leaves too few matches, the dense parts stay: stretches that overlap are joined.
     """
     hits = np.flatnonzero(np.isin(own, other))
     if hits.size < SIMILARITY * least:
         return []
     breaks = np.flatnonzero(np.diff(hits) > 2 * WORDS_PER_SHINGLE + 1)
-    runs = zip(np.append(0, breaks + 1), np.append(breaks, hits.size - 1), strict=True)
-    return [
-        (int(hits[a]), int(hits[b]))
-        for a, b in runs
-        if hits[b] - hits[a] + 1 >= least and b - a + 1 >= SIMILARITY * (hits[b] - hits[a] + 1)
-    ]
+    runs = zip(np.append(0, breaks + 1), np.append(breaks + 1, hits.size), strict=True)
+    return [part for a, b in runs for part in _dense_parts(hits[a:b], least)]
+
+
+def _dense_parts(hits: np.ndarray, least: int) -> list[tuple[int, int]]:
+    """The union of all stretches between two hits that are long enough and hold enough hits."""
+    # a stretch holds enough hits if its balance at the end is at least the one before its start
+    place = np.arange(hits.size)
+    before = place - SIMILARITY * hits
+    after = before + 1 - SIMILARITY
+    best_to_come = np.maximum.accumulate(after[::-1])[::-1]
+    furthest = np.searchsorted(-best_to_come, -before + 1e-6, side="right") - 1
+    parts: list[tuple[int, int]] = []
+    for first, last in zip(hits.tolist(), hits[furthest].tolist(), strict=True):
+        if last - first + 1 < least:
+            continue
+        if parts and first <= parts[-1][1] + 1:
+            parts[-1] = parts[-1][0], max(parts[-1][1], last)
+        else:
+            parts.append((first, last))
+    return parts
 
 
 def _profile(texts: pd.Series) -> pd.Series:
@@ -112,7 +128,7 @@ def repeated_passages(
     Returns a row per document and passage: ``doc_id``, ``first_word`` and
     ``last_word`` (word numbers from 0, both included), and ``other_id``, a
     document that also holds it. Passages count as the same when at least 0.8 of
-    their five-word shingles agree. Documents without such a passage, null texts
+    their five-word shingles agree; those that overlap are given as one. Documents without such a passage, null texts
     and shorter texts have no row. Equal texts of enough words repeat as a whole.
 
     Copies of a text are compared once. Windows with the same key are each

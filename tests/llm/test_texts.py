@@ -73,6 +73,23 @@ def test_passages_of_fifty_words_are_found_and_shorter_ones_are_not(spark):
     assert abs(first.first_word - 100) <= 6 and abs(first.last_word - 159) <= 6 and first.other_id == 1
 
 
+def test_intact_passages_of_edited_copies_are_found(spark):
+    texts = []
+    for intact in (120, 250, 0):
+        words = prose(400).split()
+        copy = [w if k % 8 or intact <= k < intact + 60 else f"new{k}" for k, w in enumerate(words)]
+        texts += [" ".join(words), " ".join(copy)]
+    rows = repeated_passages.repeated_passages(documents(spark, texts)).collect()
+    runs: dict[str, set[int]] = {}
+    places = [(i, k, " ".join(t.split()[k : k + 50])) for i, t in enumerate(texts) for k in range(len(t.split()) - 49)]
+    for i, _, run in places:
+        runs.setdefault(run, set()).add(i)
+    shared = [(i, k) for i, k, run in places if len(runs[run]) > 1]
+    assert {i for i, _ in shared} == set(range(len(texts)))
+    for i, k in shared:
+        assert any(r.doc_id == i and r.first_word <= k and r.last_word >= k + 49 for r in rows)
+
+
 @pytest.mark.parametrize("sample", [*ODD_TEXTS[1:], "it's <|endoftext|> 's", prose(50)])
 def test_token_ids_match_the_tokenizer_file(sample):
     folder = os.environ["TOKENIZER_DIR"]
