@@ -21,7 +21,7 @@ from starforge.session import shared_dir
 
 PASSAGE_WORDS = 50
 SIMILARITY = 0.8
-HASH_FUNCTIONS = 2
+HASH_FUNCTIONS = 4  # with two, one in twenty short passages with a changed word or two has no key in common
 
 _MULTIPLIERS = mix(np.arange(101, 117, dtype=np.uint64)) | np.uint64(1)
 _WINDOWS = "n_words int, windows array<struct<key: long, first: int, last: int>>"

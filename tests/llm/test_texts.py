@@ -23,6 +23,7 @@ from starforge.llm import (
     personal_data,
     repeated_passages,
     revisits,
+    shingles,
 )
 
 RNG = random.Random(5)
@@ -73,6 +74,18 @@ def test_passages_of_fifty_words_are_found_and_shorter_ones_are_not(spark):
     assert abs(first.first_word - 100) <= 6 and abs(first.last_word - 159) <= 6 and first.other_id == 1
 
 
+def test_passages_with_changed_words_share_a_key():
+    def keys(text):
+        hashes = shingles.shingle_hashes(shingles.word_hashes(text))
+        return {k["key"] for k in repeated_passages.window_keys(hashes, 50, repeated_passages.HASH_FUNCTIONS)}
+
+    lost = 0
+    for n in range(1000):
+        passage = prose(50 + n % 11)
+        lost += not keys(f"{prose(80)} {passage} {prose(80)}") & keys(f"{prose(50)} {edited(passage, 1 + n % 2)} {prose(90)}")
+    assert lost < 15
+
+
 def test_intact_passages_of_edited_copies_are_found(spark):
     texts = []
     for intact in (120, 250, 0):
