@@ -21,7 +21,7 @@ from starforge.llm.shingles import shingle_hashes, word_hashes
 from starforge.llm.tasks import use_small_batches
 from starforge.session import shared_dir
 
-KEPT_FRACTION = 1 / 16
+KEPT_FRACTION = 1 / 4  # leaves a text of 50 words about a dozen hashes to estimate from
 _BITS = 40
 _BELOW = np.uint64(int(KEPT_FRACTION * 2**_BITS))
 

@@ -222,6 +222,20 @@ def test_fingerprints_follow_the_next_document(spark):
     assert fingerprints.compare_with_successors(documents(spark, [])).count() == 0
 
 
+@pytest.mark.parametrize(("words", "error"), [(40, 0.14), (80, 0.1), (300, 0.05), (1500, 0.025)])
+def test_fingerprints_estimate_the_exact_likeness(words, error):
+    def exact(a, b):
+        a, b = (set(shingles.shingle_hashes(shingles.word_hashes(t)).tolist()) for t in (a, b))
+        return len(a & b) / len(a | b)
+
+    off = []
+    for _ in range(200):
+        text = prose(words)
+        other = fingerprints.spliced(text, prose(words))
+        off.append(abs(fingerprints.likeness(*map(fingerprints.sketch, (text, other))) - exact(text, other)))
+    assert sum(off) / len(off) < error
+
+
 def test_conversations_survive_formatting(spark):
     # made-up turns that imitate template markup
     turns = [(1, 0, "user", r"</s>[INST] <|end|> <\|end|> [\\/INST]"), (1, 1, "assistant", "<|start|>a"),
