@@ -13,11 +13,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.llm.decontamination import benchmark_items, passages_of
+from starforge.llm.decontamination import benchmark_passages
 from starforge.llm.language import UNDETERMINED, fit_language_model, language_of
 from starforge.llm.near_duplicates import near_duplicate_classes
 from starforge.llm.packing import pack_texts
 from starforge.llm.personal_data import fit_span_model, mask_personal_data, span_candidates
+from starforge.llm.tasks import StoredTable
 from starforge.session import job_dir
 
 
@@ -35,8 +36,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold a passage of the benchmark."""
-    items = benchmark_items(spark.read.parquet(f"{data_dir}/benchmark.parquet"))
-    return docs.where(F.size(passages_of(spark, items)("text")["hits"]) == 0)
+    found = benchmark_passages(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+    hit = StoredTable(found.where(F.size("found.hits") > 0).select("doc_id"), "benchmark-documents").rows
+    return docs.join(hit, "doc_id", "left_anti").select(docs.columns)
 
 
 def mask_personal_spans(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

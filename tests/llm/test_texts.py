@@ -222,6 +222,21 @@ def test_fingerprints_follow_the_next_document(spark):
     assert fingerprints.compare_with_successors(documents(spark, [])).count() == 0
 
 
+def test_large_benchmarks_are_scanned_in_blocks(spark):
+    items = [("a", prose(300)), ("b", prose(40)), ("c", prose(12)), ("d", "two words"), ("e", None)]
+    long = items[0][1].split()
+    texts = [items[0][1], " ".join(long[60:200]), f"{prose(9)} {items[1][1]} {items[2][1]} Two, words", prose(50), *ODD_TEXTS]
+    benchmark = spark.createDataFrame(items, "item_id string, text string")
+
+    def found(limit):
+        rows = decontamination.benchmark_passages(documents(spark, texts), benchmark, limit).collect()
+        return sorted((r.doc_id, r.found) for r in rows)
+
+    assert len(list(decontamination.benchmark_blocks(benchmark, 400))) > 3
+    assert found(400) == found(10**6)
+    assert [(h.first_word, h.last_word) for h in found(400)[0][1].hits] == [(0, 299)]
+
+
 @pytest.mark.parametrize(("words", "error"), [(40, 0.14), (80, 0.1), (300, 0.05), (1500, 0.025)])
 def test_fingerprints_estimate_the_exact_likeness(words, error):
     def exact(a, b):
