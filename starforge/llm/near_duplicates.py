@@ -5,13 +5,14 @@ occurrence number. For each of several hash functions its sketch keeps the three
 smallest shingles in text order, so two documents share a sketch value when
 they share content in the same order. Documents that share a value are aligned
 within a band around the diagonal; those that are at least 0.8 alike are
-linked, and linked documents form a class.
+linked, and linked documents form a class. Where too many documents share their
+values to align them all, those with a rare shingle in common are aligned.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left
-from itertools import count
+from math import ceil
 
 import numpy as np
 import pandas as pd
@@ -25,7 +26,9 @@ from starforge.plans.graph import connected_components
 SIMILARITY = 0.8
 SKETCH_VALUES = 16
 SHINGLES_PER_VALUE = 3
-PIVOTS = 20  # texts of a bucket that its others are aligned with in each turn but the first, which has one
+PIVOTS = 20  # texts of a bucket that its others are aligned with in the second turn; the first has one
+COUNTERS = 1 << 20  # for the frequency of shingles; some share one, which changes only how many pairs are aligned
+TEXTS_AT_ONCE = 256  # of those with a shingle in common, joined with as many others by one task
 
 _BUCKET = ["slot", "value"]
 
@@ -161,6 +164,66 @@ def _split_by_second_value(buckets: DataFrame, sketches: DataFrame, values: int)
     return buckets.join(crowded, _BUCKET, "left_anti").unionByName(finer)
 
 
+def _shingle_counts(profiles: DataFrame) -> np.ndarray:
+    """How often shingles occur, by their hash modulo ``COUNTERS``."""
+
+    def slots(shingles: pd.Series) -> pd.Series:
+        return shingles.map(lambda s: (np.frombuffer(s, "<u4") % COUNTERS).astype("int32"))
+
+    slot = F.explode(F.pandas_udf(slots, "array<int>")("shingles")).alias("slot")
+    found = profiles.select(slot).groupBy("slot").count().where("count > 1").toPandas()
+    counts = np.zeros(COUNTERS, dtype=np.int64)
+    counts[found["slot"]] = found["count"]
+    return counts
+
+
+def rarest_shingles(shingles: np.ndarray, counts: np.ndarray, threshold: float) -> np.ndarray:
+    """So many of a text's rarest shingles that any text alike has one of them among its own rarest."""
+    different = np.unique(shingles)
+    ordered = different[np.lexsort((different, counts[different % COUNTERS]))]
+    return ordered[: max(0, different.size - ceil(threshold * shingles.size - 1e-9) + 1)]
+
+
+def _rare_candidates(texts: DataFrame, profiles: DataFrame, threshold: float) -> DataFrame:
+    """All pairs of texts (id, size, class) that can be alike, as ``_candidates`` gives them.
+
+    Texts that are alike share one of their rarest shingles, and enough shingles from there on.
+    """
+    of_texts = profiles.join(texts.select("id"), "id", "left_semi")
+    counts = texts.sparkSession.sparkContext.broadcast(_shingle_counts(of_texts))
+
+    def rarest(batch: pd.Series) -> pd.Series:
+        found = (rarest_shingles(np.frombuffer(s, "<u4"), counts.value, threshold) for s in batch)
+        return pd.Series([f.astype("int64") for f in found], dtype=object)
+
+    rare = StoredTable(
+        of_texts.select("id", F.posexplode(F.pandas_udf(rarest, "array<long>")("shingles")).alias("place", "shingle"))
+        .join(texts, "id")
+        .select("shingle", "id", "class", "size", (F.col("size") - F.col("place")).alias("rest")),
+        "near_duplicates/rare_shingles", few_files=True,
+    ).rows
+    parts = F.ceil(F.col("count") / TEXTS_AT_ONCE).cast("int").alias("parts")
+    shared = rare.groupBy("shingle").count().where("count > 1").select("shingle", parts)
+    # texts with a common shingle are dealt over parts, and each two parts are joined by themselves
+    dealt = rare.join(shared, "shingle").withColumn("part", F.pmod(F.xxhash64("id"), "parts").cast("int"))
+    every_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+    left = dealt.select("*", every_part.alias("pivot_part"))
+    right = dealt.select(
+        "shingle",
+        F.col("part").alias("pivot_part"),
+        every_part.alias("part"),
+        *(F.col(name).alias(f"pivot_{name}") for name in ("id", "class", "size", "rest")),
+    )
+    least = threshold / (1 + threshold) * (F.col("size") + F.col("pivot_size")) - 1e-6
+    return (
+        left.join(right, ["shingle", "part", "pivot_part"])
+        .where((F.col("id") > F.col("pivot_id")) & (F.col("class") != F.col("pivot_class")))
+        .where(F.least("rest", "pivot_rest") >= least)
+        .select("id", "class", F.col("pivot_id").alias("pivot"), "pivot_class")
+        .distinct()
+    )
+
+
 def _links(pairs: DataFrame, profiles: DataFrame, threshold: float) -> DataFrame:
     """The classes that a pair of texts links, as (a, b) with a > b.
 
@@ -197,10 +260,11 @@ def near_duplicate_classes(
     class of its own. Ids are integers that occur once and are never null.
 
     Copies are reduced to one text before any comparison. Within a bucket of
-    texts that share a sketch value, each text is aligned with a few pivots, never
-    with all others. After a first turn, crowded buckets are split by a second
-    shared value. The second turn aligns all pairs of the buckets that are small by
-    then; larger ones get new pivots in further turns, until one finds no new link.
+    texts that share a sketch value, each text is first aligned with one pivot. Then
+    crowded buckets are split by a second shared value. The second turn aligns all
+    pairs of the buckets that are small by then, and the texts of larger ones with a
+    few pivots. The third aligns all texts of buckets that are still crowded and not
+    yet one class, unless their rarest shingles rule out that they are alike.
     """
     use_small_batches(documents.sparkSession)
     text = F.col(text_column)
@@ -235,14 +299,19 @@ def near_duplicate_classes(
     ).rows
 
     classes = texts.select("id", F.col("id").alias("class"))
-    for turn in count():
+    for turn in range(3):
         if turn == 1:
             finer = _split_by_second_value(buckets, sketches, values)
             buckets = StoredTable(finer, "near_duplicates/finer_buckets", few_files=True).rows
-        elif turn == 2:
-            larger = buckets.join(_crowded(buckets), _BUCKET, "left_semi")
-            buckets = StoredTable(larger, "near_duplicates/larger_buckets", few_files=True).rows
-        pairs = StoredTable(_candidates(buckets, turn, threshold), "near_duplicates/pairs", few_files=True)
+        if turn < 2:
+            candidates = _candidates(buckets, turn, threshold)
+        else:
+            crowded = buckets.join(_crowded(buckets), _BUCKET, "left_semi").select("id", "size", "class").distinct()
+            texts_left = StoredTable(crowded, "near_duplicates/crowded_texts", few_files=True).rows
+            if texts_left.isEmpty():
+                break
+            candidates = _rare_candidates(texts_left, profiles, threshold)
+        pairs = StoredTable(candidates, "near_duplicates/pairs", few_files=True)
         links = StoredTable(_links(pairs.rows, profiles, threshold), "near_duplicates/links", few_files=True).rows
         pairs.drop()
         if not links.isEmpty():
@@ -251,8 +320,6 @@ def near_duplicate_classes(
             classes = StoredTable(joined, "near_duplicates/classes", few_files=True).rows
             classed = buckets.drop("class").join(classes, "id")
             buckets = StoredTable(classed, "near_duplicates/classed", few_files=True).rows
-        elif turn >= 2:
-            break
 
     of_copies = texts.join(classes, "id").select("same", F.col("class").alias("class_id"))
     members = StoredTable(copies.join(of_copies, "same").select("id", "class_id"), "near_duplicates/members", few_files=True).rows

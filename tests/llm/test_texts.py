@@ -60,6 +60,23 @@ def test_near_duplicates_and_repeats_of_texts(spark):
     assert all(classes[i] == i for i in rest)
 
 
+def test_near_duplicates_within_a_large_family(spark):
+    base, texts = prose(400).split(), []
+    for pair in range(200):  # two texts that share two changes to the base, and have four each of their own
+        places = RNG.sample(range(2, 398, 5), 10)
+        for own in (places[2:6], places[6:]):
+            words = list(base)
+            for at in places[:2] + own:
+                words[at] = f"new{pair}x{at}"
+            texts.append(" ".join(words))
+    shingled = [near_duplicates.labelled_shingles(t) for t in texts]
+    rows = near_duplicates.near_duplicate_classes(documents(spark, texts)).collect()
+    classes = {r.doc_id: r.class_id for r in rows}
+    alike = [(a, b) for a in range(400) for b in range(a) if near_duplicates.alignment_similarity(shingled[a], shingled[b]) >= 0.8]
+    assert len(alike) >= 200
+    assert [(a, b) for a, b in alike if classes[a] != classes[b]] == []
+
+
 def test_near_duplicates_of_nothing(spark):
     assert near_duplicates.near_duplicate_classes(documents(spark, [])).count() == 0
 
