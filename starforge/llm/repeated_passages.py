@@ -5,7 +5,8 @@ same form one compact window. A Cartesian tree over the hashes, built only as
 deep as stretches are long enough, gives these windows: about two per passage
 length instead of one per stretch. Windows of different documents with the same
 smallest shingle mark places to compare; their intervals are joined over the
-hash functions, and the passages are verified there.
+hash functions, and the passages are verified there. Around places that many
+documents have in common, every stretch of passage length is looked up by itself.
 """
 
 from __future__ import annotations
@@ -22,9 +23,11 @@ from starforge.session import shared_dir
 PASSAGE_WORDS = 50
 SIMILARITY = 0.8
 HASH_FUNCTIONS = 4  # with two, one in twenty short passages with a changed word or two has no key in common
+FEW_TEXTS = 8  # with the same key, all compared with each other
 
 _MULTIPLIERS = mix(np.arange(101, 117, dtype=np.uint64)) | np.uint64(1)
-_WINDOWS = "n_words int, windows array<struct<key: long, first: int, last: int>>"
+_WINDOWS = "n_words int, windows array<struct<key: long, first: int, last: int, at: int>>"
+_STRETCHES = "array<struct<key: long, first: int, last: int>>"
 _PASSAGES = "array<struct<side: int, first_word: int, last_word: int>>"
 
 
@@ -56,8 +59,26 @@ def window_keys(shingles: np.ndarray, words: int, functions: int) -> list[dict]:
             other = windows[:, 1] + side
             inside = windows[(other >= windows[:, 0]) & (other <= windows[:, 2])]
             pair = shingles[inside[:, 1]] * np.uint64(31 + number) + shingles[inside[:, 1] + side]
-            keys.append(np.column_stack([mix(pair + np.uint64(side > 0)).view(np.int64), inside[:, [0, 2]]]))
-    return [{"key": k, "first": a, "last": b} for k, a, b in np.concatenate(keys).tolist()]
+            keys.append(np.column_stack([mix(pair + np.uint64(side > 0)).view(np.int64), inside[:, [0, 2, 1]]]))
+    return [{"key": k, "first": a, "last": b, "at": at} for k, a, b, at in np.concatenate(keys).tolist()]
+
+
+def stretch_keys(words: np.ndarray, places: np.ndarray, length: int) -> list[dict]:
+    """Two keys for each stretch of ``length`` words that holds one of the shingles at ``places``.
+
+    One stands for all its words, the other for its first and last shingle only,
+    so that stretches with a changed word in between can meet too.
+    """
+    least = length - WORDS_PER_SHINGLE + 1
+    starts = np.unique(places[:, None] - np.arange(least))
+    starts = starts[(starts >= 0) & (starts <= words.size - length)]
+    shingles = shingle_hashes(words)
+    ends = mix(shingles[starts] * np.uint64(29) + shingles[starts + least - 1])
+    keys = np.concatenate([shingle_hashes(words, length)[starts], ends]).view(np.int64)
+    return [
+        {"key": k, "first": a, "last": a + least - 1}
+        for k, a in zip(keys.tolist(), starts.tolist() * 2, strict=True)
+    ]
 
 
 def matching_runs(own: np.ndarray, other: np.ndarray, least: int) -> list[tuple[int, int]]:
@@ -120,6 +141,21 @@ def _verifier(words: int):
     return F.pandas_udf(verify, _PASSAGES)
 
 
+def _with_pivots(entries: DataFrame, *order: str) -> DataFrame:
+    """Each text of a key beside the key's first text by a hash of the ``order`` columns."""
+    pivots = (
+        entries.groupBy("key")
+        .agg(
+            F.min("id").alias("lowest"),
+            F.max("id").alias("highest"),
+            F.min_by(F.struct("id", "first", "last"), F.xxhash64(*order)).alias("pivot"),
+        )
+        .where("lowest != highest")
+        .select("key", "pivot")
+    )
+    return entries.join(pivots, "key").where("id != pivot.id").select("id", "first", "last", "pivot")
+
+
 def repeated_passages(
     documents: DataFrame, words: int = PASSAGE_WORDS, functions: int = HASH_FUNCTIONS
 ) -> DataFrame:
@@ -131,8 +167,9 @@ def repeated_passages(
     their five-word shingles agree; those that overlap are given as one. Documents without such a passage, null texts
     and shorter texts have no row. Equal texts of enough words repeat as a whole.
 
-    Copies of a text are compared once. Windows with the same key are each
-    compared with one text that has it, never all with each other.
+    Copies of a text are compared once. Windows with the same key are all compared
+    with each other if they are few, else with one text that has it. Passages that
+    only some of many such texts share are found by the stretches around the window.
     """
     spark = documents.sparkSession
     shared_dir(spark)
@@ -175,19 +212,34 @@ def repeated_passages(
         "shared-windows",
     )
     stored.drop()
-    pivots = (
-        shared.rows.groupBy("key")
-        .agg(
-            F.min("id").alias("lowest"),
-            F.max("id").alias("highest"),
-            F.min_by(F.struct("id", "first", "last"), F.xxhash64("id", "key")).alias("pivot"),
-        )
-        .where("lowest != highest")
-        .select("key", "pivot")
+    sizes = shared.rows.groupBy("key").count().where("count > 2")
+    few = shared.rows.join(sizes.where(F.col("count") <= FEW_TEXTS), "key", "left_semi")
+    all_of_few = (
+        few.select("key", "id", "first", "last")
+        .join(few.select("key", F.struct("id", "first", "last").alias("pivot")), "key")
+        .where("id > pivot.id")
+        .select("id", "first", "last", "pivot")
+    )
+    places = (
+        shared.rows.join(sizes.where(F.col("count") > FEW_TEXTS), "key", "left_semi")
+        .groupBy("id")
+        .agg(F.collect_set("at").alias("places"))
+    )
+
+    def stretches_of(batch: pd.Series, at: pd.Series) -> pd.Series:
+        found = [stretch_keys(word_hashes(t), np.asarray(p), words) for t, p in zip(batch, at, strict=True)]
+        return pd.Series(found, dtype=object)
+
+    stretches = StoredTable(
+        source.withColumnRenamed("doc_id", "id")
+        .join(places, "id")
+        .select("id", F.inline(F.pandas_udf(stretches_of, _STRETCHES)("text", "places"))),
+        "passage-stretches",
     )
     pairs = (
-        shared.rows.join(pivots, "key")
-        .where("id != pivot.id")
+        _with_pivots(shared.rows, "id", "key")
+        .unionByName(all_of_few)
+        .unionByName(_with_pivots(stretches.rows, "id"))
         .groupBy("id", F.col("pivot.id").alias("pivot"))
         .agg(
             F.min("first").alias("a0"),
@@ -198,6 +250,7 @@ def repeated_passages(
         .checkpoint()
     )
     shared.drop()
+    stretches.drop()
     involved = pairs.select("id").union(pairs.select("pivot")).distinct()
     profiles = (
         source.withColumnRenamed("doc_id", "id")

@@ -103,6 +103,17 @@ def test_passages_with_changed_words_share_a_key():
     assert lost < 15
 
 
+def test_passages_around_a_common_line_are_found(spark):
+    texts = []
+    for _ in range(40):
+        line = prose(45)
+        passage = f"{prose(5)} {line} {prose(5)}"
+        texts += [f"{prose(40)} {x} {prose(40)}" for x in [passage] * 2 + [line] * 10]
+    rows = repeated_passages.repeated_passages(documents(spark, texts)).collect()
+    found = {r.doc_id for r in rows if r.first_word <= 40 and r.last_word >= 94}
+    assert [i for i in range(len(texts)) if i % 12 < 2 and i not in found] == []
+
+
 def test_intact_passages_of_edited_copies_are_found(spark):
     texts = []
     for intact in (120, 250, 0):
