@@ -77,22 +77,28 @@ def dataset_manifest(
     paths, subroots = tree_paths(leaves.select(F.col(group).alias("tree"), "place", F.col(leaf).alias("digest")))
 
     tops = running_totals(subroots, "manifest-groups", [F.col("tree").asc_nulls_first()])
-    tops = StoredTable(tops.drop("row_id").withColumnRenamed("before", "place"), "manifest-group-places").rows
-    top_paths, top_roots = tree_paths(tops.select(F.lit("").alias("tree"), "place", "digest"))
+    tops = tops.select("tree", "digest", F.col("before").alias("place"), F.lit("all").alias("top"))
+    tops = StoredTable(tops, "manifest-group-places").rows
+    top_paths, top_roots = tree_paths(tops.select(F.col("top").alias("tree"), "place", "digest"))
     found = top_roots.first()
-    tops = tops.join(top_paths.select("place", F.col("steps").alias("_top_steps")), "place").select(
+    tops = tops.join(top_paths.select("place", F.col("steps").alias("_top_steps")), "place", "left").select(
         F.col("tree").alias(group), F.col("digest").alias("subroot"), "_top_steps"
     )
 
-    proofs = join_same(leaves, paths.withColumnRenamed("tree", group), [group, "place"])
+    proofs = join_same(leaves, paths.withColumnRenamed("tree", group), [group, "place"], "left")
     return join_same(proofs, tops, [group]).select(
         *columns,
         "subroot",
         F.lit(found.digest if found else None).cast("string").alias("root"),
-        F.concat("steps", "_top_steps").alias("steps"),
+        F.concat(_or_none("steps"), _or_none("_top_steps")).alias("steps"),
     )
 
 
+def _or_none(steps: str) -> Column:
+    """Steps, or no steps where a join found none: a root has none."""
+    return F.coalesce(F.col(steps), F.array().cast("array<binary>"))
+
+
 def tree_paths(leaves: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The proofs and roots of trees given by their leaves: ``tree``, ``place`` from 0, ``digest``.
 
@@ -119,7 +125,7 @@ def _jump(nodes: DataFrame, ancestors: DataFrame, distance: int) -> DataFrame:
     below = nodes.withColumn("_ancestor", F.shiftright("place", distance))
     above = ancestors.withColumnsRenamed({"place": "_ancestor", "steps": "_further"})
     joined = join_same(below, above, ["tree", "_ancestor", *level], "left")
-    steps = F.concat("steps", F.coalesce("_further", F.array().cast("array<binary>")))
+    steps = F.concat("steps", _or_none("_further"))
     return joined.select("tree", *level, "place", steps.alias("steps"))
 
 
