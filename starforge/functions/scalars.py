@@ -103,21 +103,21 @@ def calendar_parts(ts: Column | str) -> list[Column]:
     ]
 
 
-def count_list_items(c: Column | str) -> Column:
-    """Count the items of a list stored as text, such as '[sun, sea]'.
+def split_list_text(c: Column | str) -> Column:
+    """The items of a list stored as text, such as '[sun, sea]'.
 
-    Square brackets are removed; blank text counts 0; otherwise the pieces
-    between commas (with any surrounding white space) are counted, empty
-    pieces included. Null counts 0.
+    Square brackets are removed; blank text gives an empty list; otherwise the
+    items are the pieces between commas (with any surrounding white space),
+    empty pieces included. Null stays null.
     """
     body = F.regexp_replace(_col(c), r"[\[\]]", "")
-    pieces = F.size(F.split(body, r"\s*,\s*", -1))
-    return (
-        F.when(body.isNull(), F.lit(0))
-        .when(trim_space(body) == "", F.lit(0))
-        .otherwise(pieces)
-        .cast("int")
-    )
+    none = F.array().cast("array<string>")
+    return F.when(trim_space(body) == "", none).otherwise(F.split(body, r"\s*,\s*", -1))
+
+
+def count_list_items(c: Column | str) -> Column:
+    """Count the items of a list stored as text (see ``split_list_text``); null counts 0."""
+    return F.coalesce(F.array_size(split_list_text(c)), F.lit(0)).cast("int")
 
 
 def normalize_text(c: Column | str) -> Column:

@@ -37,6 +37,15 @@ def _norm(x: str) -> str:
 
 _REACTIONS = ("angry", "haha", "like", "love", "sad", "wow")
 
+# A post element as a row of the engagement fact.
+_FACT_ROW = f"""p.post_id AS post_id, user_id,
+    {_iso('p.timestamp')} AS post_timestamp,
+    {_iso('date_created')} AS user_created_date,
+    coalesce(p.shares, 0) AS no_post_shares,
+    {", ".join(f"coalesce(map_extract_value(p.reactions, '{r}'), 0) AS {r}_reaction_count" for r in _REACTIONS)},
+    coalesce(len(p.comments), 0) AS comments_count,
+    CAST(coalesce(len(p.tags), 0) AS INTEGER) AS tags_count"""
+
 # Post elements with their record's columns; comment elements; the star tables.
 _BASE = f"""
 pe AS (
@@ -44,13 +53,7 @@ pe AS (
   FROM user_records
 ),
 fact AS (
-  SELECT DISTINCT p.post_id AS post_id, user_id,
-    {_iso('p.timestamp')} AS post_timestamp,
-    {_iso('date_created')} AS user_created_date,
-    coalesce(p.shares, 0) AS no_post_shares,
-    {", ".join(f"coalesce(map_extract_value(p.reactions, '{r}'), 0) AS {r}_reaction_count" for r in _REACTIONS)},
-    coalesce(len(p.comments), 0) AS comments_count,
-    CAST(coalesce(len(p.tags), 0) AS INTEGER) AS tags_count
+  SELECT DISTINCT {_FACT_ROW}
   FROM pe WHERE p.post_id IS NOT NULL AND user_id IS NOT NULL
 ),
 ce AS (
@@ -843,6 +846,34 @@ HAVING count(DISTINCT post_id) >= 0.01 * (SELECT count(DISTINCT p.post_id) FROM
 """
 )
 
+# The fact row of each post's latest landing, ties by file name and then by the row itself.
+REFRESH_ENGAGEMENT_FACT = _with(
+    f"""
+SELECT * EXCLUDE (source_file) FROM (
+  SELECT {_FACT_ROW}, CAST(landed_at AS TIMESTAMP) AS landed_at, source_file
+  FROM pe WHERE p.post_id IS NOT NULL AND user_id IS NOT NULL
+) QUALIFY row_number() OVER (PARTITION BY post_id ORDER BY landed_at DESC, source_file DESC, user_id DESC,
+  post_timestamp DESC NULLS LAST, user_created_date DESC NULLS LAST, no_post_shares DESC,
+  {", ".join(f"{r}_reaction_count DESC" for r in _REACTIONS)}, comments_count DESC, tags_count DESC) = 1
+"""
+)
+
+ENGAGEMENT_MART = _with(
+    f"""
+, versions AS ({SCD2_USER_HISTORY}),
+first_versions AS (SELECT user_id, min(valid_from) AS first FROM versions GROUP BY user_id),
+places AS (SELECT p.post_id AS post_id, min(p.location) AS post_location FROM pe GROUP BY 1)
+SELECT post_id, post_timestamp, CAST(post_timestamp AS DATE) AS post_date,
+  CAST(dayofweek(post_timestamp) + 1 AS INTEGER) AS weekday, CAST(hour(post_timestamp) AS INTEGER) AS hour,
+  post_location, pm.user_id, v.username, v.gender, v.age, tags_count, reactions, no_post_shares, comments_count, engagement
+FROM pm JOIN places USING (post_id) JOIN first_versions f ON f.user_id = pm.user_id
+LEFT JOIN versions v ON v.user_id = pm.user_id AND CASE
+  WHEN post_timestamp IS NULL THEN v.is_current
+  ELSE v.valid_from <= greatest(post_timestamp, f.first)
+    AND (v.valid_to IS NULL OR greatest(post_timestamp, f.first) < v.valid_to) END
+"""
+)
+
 # Query name -> SQL, for the queries stated here.
 BY_QUERY = {
     "user_dim": USER_DIM,
@@ -906,4 +937,6 @@ BY_QUERY = {
     "approx_top_tags": APPROX_TOP_TAGS,
     "referential_integrity_report": REFERENTIAL_INTEGRITY_REPORT,
     "load_preview": LOAD_PREVIEW,
+    "refresh_engagement_fact": REFRESH_ENGAGEMENT_FACT,
+    "engagement_mart": ENGAGEMENT_MART,
 }

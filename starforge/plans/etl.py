@@ -39,7 +39,21 @@ BUILD_RESULT_SCHEMA = T.StructType(
 def build_star_schema(
     spark: SparkSession, records: DataFrame, out_dir: str, partitions: int | None = None
 ) -> DataFrame:
-    """Build, write and check the five star tables under ``out_dir``.
+    """Build, write and check the five star tables of nested records under ``out_dir``."""
+    use_utc(spark)
+    tables = {
+        "user_dim": user_dim(records),
+        "post_dim": post_dim(records),
+        "comment_dim": comment_dim(records),
+        "engagement_fact": engagement_fact(records),
+    }
+    return write_star_schema(spark, tables, out_dir, partitions)
+
+
+def write_star_schema(
+    spark: SparkSession, tables: Mapping[str, DataFrame], out_dir: str, partitions: int | None = None
+) -> DataFrame:
+    """Write and check five star tables, given all but the calendar.
 
     Each table replaces ``<out_dir>/<table_name>``; the four independent
     tables are written as concurrent jobs, and the calendar is built last,
@@ -47,23 +61,15 @@ def build_star_schema(
     written to ``<out_dir>/quality_report`` and logged; findings never stop
     the job. Returns (table_name, row_count) for the five tables.
     """
-    use_utc(spark)
     out_dir = out_dir.rstrip("/")
-    builders = {
-        "user_dim": user_dim,
-        "post_dim": post_dim,
-        "comment_dim": comment_dim,
-        "engagement_fact": engagement_fact,
-    }
     # The four tables are independent: write them as concurrent Spark jobs.
-    with ThreadPoolExecutor(max_workers=len(builders)) as pool:
+    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
         writes = [
-            pool.submit(write_parquet, build(records), f"{out_dir}/{name}", partitions)
-            for name, build in builders.items()
+            pool.submit(write_parquet, table, f"{out_dir}/{name}", partitions) for name, table in tables.items()
         ]
         for w in writes:
             w.result()
-    written = {name: spark.read.parquet(f"{out_dir}/{name}") for name in builders}
+    written = {name: spark.read.parquet(f"{out_dir}/{name}") for name in tables}
     write_parquet(
         calendar_dim(written["engagement_fact"], written["comment_dim"]),
         f"{out_dir}/calendar_dim",
@@ -117,6 +123,27 @@ def run_etl(
     return load_star_schema(spark, read_star_schema(spark, f"{work_dir}/star"), targets)
 
 
+LOAD_ACCOUNT_SCHEMA = "table_name string, rows_built bigint, rows_inserted bigint, rows_after bigint"
+
+
+def run_etl_array_export(
+    spark: SparkSession, export_uri: str, work_dir: str, targets: Mapping[str, Target]
+) -> DataFrame:
+    """The whole job on exported files that each hold one JSON array of user documents.
+
+    A file that was cut short, even to nothing, stops the job before anything is built or loaded. Returns for
+    each target the rows built for it, the rows inserted, and the rows it holds afterwards.
+    """
+    inserted = run_etl(spark, export_uri, work_dir, targets, multi_line=True).collect()
+    tables = read_star_schema(spark, f"{work_dir.rstrip('/')}/star")
+    built = {t.target: tables[t.name] for t in LOAD_ORDER}
+    rows = [
+        (r.table_name, built[r.table_name].count(), r.rows_inserted, targets[r.table_name].read(spark).count())
+        for r in inserted
+    ]
+    return spark.createDataFrame(rows, LOAD_ACCOUNT_SCHEMA)
+
+
 def rerun_etl(
     spark: SparkSession, export_uri: str, work_dir: str, targets: Mapping[str, Target]
 ) -> DataFrame:

@@ -20,7 +20,7 @@ from starforge.functions import (
     repair_reaction_maps,
 )
 from starforge.functions.repair import count_comment_records
-from starforge.functions.scalars import parse_long
+from starforge.functions.scalars import parse_long, split_list_text
 from starforge.plans.star import comments_with_key
 from starforge.schema import REACTIONS
 
@@ -73,3 +73,9 @@ def user_dim_from_text(staged: DataFrame) -> DataFrame:
     return staged.select(
         "user_id", "username", "name", "gender", "email", parse_age("age").alias("age")
     ).distinct()
+
+
+def post_dim_from_text(staged: DataFrame) -> DataFrame:
+    """Post attributes of every staged row that has any, repeats kept, with the tags as a list."""
+    columns = ["post_id", "post_text", "post_location", "post_tags"]
+    return staged.select(*columns).dropna(how="all").withColumn("post_tags", split_list_text("post_tags"))

@@ -41,7 +41,8 @@ def post_summary(records: DataFrame) -> DataFrame:
     Columns: post_id, user_id (smallest author id among elements with an
     author, null if none), post_timestamp (earliest parsed time among those
     elements), first_time (earliest parsed time among all elements), location
-    (smallest trimmed lower-cased location, empty as null), the nine measures
+    (smallest trimmed lower-cased location, empty as null), post_location
+    (smallest location, unchanged), the nine measures
     (maximum over elements with an author, null if none), reactions (six
     counts summed) and engagement (reactions + shares + comments).
     """
@@ -58,6 +59,7 @@ def post_summary(records: DataFrame) -> DataFrame:
         F.min(F.when(authored, ts)).alias("post_timestamp"),
         F.min(ts).alias("first_time"),
         F.min(normalize_text(p["location"])).alias("location"),
+        F.min(p["location"]).alias("post_location"),
         *[F.max(F.when(authored, v)).alias(k) for k, v in values.items()],
     )
     reaction_sum = sum((F.col(f"{r}_reaction_count") for r in REACTIONS), F.lit(0))

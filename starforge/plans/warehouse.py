@@ -24,6 +24,7 @@ from starforge.operators import anti_join_new_rows, pivot_sum
 from starforge.plans.star import engagement_fact, post_elements
 from starforge.schema import LOAD_ORDER
 from starforge.session import shared_dir
+from starforge.sources.published import PublishedTarget
 from starforge.sources.targets import ParquetTarget, Target
 
 log = logging.getLogger(__name__)
@@ -188,26 +189,15 @@ def _materialize(spark: SparkSession, df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def rewrite_parquet(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    """Replace the table at ``path`` with ``df``, which may be read from ``path``.
-
-    The new contents are checkpointed first, so the overwrite never reads the
-    files it replaces.
-    """
-    frozen = _materialize(spark, df)
-    frozen.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
-
-
 def dedupe_rows(df: DataFrame) -> DataFrame:
     """One row per distinct row (nulls equal) with ``copies``, its stored count."""
     return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies"))
 
 
-def dedupe_warehouse_posts(spark: SparkSession, target: ParquetTarget) -> DataFrame:
-    """Rewrite a post table with one copy of each row; report the copies."""
+def dedupe_warehouse_posts(spark: SparkSession, target: PublishedTarget) -> DataFrame:
+    """Replace a post table by one copy of each row; report the copies."""
     counted = _materialize(spark, dedupe_rows(target.read(spark)))
-    counted.drop("copies").write.mode("overwrite").parquet(target.path)
+    target.replace(counted.drop("copies"))
     return counted
 
 
@@ -244,10 +234,10 @@ def merge_latest_users(stored: DataFrame, records: DataFrame) -> DataFrame:
     return kept.select(*latest.columns).unionByName(latest)
 
 
-def upsert_user_dim(spark: SparkSession, records: DataFrame, target: ParquetTarget) -> DataFrame:
+def upsert_user_dim(spark: SparkSession, records: DataFrame, target: PublishedTarget) -> DataFrame:
     """Update changed users in place and insert new ones; returns the new table."""
-    merged = merge_latest_users(target.read(spark), records)
-    return rewrite_parquet(spark, merged, target.path)
+    target.replace(merge_latest_users(target.read(spark), records))
+    return target.read(spark)
 
 
 def scd2_user_history(records: DataFrame) -> DataFrame:

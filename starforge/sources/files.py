@@ -80,8 +80,12 @@ def stage_raw_json(
     once with the declared schema and written back one record per line; every
     later read is parallel. Text is kept as UTF-8, untouched. A value of the wrong
     type becomes null, but a record of which nothing can be read, as in a file
-    that was cut off, stops the job.
+    that was cut off, stops the job. So does an empty file where an array is expected.
     """
+    if multi_line:
+        empty = spark.read.format("binaryFile").load(source).where("length = 0").select("path").first()
+        if empty:
+            raise ValueError(f"damaged record: {empty.path} is empty")
     raw = (
         spark.read.schema(T.StructType([*schema.fields, T.StructField(_DAMAGED, T.StringType())]))
         .option("columnNameOfCorruptRecord", _DAMAGED)

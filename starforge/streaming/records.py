@@ -20,7 +20,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
 from starforge.operators import anti_join_new_rows
 from starforge.plans.etl import load_landing_batches
@@ -49,7 +49,9 @@ def read_landed_stream(
     return reader.format(fmt).load(landing_uri)
 
 
-def _run(query: StreamingQuery) -> None:
+def run_to_end(writer: DataStreamWriter, checkpoint: str) -> None:
+    """Process all files present now, with progress saved in ``checkpoint``."""
+    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
     error = query.exception()
     if error is not None:
@@ -69,16 +71,8 @@ def stream_engagement_fact(
     """
     use_utc(spark)
     records = read_landed_stream(spark, landing_uri)
-    query = (
-        engagement_fact(records)
-        .writeStream.format("parquet")
-        .option("path", sink_path)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
-    )
-    _run(query)
+    writer = engagement_fact(records).writeStream.format("parquet").option("path", sink_path)
+    run_to_end(writer.outputMode("append"), checkpoint)
 
 
 def stream_insert_only_load(
@@ -105,13 +99,7 @@ def stream_insert_only_load(
         finally:
             batch.unpersist()
 
-    query = (
-        records.writeStream.foreachBatch(load)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    _run(query)
+    run_to_end(records.writeStream.foreachBatch(load), checkpoint)
 
 
 COMMENT_KEY = ("post_id", "user_id", "comment_text", "comment_timestamp")
@@ -166,13 +154,7 @@ def stream_hourly_comment_counts(
             .parquet(hourly_path)
         )
 
-    query = (
-        records.writeStream.foreachBatch(update)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    _run(query)
+    run_to_end(records.writeStream.foreachBatch(update), checkpoint)
 
 
 def read_hourly_comment_counts(spark: SparkSession, state_dir: str) -> DataFrame:

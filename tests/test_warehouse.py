@@ -10,6 +10,7 @@ from records import frame, post, record
 from starforge.operators import anti_join_new_rows
 from starforge.plans import etl, warehouse
 from starforge.plans.jobs import star_tables
+from starforge.sources.published import PublishedTarget
 from starforge.sources.targets import JdbcTarget, ParquetTarget
 
 USERS = "user_id string, username string, name string, gender string, email string, age int"
@@ -133,9 +134,9 @@ def test_upsert_and_history(spark, scratch):
         record("u2", email="c@x", landed=t0),
     ]
     records = frame(spark, rows)
-    target = ParquetTarget("user_d", f"{scratch}/user_d")
-    _users(spark, [("u1", "name", "N", "F", "old@x", 30), ("u1", "x", None, None, None, None),
-                   (None, "ghost", None, None, None, None), ("u9", "keep", None, None, None, 1)]).write.parquet(target.path)
+    target = PublishedTarget("user_d", f"{scratch}/user_d")
+    target.append(_users(spark, [("u1", "name", "N", "F", "old@x", 30), ("u1", "x", None, None, None, None),
+                                 (None, "ghost", None, None, None, None), ("u9", "keep", None, None, None, 1)]))
     merged = sorted((r.user_id or "", r.email or "") for r in warehouse.upsert_user_dim(spark, records, target).collect())
     assert merged == [("", ""), ("u1", "a@x"), ("u2", "c@x"), ("u9", "")]
     hist = warehouse.scd2_user_history(records).where("user_id = 'u1'").orderBy("valid_from").collect()
