@@ -1,9 +1,8 @@
 """Data-quality checks that report findings as rows instead of failing the job.
 
-A table is checked in one pass: rows are first grouped by all their columns
-(partial aggregation happens before the shuffle), and the group counts give
-the duplicate count and every per-column count at once, because within a
-group of identical rows each column is either null everywhere or nowhere.
+A table is checked in one pass. Rows are grouped by a digest of all their
+columns, so the shuffle carries short digests instead of texts; the groups give the
+number of duplicates, and the counts of broken rules are summed along the way.
 """
 
 from __future__ import annotations
@@ -17,10 +16,23 @@ from pyspark.sql import types as T
 REPORT_COLUMNS = ["table_name", "check_name", "column_name", "violations", "total_rows", "passed"]
 
 
-def _groupable(field: T.StructField) -> Column:
-    if isinstance(field.dataType, T.MapType):
-        return F.array_sort(F.map_entries(F.col(field.name))).alias(field.name)
-    return F.col(field.name)
+def row_digest(schema: T.StructType) -> Column:
+    """SHA-256 of a row: equal for two rows just if all their values are equal, nulls included.
+
+    The entries of a map count in any order.
+    """
+
+    def text(f: T.StructField) -> Column:
+        value = F.col(f"`{f.name}`")
+        if isinstance(f.dataType, T.MapType):
+            value = F.array_sort(F.map_entries(value))
+        if isinstance(f.dataType, (T.ArrayType, T.MapType, T.StructType)):
+            return F.to_json(value, {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"})
+        return value.cast("string")
+
+    # each value with its length, so that no two rows run together to the same text
+    values = [text(f) for f in schema.fields]
+    return F.sha2(F.concat(*[F.coalesce(F.concat(F.length(v), F.lit(":"), v), F.lit("-")) for v in values]), 256)
 
 
 def validate_table(
@@ -36,24 +48,17 @@ def validate_table(
     'not_null' counts nulls; 'non_negative' counts values below 0 (null and 0
     pass).
     """
-    grouped = df.select(*[_groupable(f) for f in df.schema.fields]).groupBy(*df.columns).count()
-    n = F.col("count")
-    aggs = [
-        F.coalesce(F.sum(n), F.lit(0)).cast("bigint").alias("__rows"),
-        F.coalesce(F.sum(n - 1), F.lit(0)).cast("bigint").alias("__dups"),
-    ]
-    checks: list[tuple[str, str | None, str]] = [("duplicates", None, "__dups")]
-    for i, c in enumerate(not_null):
-        aggs.append(
-            F.coalesce(F.sum(F.when(F.col(c).isNull(), n)), F.lit(0)).cast("bigint").alias(f"__nn{i}")
-        )
-        checks.append(("not_null", c, f"__nn{i}"))
-    for i, c in enumerate(non_negative):
-        aggs.append(
-            F.coalesce(F.sum(F.when(F.col(c) < 0, n)), F.lit(0)).cast("bigint").alias(f"__neg{i}")
-        )
-        checks.append(("non_negative", c, f"__neg{i}"))
-    totals = grouped.agg(*aggs)
+    rules = [("not_null", c, F.col(c).isNull()) for c in not_null]
+    rules += [("non_negative", c, F.col(c) < 0) for c in non_negative]
+    broken = [F.count_if(rule).alias(f"broken{i}") for i, (_, _, rule) in enumerate(rules)]
+    grouped = df.groupBy(row_digest(df.schema).alias("digest")).agg(F.count(F.lit(1)).alias("copies"), *broken)
+    totals = grouped.agg(
+        F.coalesce(F.sum("copies"), F.lit(0)).alias("total_rows"),
+        F.coalesce(F.sum(F.col("copies") - 1), F.lit(0)).alias("duplicates"),
+        *[F.coalesce(F.sum(f"broken{i}"), F.lit(0)).alias(f"broken{i}") for i in range(len(rules))],
+    )
+    checks = [("duplicates", None, "duplicates")]
+    checks += [(check, column, f"broken{i}") for i, (check, column, _) in enumerate(rules)]
     rows = F.array(
         *[
             F.struct(
@@ -64,12 +69,12 @@ def validate_table(
             for check, column, metric in checks
         ]
     )
-    return totals.select(F.col("__rows"), F.inline(rows)).select(
+    return totals.select("total_rows", F.inline(rows)).select(
         F.lit(table_name).alias("table_name"),
         "check_name",
         "column_name",
         "violations",
-        F.col("__rows").alias("total_rows"),
+        "total_rows",
         (F.col("violations") == 0).alias("passed"),
     )
 

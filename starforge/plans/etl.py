@@ -15,7 +15,7 @@ import logging
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -163,7 +163,7 @@ def rerun_etl(
 
 def landing_dates(records: DataFrame) -> list:
     """The distinct UTC landing dates, ascending (one small aggregate)."""
-    dates = records.select(F.to_date("landed_at").alias("d")).where("d IS NOT NULL").distinct()
+    dates = records.select(landing_date().alias("d")).distinct()
     return [r.d for r in dates.orderBy("d").collect()]
 
 
@@ -213,6 +213,12 @@ def replay_landing_batches(
 LANDING_RESULT_SCHEMA = "landing_date date, table_name string, rows_inserted bigint"
 
 
+def landing_date() -> Column:
+    """The UTC date on which a record landed; a record without a time stops the job instead of being left out."""
+    missing = F.raise_error(F.lit("a record has no landed_at")).cast("date")
+    return F.when(F.col("landed_at").isNull(), missing).otherwise(F.to_date("landed_at"))
+
+
 def dated_star_tables(records: DataFrame) -> dict[str, DataFrame]:
     """Every landing date's five star tables at once, tagged with ``landing_date``.
 
@@ -220,7 +226,7 @@ def dated_star_tables(records: DataFrame) -> dict[str, DataFrame]:
     builders carry the date through and deduplicate per date, and the
     calendar takes each date's own instants.
     """
-    dated = records.withColumn("landing_date", F.to_date("landed_at"))
+    dated = records.withColumn("landing_date", landing_date())
     fact = engagement_fact(dated, batch="landing_date")
     comments = comment_dim(dated, batch="landing_date")
     instants = (
@@ -256,11 +262,8 @@ def load_landing_batches(
     use_utc(spark)
     shared_dir(spark)
     tables = dated_star_tables(records)
-    dates = (
-        records.select(F.to_date("landed_at").alias("landing_date"))
-        .where(F.col("landing_date").isNotNull())
-        .distinct()
-    )
+    dates = records.select(landing_date().alias("landing_date")).distinct()
+
     def load(spec) -> DataFrame:
         rows = for_storage(tables[spec.name])
         first = rows.groupBy(*[F.col(k) for k in spec.key]).agg(

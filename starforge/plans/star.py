@@ -101,7 +101,11 @@ def post_dim(records: DataFrame, batch: str | None = None) -> DataFrame:
 
 
 def comment_elements(records: DataFrame, batch: str | None = None) -> DataFrame:
-    """One row per comment element: post_id, comment_text, user_id, time text."""
+    """One row per comment element: post_id, comment_text, user_id, time text.
+
+    The text is null if the records were read without it, which saves most of the reading.
+    """
+    has_text = "comment" in records.schema["posts"].dataType.elementType["comments"].dataType.elementType.names
     per_post = post_elements(records, *_batch(batch), fields=("post_id", "comments")).select(
         *_batch(batch),
         F.col("post.post_id").alias("post_id"),
@@ -110,7 +114,7 @@ def comment_elements(records: DataFrame, batch: str | None = None) -> DataFrame:
     return per_post.select(
         *_batch(batch),
         "post_id",
-        F.col("c.comment").alias("comment_text"),
+        (F.col("c.comment") if has_text else F.lit(None).cast("string")).alias("comment_text"),
         F.col("c.user_id").alias("user_id"),
         F.col("c.timestamp").alias("time_text"),
     )

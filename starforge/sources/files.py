@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
 from operator import and_
 
@@ -67,6 +68,18 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(conf).exists(hpath)
 
 
+def _empty_files(spark: SparkSession, source: str) -> Iterator[str]:
+    """Files without a single byte, which Spark's readers pass over."""
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(source)
+    files = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    for found in files.globStatus(pattern) or []:
+        listed = files.listFiles(found.getPath(), True)
+        while listed.hasNext():
+            status = listed.next()
+            if status.getLen() == 0 and not status.getPath().getName().startswith(("_", ".")):
+                yield status.getPath().toString()
+
+
 def stage_raw_json(
     spark: SparkSession,
     source: str,
@@ -83,9 +96,8 @@ def stage_raw_json(
     that was cut off, stops the job. So does an empty file where an array is expected.
     """
     if multi_line:
-        empty = spark.read.format("binaryFile").load(source).where("length = 0").select("path").first()
-        if empty:
-            raise ValueError(f"damaged record: {empty.path} is empty")
+        for path in _empty_files(spark, source):
+            raise ValueError(f"damaged record: {path} is empty")
     raw = (
         spark.read.schema(T.StructType([*schema.fields, T.StructField(_DAMAGED, T.StringType())]))
         .option("columnNameOfCorruptRecord", _DAMAGED)

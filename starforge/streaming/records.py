@@ -27,9 +27,8 @@ from starforge.plans.etl import load_landing_batches
 from starforge.plans.star import comment_dim, engagement_fact
 from starforge.schema import USER_RECORD_SCHEMA
 from starforge.session import shared_dir, use_utc
-from starforge.sources.files import JSON_TIME_FORMAT, path_exists
-from starforge.sources.targets import Target
-
+from starforge.sources.files import JSON_TIME_FORMAT
+from starforge.sources.targets import ParquetTarget, Target
 
 
 def read_landed_stream(
@@ -103,6 +102,8 @@ def stream_insert_only_load(
 
 
 COMMENT_KEY = ("post_id", "user_id", "comment_text", "comment_timestamp")
+SEEN_COMMENTS = "post_id string, user_id string, comment_text string, comment_timestamp timestamp, day date"
+HOURLY_COUNTS = "hour_start timestamp, comments bigint, commenters bigint, day date"
 
 
 def hourly_comment_counts(comments: DataFrame) -> DataFrame:
@@ -131,24 +132,20 @@ def stream_hourly_comment_counts(
 
     def update(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        fresh = (
-            comment_dim(batch)
-            .select(*COMMENT_KEY)
-            .distinct()
-            .withColumn("day", F.to_date("comment_timestamp"))
-        )
-        days = [r.day for r in fresh.select("day").distinct().collect() if r.day is not None]
-        if path_exists(session, seen_path):
-            fresh = anti_join_new_rows(fresh, session.read.parquet(seen_path), COMMENT_KEY)
         shared_dir(session)
-        fresh = fresh.checkpoint(eager=True)
-        fresh.write.mode("append").partitionBy("day").parquet(seen_path)
+        timed = comment_dim(batch).select(*COMMENT_KEY).where(F.col("comment_timestamp").isNotNull()).distinct()
+        timed = timed.withColumn("day", F.to_date("comment_timestamp")).checkpoint(eager=True)
+        days = [r.day for r in timed.select("day").distinct().collect()]
         if not days:
             return
-        seen = session.read.parquet(seen_path).where(F.col("day").isin(days))
-        counts = hourly_comment_counts(seen).withColumn("day", F.to_date("hour_start"))
+        seen = session.read.schema(SEEN_COMMENTS)
+        if ParquetTarget("comments", seen_path).exists(session):
+            timed = anti_join_new_rows(timed, seen.parquet(seen_path).where(F.col("day").isin(days)), COMMENT_KEY)
+        timed.write.mode("append").partitionBy("day").parquet(seen_path)
+        counts = hourly_comment_counts(seen.parquet(seen_path).where(F.col("day").isin(days)))
         (
-            counts.write.mode("overwrite")
+            counts.withColumn("day", F.to_date("hour_start"))
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("day")
             .parquet(hourly_path)
@@ -158,5 +155,8 @@ def stream_hourly_comment_counts(
 
 
 def read_hourly_comment_counts(spark: SparkSession, state_dir: str) -> DataFrame:
-    """The maintained hourly counts."""
-    return spark.read.parquet(f"{state_dir.rstrip('/')}/hourly").drop("day")
+    """The maintained hourly counts; none before the first comment."""
+    stored = ParquetTarget("hourly", f"{state_dir.rstrip('/')}/hourly")
+    if not stored.exists(spark):
+        return spark.createDataFrame([], HOURLY_COUNTS).drop("day")
+    return spark.read.schema(HOURLY_COUNTS).parquet(stored.path).drop("day")

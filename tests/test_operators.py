@@ -184,3 +184,22 @@ def test_profile_of_empty_records_has_a_row_per_column(spark):
     rows = profile_user_columns(frame(spark, [])).collect()
     assert sorted(r.column_name for r in rows) == sorted(PROFILED_COLUMNS)
     assert all(r.total_rows == 0 and r.max_chars is None for r in rows)
+
+
+def test_quality_counts_tell_rows_apart_exactly(spark):
+    """Rows that differ only in where a null, a separator or a microsecond lies; a column named ``count``."""
+    schema = "count string, b string, tags array<string>, m map<string, int>, at timestamp"
+    t = dt.datetime(2024, 1, 1, 0, 0, 0, 1)
+    rows = [
+        ("a", None, None, None, t), (None, "a", None, None, t), ("a:", "1", [], {}, t), ("a", ":1", [], {}, t),
+        ("-", None, [None], {"x": 1, "y": 2}, t), (None, "-", ["null"], {"x": 1, "y": 2}, t),
+        ("-", None, [None], {"y": 2, "x": 1}, t), ("a", None, None, None, t.replace(microsecond=2)),
+    ]
+    report = validate_table(spark.createDataFrame(rows, schema), "t", not_null=["count"]).collect()
+    assert [(r.check_name, r.violations, r.total_rows) for r in report] == [("duplicates", 1, 8), ("not_null", 2, 8)]
+
+
+def test_quality_check_shuffles_digests_not_texts(spark):
+    table = spark.createDataFrame([("text", 1)], "post_text string, n int")
+    plan = validate_table(table, "t", not_null=["post_text"])._jdf.queryExecution().executedPlan().toString()
+    assert "sha2(" in plan and "hashpartitioning(" in plan and "hashpartitioning(post_text" not in plan

@@ -205,3 +205,20 @@ def test_latest_version_ties_and_nulls(spark):
     ]
     latest = {r.user_id: r.email for r in warehouse.latest_user_versions(frame(spark, rows)).collect()}
     assert latest == {"u1": "a@x", "u2": "m@x", "u3": "new@x"}
+
+
+def test_keys_of_a_database_are_read_by_ranges(spark, scratch):
+    url = f"jdbc:derby:{scratch}/db;create=true"
+    driver = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    target = JdbcTarget("user_d", url, "user_d", driver, keys_per_task=30, column_types="user_id VARCHAR(64)")
+    names = [f"u{i}" for i in range(100)] + ["O'Neil", "", "é", "u7", "u7"]
+    target.append(_users(spark, [(n, "n", "N", "F", "e", 1) for n in names]))
+    connection = target._connection(spark)
+    connection.createStatement().execute('INSERT INTO user_d ("age") VALUES (1), (2)')  # two null keys
+    connection.close()
+    names += [None, None]
+    keys = target.read_keys(spark, _users(spark, []).select("user_id").schema)
+    assert sorted(str(r.user_id) for r in keys.collect()) == sorted(map(str, names))
+    assert keys.rdd.getNumPartitions() == 5
+    more = _users(spark, [(n, "n", "N", "F", "e", 1) for n in [*names, "new"]])
+    assert warehouse.load_incremental(spark, more, target, ("user_id",)) == 1
