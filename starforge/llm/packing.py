@@ -12,14 +12,18 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import zlib
 from collections.abc import Iterator
+from functools import cached_property
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from starforge.llm.tasks import use_small_batches
 from starforge.session import shared_dir
@@ -30,6 +34,9 @@ ISLANDS = 2
 EPOCHS = 2
 
 _RANKS = "byte_bpe_50k.tiktoken"
+_TOKENIZER = "byte_bpe_50k.json"
+# the fast encoder fails on a run of about a million white-space characters
+_LONG_SPACE = 100_000
 _END_OF_TEXT = {"<|endoftext|>": 50256}
 _SPLIT = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -38,9 +45,13 @@ _PIECES = "array<struct<piece: int, start: long, length: long, ids_crc32: long>>
 
 
 class TokenEncoder:
-    """Encodes texts to little-endian 32-bit token ids of a byte-level BPE vocabulary."""
+    """Encodes texts to little-endian 32-bit token ids of a byte-level BPE vocabulary.
 
-    def __init__(self, ranks: bytes):
+    Texts with very long runs of white space go to a slower encoder of the same vocabulary.
+    """
+
+    def __init__(self, ranks: bytes, tokenizer: bytes):
+        self._tokenizer = tokenizer
         pairs = (line.split() for line in ranks.splitlines())
         self._encoding = tiktoken.Encoding(
             "byte_bpe",
@@ -49,7 +60,13 @@ class TokenEncoder:
             special_tokens=_END_OF_TEXT,
         )
 
+    @cached_property
+    def _slower(self) -> Tokenizer:
+        return Tokenizer.from_str(self._tokenizer.decode())
+
     def encode(self, text: str) -> bytes:
+        if len(text) > _LONG_SPACE and re.search(rf"\s{{{_LONG_SPACE}}}", text):
+            return np.array(self._slower.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
         return self._encoding.encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes()
 
 
@@ -68,11 +85,11 @@ def pieces_of(spark: SparkSession, tokenizer_dir: str, size: int = SEQUENCE_TOKE
 
     A document's tokens are those of its text and a closing id 0.
     """
-    with open(os.path.join(tokenizer_dir, _RANKS), "rb") as file:
-        ranks = spark.sparkContext.broadcast(file.read())
+    contents = [Path(tokenizer_dir, name).read_bytes() for name in (_RANKS, _TOKENIZER)]
+    vocabulary = spark.sparkContext.broadcast(contents)
 
     def pieces(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = TokenEncoder(ranks.value)
+        encoder = TokenEncoder(*vocabulary.value)
         names = ("piece", "start", "length", "ids_crc32")
         for texts in batches:
             yield pd.Series(

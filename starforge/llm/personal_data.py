@@ -92,7 +92,7 @@ def _addresses(text: str) -> list[tuple[int, int]]:
         start = run.start()
         for k in range(0, len(parts) - 3, 4):
             end = start + sum(map(len, parts[k : k + 4])) + 3
-            if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in parts[k : k + 4]):
+            if all(len(p.lstrip("0")) <= 3 and int(p.lstrip("0") or 0) <= 255 for p in parts[k : k + 4]):
                 found.append((start, end))
             start = end + 1
     return found
@@ -120,7 +120,7 @@ def _votes(text: str, kind: str, start: int, end: int, base: bool) -> list[int]:
     digits = "".join(filter(str.isdigit, span))
     before = re.findall(r"[\w-]+", text[max(0, start - 40) : start].lower())[-5:]
     if kind == "email":
-        known = re.findall(r"[A-Za-z]+", span)[-1].lower() in _TOP_LEVEL
+        known = re.split(r"[^A-Za-z]+", span.rstrip("0123456789.-"))[-1].lower() in _TOP_LEVEL
         sound = len(span) <= 254
     elif kind == "card":
         known = digits.startswith(_CARD_STARTS)
@@ -142,14 +142,17 @@ def candidates(text: str | None) -> list[dict]:
         return []
     exact = base_spans(text)
     loose: dict[str, list[tuple[int, int]]] = {kind: [] for kind in KINDS}
-    taken = [span for spans in exact.values() for span in spans]
+    taken = bytearray(len(text))  # 1 at each character inside a span
+    for spans in exact.values():
+        for a, b in spans:
+            taken[a:b] = b"\1" * (b - a)
     for kind in KINDS:
         if kind == "email" and not _WRITTEN_AT.search(text) or kind == "ip" and text.count(":") < 7:
             continue
         for m in _LOOSE[kind].finditer(text):
-            if all(m.end() <= a or b <= m.start() for a, b in taken):
+            if 1 not in taken[m.start() : m.end()]:
                 loose[kind].append(m.span())
-                taken.append(m.span())
+                taken[m.start() : m.end()] = b"\1" * (m.end() - m.start())
     return [
         {"kind": kind, "start": a, "end": b, "base": base, "votes": _votes(text, kind, a, b, base)}
         for kind in KINDS
