@@ -26,7 +26,7 @@ from starforge.plans.graph import connected_components
 SIMILARITY = 0.8
 SKETCH_VALUES = 16
 SHINGLES_PER_VALUE = 3
-PIVOTS = 20  # texts of a bucket that its others are aligned with in the second turn; the first has one
+FEW_TEXTS = 21  # a bucket of more is crowded; its texts are not all aligned with each other
 COUNTERS = 1 << 20  # for the frequency of shingles; some share one, which changes only how many pairs are aligned
 TEXTS_AT_ONCE = 256  # of those with a shingle in common, joined with as many others by one task
 
@@ -110,20 +110,19 @@ def _alike(left: pd.Series, right: pd.Series) -> pd.Series:
     return pd.Series(found, dtype="float64")
 
 
-def _candidates(buckets: DataFrame, turn: int, threshold: float) -> DataFrame:
-    """Pairs (id, class, pivot, pivot_class) to align: every text of a bucket with the bucket's pivots of this turn.
+def _candidates(buckets: DataFrame, pivots_each: int, threshold: float) -> DataFrame:
+    """Pairs (id, class, pivot, pivot_class) to align: every text of a bucket with the bucket's pivots.
 
     Pivots are the first texts of a bucket by an order that all buckets share, so
-    that a text meets few different ones, and are aligned with those after them.
-    The first turn has one pivot a bucket, which settles most large groups. Pairs
+    that a text meets few different ones, and are aligned with those after them. Pairs
     within one class are left out, and so are pairs whose sizes alone keep them
     below the threshold.
     """
-    ordered = buckets.select(*_BUCKET, "id", "size", "class", F.xxhash64("id", F.lit(turn)).alias("order"))
+    ordered = buckets.select(*_BUCKET, "id", "size", "class", F.xxhash64("id").alias("order"))
     place = F.row_number().over(Window.partitionBy(*_BUCKET).orderBy("order"))
     pivots = (
         ordered.withColumn("place", place)
-        .where(F.col("place") <= (PIVOTS if turn else 1))
+        .where(F.col("place") <= pivots_each)
         .select(*_BUCKET, *(F.col(name).alias(f"pivot_{name}") for name in ("id", "size", "class", "order")))
     )
     fits = F.least("size", "pivot_size") >= threshold * F.greatest("size", "pivot_size")
@@ -136,11 +135,11 @@ def _candidates(buckets: DataFrame, turn: int, threshold: float) -> DataFrame:
 
 
 def _crowded(buckets: DataFrame) -> DataFrame:
-    """The buckets of several classes with more texts than one turn aligns with each other."""
+    """The buckets of several classes with too many texts to align them all with each other."""
     return (
         buckets.groupBy(_BUCKET)
         .agg(F.count("*").alias("n"), F.min("class").alias("low"), F.max("class").alias("high"))
-        .where((F.col("n") > PIVOTS + 1) & (F.col("low") != F.col("high")))
+        .where((F.col("n") > FEW_TEXTS) & (F.col("low") != F.col("high")))
         .select(_BUCKET)
     )
 
@@ -260,11 +259,11 @@ def near_duplicate_classes(
     class of its own. Ids are integers that occur once and are never null.
 
     Copies are reduced to one text before any comparison. Within a bucket of
-    texts that share a sketch value, each text is first aligned with one pivot. Then
-    crowded buckets are split by a second shared value. The second turn aligns all
-    pairs of the buckets that are small by then, and the texts of larger ones with a
-    few pivots. The third aligns all texts of buckets that are still crowded and not
-    yet one class, unless their rarest shingles rule out that they are alike.
+    texts that share a sketch value, each text is first aligned with one pivot, which
+    settles most large groups. Then crowded buckets are split by a second shared value. The
+    second turn aligns all pairs of the buckets that are small by then. The third aligns all texts of
+    buckets that are still crowded and not yet one class, unless their rarest shingles rule out
+    that they are alike.
     """
     use_small_batches(documents.sparkSession)
     text = F.col(text_column)
@@ -303,8 +302,11 @@ def near_duplicate_classes(
         if turn == 1:
             finer = _split_by_second_value(buckets, sketches, values)
             buckets = StoredTable(finer, "near_duplicates/finer_buckets", few_files=True).rows
-        if turn < 2:
-            candidates = _candidates(buckets, turn, threshold)
+        if turn == 0:
+            candidates = _candidates(buckets, 1, threshold)
+        elif turn == 1:
+            few = buckets.join(_crowded(buckets), _BUCKET, "left_anti")
+            candidates = _candidates(few, FEW_TEXTS, threshold)
         else:
             crowded = buckets.join(_crowded(buckets), _BUCKET, "left_semi").select("id", "size", "class").distinct()
             texts_left = StoredTable(crowded, "near_duplicates/crowded_texts", few_files=True).rows
