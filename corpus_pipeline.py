@@ -23,9 +23,15 @@ from starforge.session import job_dir
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without any text in a language: null texts and texts without letters."""
+    """Drop documents without any text in a language, and name the language of those without a label.
+
+    Rejected are null texts and texts without letters. If no document has a label, none gets one.
+    """
     predict = language_of(spark, fit_language_model(docs))
-    return docs.where(predict("text")["lang"] != UNDETERMINED)
+    named = docs.withColumn("found", predict("text")["lang"])
+    known = F.when(F.col("found") != UNDETERMINED, F.col("found"))
+    readable = named.where((F.col("found") != UNDETERMINED) | F.col("text").rlike(r"\p{L}"))
+    return readable.withColumn("lang", F.coalesce("lang", known)).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
