@@ -202,7 +202,13 @@ def _rare_candidates(texts: DataFrame, profiles: DataFrame, threshold: float) ->
         "near_duplicates/rare_shingles", few_files=True,
     ).rows
     parts = F.ceil(F.col("count") / TEXTS_AT_ONCE).cast("int").alias("parts")
-    shared = rare.groupBy("shingle").count().where("count > 1").select("shingle", parts)
+    # texts of one class need no comparison, however many of them share a shingle
+    shared = (
+        rare.groupBy("shingle")
+        .agg(F.count("*").alias("count"), F.min("class").alias("low"), F.max("class").alias("high"))
+        .where("low != high")
+        .select("shingle", parts)
+    )
     # texts with a common shingle are dealt over parts, and each two parts are joined by themselves
     dealt = rare.join(shared, "shingle").withColumn("part", F.pmod(F.xxhash64("id"), "parts").cast("int"))
     every_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
