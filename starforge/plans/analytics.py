@@ -267,6 +267,29 @@ def commenter_leaderboard(records: DataFrame, n: int = 100) -> DataFrame:
     )
 
 
+def comment_peaks(records: DataFrame, minutes: int = 60) -> DataFrame:
+    """Per post, the ``minutes`` with the most comments, starting at one of them; the earliest if several are equal.
+
+    Comments are counted within one day of a post at a time, together with those of the next day that a window
+    begun on that day can reach, so a post with very many comments is spread over many tasks.
+    """
+    day, width = 86_400_000_000, minutes * 60_000_000
+    timed = unique_comments(records).where("post_id IS NOT NULL AND comment_timestamp IS NOT NULL")
+    at = F.unix_micros("comment_timestamp")
+    instants = timed.groupBy("post_id", at.alias("at")).agg(F.count(F.lit(1)).alias("n"))
+    own, first = F.floor(F.col("at") / day), F.floor((F.col("at") - width + 1) / day)
+    spread = instants.withColumn("own", own).withColumn("day", F.explode(F.sequence(first, own)))
+    ahead = Window.partitionBy("post_id", "day").orderBy("at").rangeBetween(0, width - 1)
+    windows = spread.withColumn("within", F.sum("n").over(ahead)).where("day = own")
+    peaks = windows.groupBy("post_id").agg(
+        F.max(F.struct("within", -F.col("at"))).alias("peak"), F.sum("n").alias("comments")
+    )
+    return peaks.select(
+        "post_id", F.timestamp_micros(-F.col("peak.col2")).alias("peak_start"),
+        F.col("peak.within").alias("peak_comments"), "comments",
+    )
+
+
 def self_comment_share(records: DataFrame) -> DataFrame:
     """Per author with comments received: how many are the author's own replies."""
     c = unique_comments(records).join(post_authors(records), "post_id")

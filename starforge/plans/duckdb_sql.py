@@ -874,6 +874,17 @@ LEFT JOIN versions v ON v.user_id = pm.user_id AND CASE
 """
 )
 
+COMMENT_PEAKS = _with(
+    """
+SELECT post_id, comment_timestamp AS peak_start, within AS peak_comments, comments FROM (
+  SELECT post_id, comment_timestamp, count(*) OVER (PARTITION BY post_id) AS comments,
+    count(*) OVER (PARTITION BY post_id ORDER BY comment_timestamp
+      RANGE BETWEEN CURRENT ROW AND INTERVAL 3599999999 MICROSECONDS FOLLOWING) AS within
+  FROM uc WHERE post_id IS NOT NULL AND comment_timestamp IS NOT NULL
+) QUALIFY row_number() OVER (PARTITION BY post_id ORDER BY within DESC, comment_timestamp) = 1
+"""
+)
+
 # Query name -> SQL, for the queries stated here.
 BY_QUERY = {
     "user_dim": USER_DIM,
@@ -939,4 +950,5 @@ BY_QUERY = {
     "load_preview": LOAD_PREVIEW,
     "refresh_engagement_fact": REFRESH_ENGAGEMENT_FACT,
     "engagement_mart": ENGAGEMENT_MART,
+    "comment_peaks": COMMENT_PEAKS,
 }

@@ -301,6 +301,11 @@ def reciprocal_commenters_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.reciprocal_commenters(_records(spark, data_dir, comment_text=True))
 
 
+def comment_peaks_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The liveliest hour of each post's discussion."""
+    return analytics.comment_peaks(_records(spark, data_dir, comment_text=True))
+
+
 def signup_cohort_activity_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Signup-month cohorts and their active authors in each month since signup."""
     return analytics.signup_cohort_activity(_records(spark, data_dir))
