@@ -1,7 +1,7 @@
 """Chat formatting: conversations of any known layout to one training text each.
 
-The layout of a table is recognised by a hash of its nested field paths, which
-selects a declarative mapping to canonical turns. Turns are then written in one
+The layouts of a table are recognised by hashes of its nested field paths, which
+select declarative mappings to canonical turns. Turns are then written in one
 template. Control strings inside a text are escaped with one more backslash
 after their first character, which reading back removes again.
 """
@@ -44,6 +44,12 @@ def _one(role: str, text: str) -> str:
     return f"named_struct('role', '{role}', 'text', cast({text} as string))"
 
 
+def _pair(question: str, answer: str, given: str | None = None) -> str:
+    """A question and its answer; no turns if both are null."""
+    turns = f"array({_one('user', question)}, {_one('assistant', answer)})"
+    return f"if({given or question} is null and {answer} is null, null, {turns})"
+
+
 # Field paths of each known layout, and the expression that gives its turns
 _LAYOUTS = {
     ("messages.role", "messages.content"): (
@@ -53,11 +59,9 @@ _LAYOUTS = {
         "transform(conversations, m -> named_struct("
         f"'role', coalesce({_ROLES}[m.from], m.from), 'text', cast(m.value as string)))"
     ),
-    ("prompt", "response"): f"array({_one('user', 'prompt')}, {_one('assistant', 'response')})",
-    ("instruction", "input", "output"): (
-        f"array({_one('user', "concat_ws('\\n\\n', instruction, nullif(input, ''))")}, "
-        f"{_one('assistant', 'output')})"
-    ),
+    ("prompt", "response"): _pair("prompt", "response"),
+    ("instruction", "input", "output"): _pair("concat_ws('\\n\\n', instruction, nullif(input, ''))", "output", "instruction"),
+    ("instruction", "output"): _pair("instruction", "output"),
     ("conv_id", "turn", "role", "text"): None,  # a row per turn: gathered first
 }
 MAPPINGS = {layout_hash(list(paths)): (paths, turns) for paths, turns in _LAYOUTS.items()}
@@ -66,22 +70,21 @@ MAPPINGS = {layout_hash(list(paths)): (paths, turns) for paths, turns in _LAYOUT
 def canonical_turns(table: DataFrame, id_column: str = "conv_id") -> DataFrame:
     """One row per conversation: its id and ``turns``, an array of ``role`` and ``text``.
 
-    The mapping is chosen by the hash of the field paths under the columns that
-    a layout uses; other columns are ignored. Null roles and texts become empty,
-    null conversations have no turns. Turns that come as rows are put in order of
+    A layout is present if the table's fields of the same paths have its hash; all other fields are ignored.
+    Where a table has several layouts, each row takes the first one in which it has turns. Null roles and
+    texts become empty, null conversations have no turns. Turns that come as rows are put in order of
     ``turn``; rows with equal or null numbers follow the order of role and text.
     """
-    for wanted, (paths, turns) in MAPPINGS.items():
-        columns = {p.split(".")[0] for p in paths}
-        if wanted == layout_hash([p for p in field_paths(table.schema) if p.split(".")[0] in columns]):
-            break
-    else:
-        raise ValueError(f"no mapping for the fields {field_paths(table.schema)}")
-    if turns is None:
+    present = set(field_paths(table.schema))
+    mappings = [turns for wanted, (paths, turns) in MAPPINGS.items() if layout_hash(list(present & set(paths))) == wanted]
+    if not mappings:
+        raise ValueError(f"no mapping for the fields {sorted(present)}")
+    nested = [F.when(F.size(F.expr(turns)) > 0, F.expr(turns)) for turns in mappings if turns]
+    if not nested:
         row = F.struct("turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
         found = table.groupBy(id_column).agg(F.sort_array(F.collect_list(row)).alias("turns"))
     else:
-        found = table.select(id_column, F.coalesce(F.expr(turns), F.array()).alias("turns"))
+        found = table.select(id_column, F.coalesce(*nested, F.array()).alias("turns"))
     clean = "transform(turns, t -> named_struct('role', coalesce(t.role, ''), 'text', coalesce(t.text, '')))"
     return found.select(id_column, F.expr(clean).alias("turns"))
 

@@ -304,6 +304,21 @@ def test_layouts_map_to_the_same_turns(spark):
         assert [tuple(t) for t in found] == [("user", "q"), ("assistant", "a")]
 
 
+def test_layouts_mixed_in_one_table(spark):
+    """Made-up conversations: every row takes the layout that it uses, whatever other fields there are."""
+    schema = (
+        "conv_id long, messages array<struct<role string, content string, tokens int>>, prompt string, response string, "
+        "instruction string, output string, turn int"
+    )
+    rows = [
+        (1, [("user", "q", 1), ("assistant", "a", 2)], None, None, None, None, 0), (2, None, "q", "a", None, None, 0),
+        (3, [], None, None, "q", "a", 0), (4, None, None, None, None, None, 0), (5, None, "q", None, None, None, 0),
+    ]
+    found = {r.conv_id: [tuple(t) for t in r.turns] for r in chat.canonical_turns(spark.createDataFrame(rows, schema)).collect()}
+    pair = [("user", "q"), ("assistant", "a")]
+    assert found == {1: pair, 2: pair, 3: pair, 4: [], 5: [("user", "q"), ("assistant", "")]}
+
+
 def test_main_text_of_pages(spark):
     menu = "home news sport culture money travel food weather contact"
     article = "<nav>x</nav><article><h1>T &amp; t</h1><p>One<br>two</p><div class='ad'>buy</div></article><footer>f</footer>"
