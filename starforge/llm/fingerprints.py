@@ -14,14 +14,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.llm.shingles import shingle_hashes, word_hashes
 from starforge.llm.tasks import use_small_batches
-from starforge.session import shared_dir
 
 KEPT_FRACTION = 1 / 4  # leaves a text of 50 words about a dozen hashes to estimate from
+RANGES_PER_PARTITION = 4
 _BITS = 40
 _BELOW = np.uint64(int(KEPT_FRACTION * 2**_BITS))
 
@@ -80,79 +80,49 @@ def _compare(doc: int, text: str, own: np.ndarray, following: str, other: np.nda
     )
 
 
-def _along_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Compare each document with the next one of a sorted partition.
-
-    The partition's first and last texts are passed on as ``edge`` rows, as the
-    last document's successor stands in another partition.
-    """
-    columns = [c.split()[0] for c in _COMPARED.split(", ")] + ["edge", "text"]
-    blank = (None,) * 6
+def _along_ranges(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Compare each document with the next one; a range's last row is a copy of the document after it."""
     last = None
     for batch in batches:
         rows = []
-        for doc, text in zip(batch["doc_id"].tolist(), batch["text"], strict=True):
+        for doc, copied, text in zip(batch["doc_id"].tolist(), batch["copied"], batch["text"], strict=True):
             current = doc, text or "", sketch(text)
-            if last is None:
-                rows.append((doc, *blank, 0, current[1]))
-            else:
-                rows.append((*_compare(*last, *current[1:]), None, None))
-            last = current
-        yield pd.DataFrame(rows, columns=columns).astype({"n_chars": "Int64", "edge": "Int32"})
-    if last is not None:
-        rows = [(last[0], *blank, 1, last[1])]
-        yield pd.DataFrame(rows, columns=columns).astype({"n_chars": "Int64", "edge": "Int32"})
-
-
-def _compare_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        rows = [
-            _compare(doc, text, sketch(text), following, sketch(following))
-            for doc, text, following in batch.itertuples(index=False)
-        ]
+            if last is not None:
+                rows.append(_compare(*last, *current[1:]))
+            last = None if copied else current
         yield pd.DataFrame(rows, columns=[c.split()[0] for c in _COMPARED.split(", ")])
 
 
+def range_starts(documents: DataFrame) -> np.ndarray:
+    """The first ids of ranges of about equal numbers of documents, a few for each shuffle partition."""
+    ranges = RANGES_PER_PARTITION * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shares = [k / ranges for k in range(1, ranges)]
+    first, starts = documents.agg(F.min("doc_id"), F.percentile_approx("doc_id", shares, 20 * ranges)).first()
+    return np.unique(np.array([] if first is None else [first, *starts], dtype=np.int64))
+
+
 def compare_with_successors(documents: DataFrame) -> DataFrame:
     """Fingerprint each document, its edited text and its successor by ``doc_id``.
 
     The edited text ends in the start of the next document (after the last one
     comes the first). Null text counts as empty. ``doc_id`` is unique and not null.
-    Documents are sorted over the cluster once; only the first and last text of
-    each partition are matched up afterwards.
+    The documents are dealt out by ranges of ids, found from the ids alone. Each range also gets a copy of
+    the first document after it, so one pass over the texts compares all neighbours.
     """
-    spark = documents.sparkSession
-    shared_dir(spark)
-    use_small_batches(spark)
-    compared = (
-        documents.select(F.col("doc_id").cast("long"), "text")
-        .repartitionByRange("doc_id")
-        .sortWithinPartitions("doc_id")
-        .mapInPandas(_along_partition, f"{_COMPARED}, edge int, text string")
-        .checkpoint()
-    )
-    edges = compared.where("edge is not null").select("doc_id", "edge", "text")
-    # two rows per partition, without their texts
-    order = Window.orderBy("doc_id", "edge")
-    everything = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    successors = (
-        edges.select(
-            "doc_id",
-            "edge",
-            F.coalesce(F.lead("doc_id").over(order), F.first("doc_id").over(everything)).alias("next_id"),
-        )
-        .where("edge = 1")
-        .drop("edge")
-    )
-    heads = edges.where("edge = 0").select(F.col("doc_id").alias("next_id"), F.col("text").alias("following"))
-    tails = edges.where("edge = 1").select("doc_id", "text")
-    last = (
-        tails.join(successors, "doc_id")
-        .join(heads, "next_id")
-        .select("doc_id", "text", "following")
-        .mapInPandas(_compare_pairs, _COMPARED)
-    )
-    return compared.where("edge is null").drop("edge", "text").unionByName(last)
+    use_small_batches(documents.sparkSession)
+    documents = documents.select(F.col("doc_id").cast("long"), "text")
+    starts = range_starts(documents)
+
+    @F.pandas_udf("array<struct<range: int, copied: boolean>>")
+    def places(ids: pd.Series) -> pd.Series:
+        found = np.searchsorted(starts, ids, side="right") - 1
+        own = [[{"range": r, "copied": False}] for r in found.tolist()]
+        for row in np.flatnonzero(starts[found] == ids.to_numpy()).tolist():
+            own[row].append({"range": (int(found[row]) - 1) % len(starts), "copied": True})
+        return pd.Series(own, dtype=object)
+
+    dealt = documents.select("doc_id", "text", F.inline(places("doc_id"))).repartition("range")
+    return dealt.sortWithinPartitions("range", "copied", "doc_id").mapInPandas(_along_ranges, _COMPARED)
 
 
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
