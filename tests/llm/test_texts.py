@@ -7,6 +7,7 @@ import os
 import random
 import re
 import zlib
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -134,9 +135,9 @@ def test_intact_passages_of_edited_copies_are_found(spark):
 @pytest.mark.parametrize("sample", [*ODD_TEXTS[1:], "it's <|endoftext|> 's", prose(50)])
 def test_token_ids_match_the_tokenizer_file(sample):
     folder = os.environ["TOKENIZER_DIR"]
-    with open(f"{folder}/byte_bpe_50k.tiktoken", "rb") as file:
-        encoder = packing.TokenEncoder(file.read())
-    tokenizer = Tokenizer.from_file(f"{folder}/byte_bpe_50k.json")
+    files = [Path(folder, f"byte_bpe_50k.{kind}").read_bytes() for kind in ("tiktoken", "json")]
+    encoder = packing.TokenEncoder(*files)
+    tokenizer = Tokenizer.from_str(files[1].decode())
     ids = tokenizer.encode(sample, add_special_tokens=False).ids
     assert encoder.encode(sample) == b"".join(i.to_bytes(4, "little") for i in ids)
 
