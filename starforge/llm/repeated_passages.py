@@ -1,21 +1,19 @@
 """Passages of fifty or more words that repeat in several documents.
 
-For a hash function, all stretches of a text whose smallest shingle hash is the
-same form one compact window. A Cartesian tree over the hashes, built only as
-deep as stretches are long enough, gives these windows: about two per passage
-length instead of one per stretch. Windows of different documents with the same
-smallest shingle mark places to compare; their intervals are joined over the
-hash functions, and the passages are verified there. Around places that many
-documents have in common, every stretch of passage length is looked up by itself.
+Compact windows of different documents with the same smallest shingle mark places
+to compare; their intervals are joined over the hash functions, and the passages
+are verified there. Around places that many documents have in common, every
+stretch of passage length is looked up by itself.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starforge.llm.shared_windows import shared_windows
 from starforge.llm.shingles import WORDS_PER_SHINGLE, mix, shingle_hashes, word_hashes
 from starforge.llm.tasks import StoredTable, use_small_batches
 from starforge.session import shared_dir
@@ -25,44 +23,10 @@ SIMILARITY = 0.8
 HASH_FUNCTIONS = 4  # with two, one in twenty short passages with a changed word or two has no key in common
 FEW_TEXTS = 8  # with the same key, all compared with each other
 
-_MULTIPLIERS = mix(np.arange(101, 117, dtype=np.uint64)) | np.uint64(1)
-_WINDOWS = "n_words int, windows array<struct<key: long, first: int, last: int, at: int>>"
-_STRETCHES = "array<struct<key: long, first: int, last: int>>"
+_PROFILE = "n_words int, shingles binary, stretches array<struct<key: long, first: int, last: int>>"
 _PASSAGES = "array<struct<side: int, first_word: int, last_word: int>>"
 
 
-def compact_windows(ranks: np.ndarray, least: int) -> list[tuple[int, int, int]]:
-    """(first, smallest, last) of every node of the Cartesian tree that spans ``least`` values."""
-    found, open_ranges = [], [(0, ranks.size)]
-    while open_ranges:
-        first, end = open_ranges.pop()
-        if end - first >= least:
-            smallest = first + int(ranks[first:end].argmin())
-            found.append((first, smallest, end - 1))
-            open_ranges += [(first, smallest), (smallest + 1, end)]
-    return found
-
-
-def window_keys(shingles: np.ndarray, words: int, functions: int) -> list[dict]:
-    """The windows of a text with their keys.
-
-    A key joins the smallest shingle with the one 20 words before or after it,
-    since a repeated passage holds at least one of these pairs; a short common
-    line holds none. Windows at an edge of the text keep the pairs that exist.
-    """
-    least = words - WORDS_PER_SHINGLE + 1
-    reach = (least - 1) // 2
-    keys = []
-    for number, multiplier in enumerate(_MULTIPLIERS[:functions]):
-        windows = np.array(compact_windows(shingles * multiplier, least), dtype=np.int64).reshape(-1, 3)
-        for side in (-reach, reach):
-            other = windows[:, 1] + side
-            inside = windows[(other >= windows[:, 0]) & (other <= windows[:, 2])]
-            pair = shingles[inside[:, 1]] * np.uint64(31 + number) + shingles[inside[:, 1] + side]
-            keys.append(np.column_stack([mix(pair + np.uint64(side > 0)).view(np.int64), inside[:, [0, 2, 1]]]))
-    return [{"key": k, "first": a, "last": b, "at": at} for k, a, b, at in np.concatenate(keys).tolist()]
-
-
 def stretch_keys(words: np.ndarray, places: np.ndarray, length: int) -> list[dict]:
     """Two keys for each stretch of ``length`` words that holds one of the shingles at ``places``.
 
@@ -114,21 +78,27 @@ def _dense_parts(hits: np.ndarray, least: int) -> list[tuple[int, int]]:
     return parts
 
 
-def _profile(texts: pd.Series) -> pd.Series:
-    found = [(shingle_hashes(word_hashes(t)) >> np.uint64(32)).astype("<u4").tobytes() for t in texts]
-    return pd.Series(found, dtype=object)
+def _profiler(words: int):
+    def profile(texts: pd.Series, places: pd.Series) -> pd.DataFrame:
+        """Half of each shingle's hash, and the stretches around the given places."""
+        hashes = [word_hashes(t) for t in texts]
+        halves = [(shingle_hashes(h) >> np.uint64(32)).astype("<u4").tobytes() for h in hashes]
+        stretches = [
+            stretch_keys(h, np.asarray(p), words) if len(p) else [] for h, p in zip(hashes, places, strict=True)
+        ]
+        return pd.DataFrame({"n_words": [h.size for h in hashes], "shingles": halves, "stretches": stretches})
+
+    return F.pandas_udf(profile, _PROFILE)
 
 
 def _verifier(words: int):
     least = words - WORDS_PER_SHINGLE + 1
 
-    def verify(
-        left: pd.Series, right: pd.Series, a0: pd.Series, a1: pd.Series, b0: pd.Series, b1: pd.Series
-    ) -> pd.Series:
-        """Passages of the left (side 0) and the right text (side 1) within their intervals."""
+    def verify(left: pd.Series, right: pd.Series, a0: pd.Series, b0: pd.Series) -> pd.Series:
+        """Passages of the left (side 0) and the right interval (side 1), which start at a0 and b0."""
         found = []
-        for a, b, i, j, k, m in zip(left, right, a0, a1, b0, b1, strict=True):
-            own, other = np.frombuffer(a, "<u4")[i : j + 1], np.frombuffer(b, "<u4")[k : m + 1]
+        for a, b, i, k in zip(left, right, a0, b0, strict=True):
+            own, other = np.frombuffer(a, "<u4"), np.frombuffer(b, "<u4")
             found.append(
                 [
                     {"side": side, "first_word": at + x, "last_word": at + y + WORDS_PER_SHINGLE - 1}
@@ -148,7 +118,7 @@ def _with_pivots(entries: DataFrame, *order: str) -> DataFrame:
         .agg(
             F.min("id").alias("lowest"),
             F.max("id").alias("highest"),
-            F.min_by(F.struct("id", "first", "last"), F.xxhash64(*order)).alias("pivot"),
+            F.min_by(F.struct("id", "first", "last"), F.struct(F.xxhash64(*order), "first")).alias("pivot"),
         )
         .where("lowest != highest")
         .select("key", "pivot")
@@ -175,43 +145,26 @@ def repeated_passages(
     shared_dir(spark)
     use_small_batches(spark)
     source = documents.select("doc_id", "text").where("text is not null")
-    copies = source.select("doc_id", F.md5("text").alias("same")).checkpoint()
+    copies = source.select(
+        "doc_id",
+        F.md5("text").alias("same"),
+        F.xxhash64("text").alias("text_hash"),
+        F.octet_length("text").alias("size"),
+    ).checkpoint()
     texts = (
         copies.groupBy("same")
-        .agg(F.min("doc_id").alias("id"), F.max("doc_id").alias("twin"))
-        .checkpoint()
-    )
-
-    def windows_of(batch: pd.Series) -> pd.DataFrame:
-        hashes = [word_hashes(t) for t in batch]
-        keys = [window_keys(shingle_hashes(h), words, functions) for h in hashes]
-        return pd.DataFrame({"n_words": [h.size for h in hashes], "windows": keys})
-
-    stored = StoredTable(
-        source.select(
-            F.col("doc_id").alias("id"), F.pandas_udf(windows_of, _WINDOWS)("text").alias("found")
-        ).select("id", "found.*"),
-        "windows",
-    )
-    whole = (
-        stored.rows.where(F.col("n_words") >= words)
-        .join(texts.where("id != twin").select("id", "twin"), "id")
-        .select(
-            "id",
-            F.lit(0).alias("first_word"),
-            (F.col("n_words") - 1).alias("last_word"),
-            F.col("twin").alias("other_id"),
-        )
+        .agg(F.min("doc_id").alias("id"), F.max("doc_id").alias("twin"), F.first("text_hash").alias("text_hash"))
         .checkpoint()
     )
-    # most keys occur once: they go before anything else is shuffled
-    windows = stored.rows.select("id", F.inline("windows"))
-    repeated = windows.groupBy("key").count().where("count > 1").select("key")
+    text_bytes = copies.agg(F.sum("size")).first()[0] or 0
+    hashed = source.select(F.xxhash64("text").alias("text_hash"), "text")
     shared = StoredTable(
-        windows.join(repeated, "key", "left_semi").join(texts.select("id"), "id", "left_semi"),
+        shared_windows(hashed, text_bytes, words, functions)
+        .join(texts.select("text_hash", "id"), "text_hash")
+        .dropDuplicates(["text_hash", "id", "key", "at"])
+        .drop("text_hash"),
         "shared-windows",
     )
-    stored.drop()
     sizes = shared.rows.groupBy("key").count().where("count > 2")
     few = shared.rows.join(sizes.where(F.col("count") <= FEW_TEXTS), "key", "left_semi")
     all_of_few = (
@@ -220,26 +173,38 @@ def repeated_passages(
         .where("id > pivot.id")
         .select("id", "first", "last", "pivot")
     )
+    crowded = shared.rows.join(sizes.where(F.col("count") > FEW_TEXTS), "key", "left_semi")
+    copied = texts.where("id != twin")
+    no_place = F.lit(None).cast("int").alias("at")
     places = (
-        shared.rows.join(sizes.where(F.col("count") > FEW_TEXTS), "key", "left_semi")
+        crowded.select("id", "at")
+        .unionByName(shared.rows.select("id", no_place))
+        .unionByName(copied.select("id", no_place))
         .groupBy("id")
         .agg(F.collect_set("at").alias("places"))
     )
-
-    def stretches_of(batch: pd.Series, at: pd.Series) -> pd.Series:
-        found = [stretch_keys(word_hashes(t), np.asarray(p), words) for t, p in zip(batch, at, strict=True)]
-        return pd.Series(found, dtype=object)
-
-    stretches = StoredTable(
+    profiles = StoredTable(
         source.withColumnRenamed("doc_id", "id")
         .join(places, "id")
-        .select("id", F.inline(F.pandas_udf(stretches_of, _STRETCHES)("text", "places"))),
-        "passage-stretches",
+        .select("id", _profiler(words)("text", "places").alias("profile"))
+        .select("id", "profile.*"),
+        "passage-profiles",
     )
+    whole = (
+        profiles.rows.where(F.col("n_words") >= words)
+        .join(copied.select("id", "twin"), "id")
+        .select(
+            "id",
+            F.lit(0).alias("first_word"),
+            (F.col("n_words") - 1).alias("last_word"),
+            F.col("twin").alias("other_id"),
+        )
+    )
+    stretches = profiles.rows.select("id", F.inline("stretches"))
     pairs = (
         _with_pivots(shared.rows, "id", "key")
         .unionByName(all_of_few)
-        .unionByName(_with_pivots(stretches.rows, "id"))
+        .unionByName(_with_pivots(stretches, "id"))
         .groupBy("id", F.col("pivot.id").alias("pivot"))
         .agg(
             F.min("first").alias("a0"),
@@ -250,22 +215,18 @@ def repeated_passages(
         .checkpoint()
     )
     shared.drop()
-    stretches.drop()
-    involved = pairs.select("id").union(pairs.select("pivot")).distinct()
-    profiles = (
-        source.withColumnRenamed("doc_id", "id")
-        .join(involved, "id", "left_semi")
-        .select("id", F.pandas_udf(_profile, "binary")("text").alias("shingles"))
-        .checkpoint()
-    )
+
+    def interval(first: str, last: str) -> Column:
+        """The shingles of an interval, cut out before they are shuffled on."""
+        return F.substring("shingles", F.col(first) * 4 + 1, (F.col(last) - F.col(first) + 1) * 4)
+
+    shingles = profiles.rows.select("id", "shingles")
     verified = (
-        pairs.join(profiles, "id")
-        .join(profiles.select(F.col("id").alias("pivot"), F.col("shingles").alias("others")), "pivot")
-        .select(
-            "id",
-            "pivot",
-            F.inline(_verifier(words)("shingles", "others", "a0", "a1", "b0", "b1")),
-        )
+        pairs.join(shingles, "id")
+        .select("id", "pivot", "a0", "b0", "b1", interval("a0", "a1").alias("left"))
+        .join(shingles.withColumnRenamed("id", "pivot"), "pivot")
+        .select("id", "pivot", "a0", "b0", "left", interval("b0", "b1").alias("right"))
+        .select("id", "pivot", F.inline(_verifier(words)("left", "right", "a0", "b0")))
     )
     passages = (
         verified.select(
@@ -279,6 +240,7 @@ def repeated_passages(
         .agg(F.min("other_id").alias("other_id"))
         .checkpoint()
     )
+    profiles.drop()
     return (
         copies.join(texts.select("same", "id"), "same")
         .join(passages, "id")

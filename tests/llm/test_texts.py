@@ -24,6 +24,7 @@ from starforge.llm import (
     personal_data,
     repeated_passages,
     revisits,
+    shared_windows,
     shingles,
 )
 
@@ -95,7 +96,7 @@ def test_passages_of_fifty_words_are_found_and_shorter_ones_are_not(spark):
 def test_passages_with_changed_words_share_a_key():
     def keys(text):
         hashes = shingles.shingle_hashes(shingles.word_hashes(text))
-        return {k["key"] for k in repeated_passages.window_keys(hashes, 50, repeated_passages.HASH_FUNCTIONS)}
+        return {k["key"] for k in shared_windows.window_keys(hashes, 50, repeated_passages.HASH_FUNCTIONS)}
 
     lost = 0
     for n in range(1000):
