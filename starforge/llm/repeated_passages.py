@@ -31,7 +31,8 @@ def stretch_keys(words: np.ndarray, places: np.ndarray, length: int) -> list[dic
     """Two keys for each stretch of ``length`` words that holds one of the shingles at ``places``.
 
     One stands for all its words, the other for its first and last shingle only,
-    so that stretches with a changed word in between can meet too.
+    so that stretches with a changed word in between can meet too. A key that
+    occurs at several places spans them all.
     """
     least = length - WORDS_PER_SHINGLE + 1
     starts = np.unique(places[:, None] - np.arange(least))
@@ -39,9 +40,12 @@ def stretch_keys(words: np.ndarray, places: np.ndarray, length: int) -> list[dic
     shingles = shingle_hashes(words)
     ends = mix(shingles[starts] * np.uint64(29) + shingles[starts + least - 1])
     keys = np.concatenate([shingle_hashes(words, length)[starts], ends]).view(np.int64)
+    starts = np.tile(starts, 2)
+    found, first = np.unique(keys, return_index=True)
+    last = keys.size - 1 - np.unique(keys[::-1], return_index=True)[1]
     return [
-        {"key": k, "first": a, "last": a + least - 1}
-        for k, a in zip(keys.tolist(), starts.tolist() * 2, strict=True)
+        {"key": k, "first": a, "last": b + least - 1}
+        for k, a, b in zip(found.tolist(), starts[first].tolist(), starts[last].tolist(), strict=True)
     ]
 
 
@@ -118,7 +122,7 @@ def _with_pivots(entries: DataFrame, *order: str) -> DataFrame:
         .agg(
             F.min("id").alias("lowest"),
             F.max("id").alias("highest"),
-            F.min_by(F.struct("id", "first", "last"), F.struct(F.xxhash64(*order), "first")).alias("pivot"),
+            F.min_by(F.struct("id", "first", "last"), F.struct(F.xxhash64(*order), "id")).alias("pivot"),
         )
         .where("lowest != highest")
         .select("key", "pivot")
@@ -161,7 +165,8 @@ def repeated_passages(
     shared = StoredTable(
         shared_windows(hashed, text_bytes, words, functions)
         .join(texts.select("text_hash", "id"), "text_hash")
-        .dropDuplicates(["text_hash", "id", "key", "at"])
+        .groupBy("text_hash", "id", "key")
+        .agg(F.min("first").alias("first"), F.max("last").alias("last"), F.collect_set("at").alias("places"))
         .drop("text_hash"),
         "shared-windows",
     )
@@ -177,7 +182,7 @@ def repeated_passages(
     copied = texts.where("id != twin")
     no_place = F.lit(None).cast("int").alias("at")
     places = (
-        crowded.select("id", "at")
+        crowded.select("id", F.explode("places").alias("at"))
         .unionByName(shared.rows.select("id", no_place))
         .unionByName(copied.select("id", no_place))
         .groupBy("id")

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from starforge.llm.shingles import WORDS_PER_SHINGLE, mix, shingle_hashes, word_hashes
 
 WINDOWS_PER_PART = 1 << 19
-BYTES_PER_GROUP = 64 << 20  # of text, which has about two million windows
+BYTES_PER_GROUP = 16 << 20  # of text, which has about half a million windows
 
 _MULTIPLIERS = mix(np.arange(101, 117, dtype=np.uint64)) | np.uint64(1)
 _WINDOW = np.dtype([("key", "<i8"), ("text_hash", "<i8"), ("first", "<i4"), ("last", "<i4"), ("at", "<i4")])
