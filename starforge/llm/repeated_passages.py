@@ -55,7 +55,10 @@ def matching_runs(own: np.ndarray, other: np.ndarray, least: int) -> list[tuple[
     One changed word breaks five shingles in a row; gaps of up to two changes are bridged.
     Where that leaves too few matches, the dense parts stay: stretches that overlap are joined.
     """
-    hits = np.flatnonzero(np.isin(own, other))
+    if not other.size:
+        return []
+    known = np.sort(other)
+    hits = np.flatnonzero(known[np.searchsorted(known[:-1], own)] == own)
     if hits.size < SIMILARITY * least:
         return []
     breaks = np.flatnonzero(np.diff(hits) > 2 * WORDS_PER_SHINGLE + 1)
@@ -71,15 +74,13 @@ def _dense_parts(hits: np.ndarray, least: int) -> list[tuple[int, int]]:
     after = before + 1 - SIMILARITY
     best_to_come = np.maximum.accumulate(after[::-1])[::-1]
     furthest = np.searchsorted(-best_to_come, -before + 1e-6, side="right") - 1
-    parts: list[tuple[int, int]] = []
-    for first, last in zip(hits.tolist(), hits[furthest].tolist(), strict=True):
-        if last - first + 1 < least:
-            continue
-        if parts and first <= parts[-1][1] + 1:
-            parts[-1] = parts[-1][0], max(parts[-1][1], last)
-        else:
-            parts.append((first, last))
-    return parts
+    last = hits[furthest]
+    long_enough = last - hits + 1 >= least
+    first, last = hits[long_enough], np.maximum.accumulate(last[long_enough])
+    if not first.size:
+        return []
+    apart = np.flatnonzero(first[1:] > last[:-1] + 1)
+    return list(zip(first[np.append(0, apart + 1)].tolist(), last[np.append(apart, -1)].tolist(), strict=True))
 
 
 def _profiler(words: int):

@@ -29,13 +29,15 @@ _COLUMNS = "key long, text_hash long, first int, last int, at int"
 
 def compact_windows(ranks: np.ndarray, least: int) -> list[tuple[int, int, int]]:
     """(first, smallest, last) of every node of the Cartesian tree that spans ``least`` values."""
-    found, open_ranges = [], [(0, ranks.size)]
+    found, open_ranges = [], [(0, ranks.size)] if ranks.size >= least else []
     while open_ranges:
         first, end = open_ranges.pop()
-        if end - first >= least:
-            smallest = first + int(ranks[first:end].argmin())
-            found.append((first, smallest, end - 1))
-            open_ranges += [(first, smallest), (smallest + 1, end)]
+        smallest = first + int(ranks[first:end].argmin())
+        found.append((first, smallest, end - 1))
+        if smallest - first >= least:
+            open_ranges.append((first, smallest))
+        if end - smallest > least:
+            open_ranges.append((smallest + 1, end))
     return found
 
 
