@@ -14,6 +14,7 @@ from records import comment, frame, post, record
 from starforge.plans import jobs, migration
 from starforge.plans.etl import load_landing_batches, run_etl_array_export
 from starforge.plans.warehouse import parquet_warehouse
+from starforge.sources import files
 from starforge.sources.files import write_json_lines
 from starforge.streaming import active_users
 from starforge.streaming.records import read_hourly_comment_counts, stream_hourly_comment_counts
@@ -84,6 +85,13 @@ def test_array_exports_load_however_they_are_laid_out(spark, scratch):
         assert {r.username for r in targets["user_d"].read(spark).collect()} == {"Åsa 😀", "b"}
 
 
+def test_whole_exports_are_staged_without_asking_for_each_file(spark, scratch, monkeypatch):
+    monkeypatch.setattr(files, "_empty_files", lambda *_: pytest.fail("asked for every file by itself"))
+    source = export(f"{scratch}/export", a=json.dumps(USERS), b="[]")
+    files.stage_raw_json(spark, source, f"{scratch}/staged")
+    assert files.scan_nested_json(spark, f"{scratch}/staged").count() == len(USERS)
+
+
 def test_array_export_cut_short_loads_nothing(spark, scratch):
     """Deliberately damaged: cut in a record, between records, before the last bracket, and to nothing."""
     whole = json.dumps(USERS)
