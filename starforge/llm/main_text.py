@@ -2,7 +2,8 @@
 
 The visible blocks of a host's pages are joined into one token stream. A suffix
 array over it shows every long run of tokens that stands on several pages: menus,
-notices and other boilerplate. What the markup says is then taken into account:
+notices and other boilerplate. A large host's pages are dealt over several such
+arrays, and runs that stand in different ones are matched by their hashes. What the markup says is then taken into account:
 article text stays even if other pages quote it, and text marked as menu, advert
 or the like goes even if it is unique.
 """
@@ -16,7 +17,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.llm.tasks import use_small_batches
+from starforge.llm.shingles import mix, shingle_hashes
+from starforge.llm.tasks import StoredTable, use_small_batches
 
 REPEATED_TOKENS = 8
 SHARD_PAGES = 400
@@ -129,8 +131,23 @@ def repeated_tokens(tokens: np.ndarray, pages: np.ndarray, length: int = REPEATE
     return np.cumsum(covered[:n]) > 0
 
 
+def run_hashes(blocks: list[dict], length: int = REPEATED_TOKENS) -> np.ndarray:
+    """One hash for each run of ``length`` tokens of a page, in page order."""
+    words = [word for block in blocks for word in block["text"].split(" ")]
+    if len(words) < length:
+        return np.empty(0, dtype=np.int64)
+    tokens = mix(pd.util.hash_array(np.array(words, dtype=object)))
+    return shingle_hashes(tokens, length).view(np.int64)
+
+
+def _needs_repeats(blocks: list[dict]) -> bool:
+    """Whether a page's text depends on what its host repeats: it has text, but no article."""
+    roles = {block["role"] for block in blocks}
+    return OPEN in roles and ARTICLE not in roles
+
+
 def _extract(pages: pd.DataFrame) -> pd.DataFrame:
-    """Main texts of a host's pages."""
+    """Main texts of a host's pages; ``runs`` are hashes of runs that the host repeats, if there are several shards."""
     blocks = [
         (number, block["role"], block["text"].split(" "))
         for number, found in enumerate(pages["blocks"])
@@ -140,6 +157,11 @@ def _extract(pages: pd.DataFrame) -> pd.DataFrame:
     tokens = pd.factorize(np.array([w for *_, words in blocks for w in words], dtype=object))[0]
     owners = np.repeat(np.array([number for number, *_ in blocks], dtype=np.int64), lengths)
     repeated = repeated_tokens(tokens, owners)
+    first_tokens = np.searchsorted(owners, np.arange(len(pages)))
+    for first, found, runs in zip(first_tokens, pages["blocks"], pages["runs"], strict=True):
+        if runs is not None:
+            for start in first + np.flatnonzero(np.isin(run_hashes(found), runs)):
+                repeated[start : start + REPEATED_TOKENS] = True
     with_article = {number for number, role, _ in blocks if role == ARTICLE}
     texts: list[list[str]] = [[] for _ in range(len(pages))]
     end = 0
@@ -154,6 +176,31 @@ def _extract(pages: pd.DataFrame) -> pd.DataFrame:
     )
 
 
+def _repeated_runs(pages: DataFrame, hosts: DataFrame) -> DataFrame:
+    """For pages without an article (``repeats_of``), the hashes of their ``runs`` that other pages of the host share."""
+
+    def runs_of(batch: pd.Series) -> pd.DataFrame:
+        blocks = [page_blocks(h) for h in batch]
+        return pd.DataFrame({
+            "needed": [_needs_repeats(b) for b in blocks],
+            "runs": [np.unique(run_hashes(b)) for b in blocks],
+        })
+
+    read = F.pandas_udf(runs_of, "needed boolean, runs array<long>")
+    runs = (
+        pages.join(hosts, "host", "left_semi")
+        .select("page_id", "host", read("html").alias("of"))
+        .select("page_id", "host", "of.needed", F.explode("of.runs").alias("run"))
+    )
+    shared = runs.groupBy("host", "run").agg(F.count("*").alias("pages"), F.max("needed").alias("needed"))
+    return (
+        runs.where("needed")
+        .join(shared.where("pages > 1 AND needed").select("host", "run"), ["host", "run"])
+        .groupBy(F.col("page_id").alias("repeats_of"), F.col("host").alias("repeats_host"))
+        .agg(F.collect_set("run").alias("runs"))
+    )
+
+
 def main_texts(pages: DataFrame, shard_pages: int = SHARD_PAGES) -> DataFrame:
     """The main text of every page (``page_id``, ``url``, ``html``).
 
@@ -162,22 +209,37 @@ def main_texts(pages: DataFrame, shard_pages: int = SHARD_PAGES) -> DataFrame:
     all its blocks but marked margins and runs of tokens repeated on the host.
     Null html gives empty text. Pages without a URL are taken as one host.
 
-    A host with many pages is dealt over shards of about ``shard_pages`` pages;
-    boilerplate is frequent enough to be repeated in each of them.
+    A host with many pages is dealt over shards of about ``shard_pages`` pages.
+    Runs repeated in different shards are found too, so the texts don't depend on it.
     """
     use_small_batches(pages.sparkSession)
 
     def blocks_of(batch: pd.Series) -> pd.Series:
         return pd.Series([page_blocks(h) for h in batch], dtype=object)
 
+    def needs_repeats(batch: pd.Series) -> pd.Series:
+        return pd.Series([_needs_repeats(page_blocks(h)) for h in batch], dtype=bool)
+
     host = F.lower(F.coalesce(F.regexp_extract("url", "^[^/]*//([^/?#]*)", 1), F.lit("")))
-    sizes = pages.select(host.alias("host")).groupBy("host").count().where(F.col("count") > shard_pages)
+    pages = pages.select("page_id", "url", "html", host.alias("host"))
+    sizes = pages.groupBy("host").count().where(F.col("count") > shard_pages)
     large = sizes.select("host", F.ceil(F.col("count") / shard_pages).alias("shards"))
     if large.count() <= BROADCAST_HOSTS:  # else Spark shuffles the pages for the join
         large = F.broadcast(large)
+    without_article = F.pandas_udf(needs_repeats, "boolean")("html")
+    hosts = StoredTable(
+        pages.join(large, "host", "left_semi").where(without_article).select("host").distinct(),
+        "main_text/hosts", few_files=True,
+    ).rows
+    if hosts.isEmpty():
+        pages = pages.withColumn("runs", F.lit(None).cast("array<long>"))
+    else:
+        runs = StoredTable(_repeated_runs(pages, hosts), "main_text/runs").rows
+        same_page = F.col("page_id").eqNullSafe(F.col("repeats_of")) & (F.col("host") == F.col("repeats_host"))
+        pages = pages.join(runs, same_page, "left")
     read = F.pandas_udf(blocks_of, "array<struct<role: string, text: string>>")
     return (
-        pages.select("page_id", "url", host.alias("host"), read("html").alias("blocks"))
+        pages.select("page_id", "url", "host", "runs", read("html").alias("blocks"))
         .join(large, "host", "left")
         # one column, so that pages already dealt by host are dealt anew by shard
         .withColumn("part", F.pmod(F.xxhash64("page_id"), F.coalesce("shards", F.lit(1))))

@@ -330,6 +330,18 @@ def test_main_text_of_pages(spark):
     assert {r.page_id: r.text for r in out.collect()} == {1: "T & t One two", 2: "first story", 3: "second story", 4: ""}
 
 
+def test_main_text_is_the_same_however_many_pages_share_a_task(spark):
+    menu = "home news sport culture money travel food weather contact"
+    pages = [(n, "http://h.example/", f"<p>{menu}</p><p>{n} stories</p>") for n in range(9)]
+    pages += [(9, "http://h.example/", f"<article>all of {menu} again</article>"), (10, "http://h.example/", f"<p>{menu[5:]} a {menu[:30]}")]
+    pages += [(11, "http://other.example/", f"<p>{menu}</p>"), (None, "http://h.example/", f"<p>{menu}</p><p>no number</p>")]
+    table = spark.createDataFrame(pages, "page_id long, url string, html string")
+    whole, dealt = ({r.page_id: r.text for r in main_text.main_texts(table, size).collect()} for size in (400, 1))
+    assert whole == dealt
+    assert [dealt[n] for n in range(9)] == [f"{n} stories" for n in range(9)]
+    assert dealt[11] == menu and dealt[None] == "no number"
+
+
 def test_revisits_take_the_latest_earlier_response(spark):
     captures = [
         (1, "response", "http://A.example/x/?utm_source=f", "2024-01-01", {"etag": '"1"', "content-type": "text/html"}),
