@@ -12,6 +12,7 @@ values to align them all, those with a rare shingle in common are aligned.
 from __future__ import annotations
 
 from bisect import bisect_left
+from collections.abc import Iterator
 from math import ceil
 
 import numpy as np
@@ -28,7 +29,8 @@ SKETCH_VALUES = 16
 SHINGLES_PER_VALUE = 3
 FEW_TEXTS = 21  # a bucket of more is crowded; its texts are not all aligned with each other
 COUNTERS = 1 << 20  # for the frequency of shingles; some share one, which changes only how many pairs are aligned
-TEXTS_AT_ONCE = 256  # of those with a shingle in common, joined with as many others by one task
+TEXTS_AT_ONCE = 256  # of those with a shingle in common, joined with the others by one task
+PARITIES = 1024  # bits that tell how far two texts differ; more tell it for longer texts
 
 _BUCKET = ["slot", "value"]
 
@@ -113,12 +115,14 @@ def _alike(left: pd.Series, right: pd.Series) -> pd.Series:
 def _candidates(buckets: DataFrame, pivots_each: int, threshold: float) -> DataFrame:
     """Pairs (id, class, pivot, pivot_class) to align: every text of a bucket with the bucket's pivots.
 
-    Pivots are the first texts of a bucket by an order that all buckets share, so
-    that a text meets few different ones, and are aligned with those after them. Pairs
+    Pivots are the texts of a bucket that share sketch values with the most texts, and are
+    aligned with those after them. In a large family of edited copies that is the text closest to
+    what was edited, which is alike to far more of them than they are to each other. Pairs
     within one class are left out, and so are pairs whose sizes alone keep them
     below the threshold.
     """
-    ordered = buckets.select(*_BUCKET, "id", "size", "class", F.xxhash64("id").alias("order"))
+    order = F.struct(-F.col("shared"), F.xxhash64("id")).alias("order")
+    ordered = buckets.select(*_BUCKET, "id", "size", "class", order)
     place = F.row_number().over(Window.partitionBy(*_BUCKET).orderBy("order"))
     pivots = (
         ordered.withColumn("place", place)
@@ -158,21 +162,28 @@ def _split_by_second_value(buckets: DataFrame, sketches: DataFrame, values: int)
     finer = (
         buckets.join(crowded, _BUCKET, "left_semi")
         .join(sketches.select("id", "sketch"), "id")
-        .select("id", "size", "class", "slot", F.explode(both).alias("value"))
+        .select("id", "size", "class", "shared", "slot", F.explode(both).alias("value"))
     )
     return buckets.join(crowded, _BUCKET, "left_anti").unionByName(finer)
 
 
 def _shingle_counts(profiles: DataFrame) -> np.ndarray:
-    """How often shingles occur, by their hash modulo ``COUNTERS``."""
-
-    def slots(shingles: pd.Series) -> pd.Series:
-        return shingles.map(lambda s: (np.frombuffer(s, "<u4") % COUNTERS).astype("int32"))
-
-    slot = F.explode(F.pandas_udf(slots, "array<int>")("shingles")).alias("slot")
-    found = profiles.select(slot).groupBy("slot").count().where("count > 1").toPandas()
+    """How often shingles occur, by their hash modulo ``COUNTERS``; 0 for those that occur once."""
+
+    def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts = np.zeros(COUNTERS, dtype=np.int64)
+        for batch in batches:
+            for shingles in batch["shingles"]:
+                np.add.at(counts, np.frombuffer(shingles, "<u4") % COUNTERS, 1)
+        slots = np.flatnonzero(counts)
+        yield pd.DataFrame({"slot": slots, "n": counts[slots]})
+
+    # each task adds up its texts first, so that what a large family shares is passed on once a task
+    tasks = profiles.sparkSession.sparkContext.defaultParallelism
+    by_task = profiles.select("shingles").coalesce(tasks).mapInPandas(add_up, "slot int, n long")
+    found = by_task.groupBy("slot").agg(F.sum("n").alias("n")).where("n > 1").toPandas()
     counts = np.zeros(COUNTERS, dtype=np.int64)
-    counts[found["slot"]] = found["count"]
+    counts[found["slot"]] = found["n"]
     return counts
 
 
@@ -183,47 +194,72 @@ def rarest_shingles(shingles: np.ndarray, counts: np.ndarray, threshold: float)
     return ordered[: max(0, different.size - ceil(threshold * shingles.size - 1e-9) + 1)]
 
 
+def shingle_parities(shingles: np.ndarray) -> np.ndarray:
+    """Whether an odd number of a text's different shingles falls into each of ``PARITIES`` slots, as bits.
+
+    Each shingle that only one of two texts has changes one bit, so the texts differ in at least
+    as many shingles as these bits differ.
+    """
+    odd = np.bincount(np.unique(shingles) % PARITIES, minlength=PARITIES) % 2
+    return np.packbits(odd.astype(bool)).view(np.int64)
+
+
 def _rare_candidates(texts: DataFrame, profiles: DataFrame, threshold: float) -> DataFrame:
     """All pairs of texts (id, size, class) that can be alike, as ``_candidates`` gives them.
 
-    Texts that are alike share one of their rarest shingles, and enough shingles from there on.
+    Texts that are alike share one of their rarest shingles and enough shingles from there on, and
+    the parities of their shingles differ in few places.
     """
     of_texts = profiles.join(texts.select("id"), "id", "left_semi")
     counts = texts.sparkSession.sparkContext.broadcast(_shingle_counts(of_texts))
 
-    def rarest(batch: pd.Series) -> pd.Series:
-        found = (rarest_shingles(np.frombuffer(s, "<u4"), counts.value, threshold) for s in batch)
-        return pd.Series([f.astype("int64") for f in found], dtype=object)
+    def rarest(batch: pd.Series) -> pd.DataFrame:
+        rows = []
+        for text in batch:
+            shingles = np.frombuffer(text, "<u4")
+            found = rarest_shingles(shingles, counts.value, threshold)
+            places = np.flatnonzero(counts.value[found % COUNTERS])  # no other text has the rest
+            rows.append((places, found[places].astype("int64"), shingle_parities(shingles)))
+        return pd.DataFrame(rows, columns=["place", "shingle", "parities"])
 
+    found = F.pandas_udf(rarest, "place array<long>, shingle array<long>, parities array<long>")("shingles")
     rare = StoredTable(
-        of_texts.select("id", F.posexplode(F.pandas_udf(rarest, "array<long>")("shingles")).alias("place", "shingle"))
+        of_texts.select("id", found.alias("of"))
+        .select("id", "of.parities", F.explode(F.arrays_zip("of.place", "of.shingle")).alias("at"))
         .join(texts, "id")
-        .select("shingle", "id", "class", "size", (F.col("size") - F.col("place")).alias("rest")),
+        .select("at.shingle", "id", "class", "size", (F.col("size") - F.col("at.place")).alias("rest"), "parities"),
         "near_duplicates/rare_shingles", few_files=True,
     ).rows
-    parts = F.ceil(F.col("count") / TEXTS_AT_ONCE).cast("int").alias("parts")
-    # texts of one class need no comparison, however many of them share a shingle
+    # texts of one class need no comparison, however many of them share a shingle: only those outside
+    # the shingle's largest class are compared with all that have it
     shared = (
-        rare.groupBy("shingle")
-        .agg(F.count("*").alias("count"), F.min("class").alias("low"), F.max("class").alias("high"))
-        .where("low != high")
-        .select("shingle", parts)
+        rare.groupBy("shingle", "class").count()
+        .groupBy("shingle")
+        .agg(F.sum("count").alias("texts"), F.count("*").alias("classes"), F.max(F.struct("count", "class")).alias("largest"))
+        .where("classes > 1")
+        .select(
+            "shingle",
+            F.col("largest.class").alias("main"),
+            F.ceil(F.col("texts") / TEXTS_AT_ONCE).cast("int").alias("parts"),
+        )
     )
-    # texts with a common shingle are dealt over parts, and each two parts are joined by themselves
-    dealt = rare.join(shared, "shingle").withColumn("part", F.pmod(F.xxhash64("id"), "parts").cast("int"))
-    every_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
-    left = dealt.select("*", every_part.alias("pivot_part"))
-    right = dealt.select(
+    dealt = rare.join(shared, "shingle")
+    every = dealt.withColumn("part", F.pmod(F.xxhash64("id"), "parts").cast("int")).drop("parts", "main")
+    others = dealt.where("class != main").select(
         "shingle",
-        F.col("part").alias("pivot_part"),
-        every_part.alias("part"),
-        *(F.col(name).alias(f"pivot_{name}") for name in ("id", "class", "size", "rest")),
+        "main",
+        F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"),
+        *(F.col(name).alias(f"pivot_{name}") for name in ("id", "class", "size", "rest", "parities")),
+    )
+    both = F.col("size") + F.col("pivot_size")
+    differing = sum(
+        F.bit_count(F.col("parities")[k].bitwiseXOR(F.col("pivot_parities")[k])) for k in range(PARITIES // 64)
     )
-    least = threshold / (1 + threshold) * (F.col("size") + F.col("pivot_size")) - 1e-6
     return (
-        left.join(right, ["shingle", "part", "pivot_part"])
-        .where((F.col("id") > F.col("pivot_id")) & (F.col("class") != F.col("pivot_class")))
-        .where(F.least("rest", "pivot_rest") >= least)
+        every.join(others, ["shingle", "part"])
+        .where((F.col("class") != F.col("pivot_class")) & ((F.col("class") == F.col("main")) | (F.col("id") > F.col("pivot_id"))))
+        .where(F.least("rest", "pivot_rest") >= threshold / (1 + threshold) * both - 1e-6)
+        .where(differing <= (1 - threshold) / (1 + threshold) * both + 1e-6)
         .select("id", "class", F.col("pivot_id").alias("pivot"), "pivot_class")
         .distinct()
     )
@@ -292,13 +328,15 @@ def near_duplicate_classes(
         "near_duplicates/sketches", few_files=True,
     ).rows
     entries = sketches.select("id", "size", F.posexplode("sketch").alias("slot", "value"))
-    shared = entries.groupBy("slot", "value").count().where("count > 1").drop("count")
+    several = entries.groupBy(_BUCKET).count().where("count > 1")
+    shared = F.sum("count").over(Window.partitionBy("id")).alias("shared")  # texts met in all buckets of a text
     buckets = StoredTable(
-        entries.join(shared, _BUCKET).withColumn("class", F.col("id")), "near_duplicates/buckets", few_files=True
+        entries.join(several, _BUCKET).select(*_BUCKET, "id", "size", F.col("id").alias("class"), shared),
+        "near_duplicates/buckets", few_files=True,
     ).rows
     profiles = StoredTable(
         documents.select(F.col(id_column).alias("id"), text.alias("text"))
-        .join(buckets.select("id").distinct(), "id", "left_semi")
+        .join(buckets.select("id").distinct().hint("merge"), "id", "left_semi")  # too many ids to send to all tasks
         .select("id", F.pandas_udf(_profile, "binary")("text").alias("shingles")),
         "near_duplicates/profiles",
     ).rows

@@ -79,6 +79,36 @@ def test_near_duplicates_within_a_large_family(spark):
     assert [(a, b) for a, b in alike if classes[a] != classes[b]] == []
 
 
+def test_near_duplicates_of_a_large_family_align_few_pairs(spark, monkeypatch):
+    base, texts = prose(150).split(), []
+    for copy in range(600):  # two or three changes leave a copy alike to the base, four don't
+        words = list(base)
+        for at in RNG.sample(range(2, 148, 5), 2 + copy % 3):
+            words[at] = f"new{copy}x{at}"
+        texts.append(" ".join(words))
+    texts.append(" ".join(base))
+    aligned, links = [], near_duplicates._links
+
+    def counted(pairs, *rest):
+        aligned.append(pairs.count())
+        return links(pairs, *rest)
+
+    monkeypatch.setattr(near_duplicates, "_links", counted)
+    rows = near_duplicates.near_duplicate_classes(documents(spark, texts)).collect()
+    classes = {r.doc_id: r.class_id for r in rows}
+    shingled = [near_duplicates.labelled_shingles(t) for t in texts]
+    assert {classes[i] for i in range(601) if near_duplicates.alignment_similarity(shingled[i], shingled[600]) >= 0.8} == {0}
+    assert sum(aligned[2:]) < len(texts)  # by rare shingles; the turns before align a bounded number for each text
+
+
+def test_parities_never_exceed_the_difference():
+    for changes in (0, 1, 5, 40):
+        text = prose(300)
+        a, b = (near_duplicates.labelled_shingles(t).astype("uint32") for t in (text, edited(text, changes)))
+        bits = near_duplicates.shingle_parities(a) ^ near_duplicates.shingle_parities(b)
+        assert sum(int(x).bit_count() for x in bits.view("uint64")) <= len(set(a.tolist()) ^ set(b.tolist()))
+
+
 def test_near_duplicates_of_nothing(spark):
     assert near_duplicates.near_duplicate_classes(documents(spark, [])).count() == 0
 
